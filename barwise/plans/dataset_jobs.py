@@ -15,6 +15,80 @@ from barwise.plans.common import merged_executions, merged_signals, write_and_re
 from barwise.session import use_utc
 from barwise.sources import merge, tables
 
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
+# below return. Tests run it and compare.
+_SIGNAL_COLS = ", ".join(schemas.SIGNAL_OUTPUT_COLUMNS)
+_SIGNAL_NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in schemas.SIGNAL_COLUMNS)
+_EXEC_COLS = ", ".join(schemas.EXECUTION_OUTPUT_COLUMNS)
+
+MERGED_SIGNALS_CTE = f"""merged_signals AS (
+  SELECT {_SIGNAL_COLS}, load_id, source_file, source_pos FROM (
+    SELECT *, row_number() OVER (PARTITION BY signal_id ORDER BY load_id, source_file, source_pos) AS rn
+    FROM signal_rows WHERE schema_version = 1 AND {_SIGNAL_NOT_NULL}) WHERE rn = 1)"""
+
+MERGED_EXECUTIONS_CTE = f"""merged_executions AS (
+  SELECT {_EXEC_COLS}, load_id, source_file, source_pos FROM (
+    SELECT *, row_number() OVER (PARTITION BY deal_ticket ORDER BY load_id, source_file, source_pos) AS rn
+    FROM exec_rows WHERE schema_version = 1 AND deal_ticket IS NOT NULL) WHERE rn = 1)"""
+
+LATEST_ORDER_CTE = """latest_orders AS (
+  SELECT signal_id, deal_ticket, side AS fill_side, entry_price AS fill_entry_price, sl AS fill_sl, tp AS fill_tp,
+         n_orders FROM (
+    SELECT *, count(*) OVER (PARTITION BY signal_id) AS n_orders,
+           row_number() OVER (PARTITION BY signal_id
+                              ORDER BY ts_gmt DESC, load_id DESC, source_file DESC, source_pos DESC) AS rn
+    FROM merged_executions) WHERE rn = 1)"""
+
+FORWARD_CLOSE_CTE = """forward AS (
+  SELECT s.signal_id, n.bar_time AS next_bar_time, n.close1 AS forward_close_1
+  FROM merged_signals s LEFT JOIN LATERAL (
+    SELECT x.bar_time, x.close1 FROM merged_signals x
+    WHERE x.symbol = s.symbol AND x.tf = s.tf AND x.bar_time > s.bar_time
+    ORDER BY x.bar_time, x.signal_id LIMIT 1) n ON TRUE)"""
+
+DATASET_SELECT = f"""SELECT {", ".join("s." + c for c in schemas.SIGNAL_OUTPUT_COLUMNS)},
+  o.signal_id IS NOT NULL AS y_has_fill, o.fill_entry_price, o.fill_side, o.fill_sl, o.fill_tp, f.forward_close_1,
+  g.r AS initial_r_price,
+  CASE WHEN g.r IS NULL THEN NULL WHEN g.side = 'BUY' THEN o.fill_entry_price + g.r ELSE o.fill_entry_price - g.r END AS plus_1r_price,
+  CASE WHEN g.r IS NULL THEN NULL WHEN g.side = 'BUY' THEN o.fill_entry_price - g.r ELSE o.fill_entry_price + g.r END AS minus_1r_price,
+  CASE WHEN g.r IS NULL OR f.forward_close_1 IS NULL THEN NULL
+       WHEN g.side = 'BUY' THEN CAST(f.forward_close_1 >= o.fill_entry_price + g.r AS DOUBLE)
+       ELSE CAST(f.forward_close_1 <= o.fill_entry_price - g.r AS DOUBLE) END AS y_proxy_1bar_close_ge_plus_1r
+FROM merged_signals s LEFT JOIN latest_orders o USING (signal_id) JOIN forward f USING (signal_id)
+LEFT JOIN LATERAL (
+  SELECT upper(trim(o.fill_side)) AS side,
+         CASE WHEN upper(trim(o.fill_side)) = 'BUY' THEN o.fill_entry_price - o.fill_sl
+              WHEN upper(trim(o.fill_side)) = 'SELL' THEN o.fill_sl - o.fill_entry_price END AS raw_r) g0 ON TRUE
+LEFT JOIN LATERAL (SELECT g0.side, CASE WHEN g0.raw_r > 0 AND isfinite(g0.raw_r) THEN g0.raw_r END AS r) g ON TRUE"""
+
+DATASET_CTE = f"""{MERGED_SIGNALS_CTE}, {MERGED_EXECUTIONS_CTE}, {LATEST_ORDER_CTE}, {FORWARD_CLOSE_CTE},
+dataset_all AS ({DATASET_SELECT}), dataset AS (SELECT * FROM dataset_all WHERE would_trade)"""
+
+MERGE_SIGNAL_LOADS_SQL = f"WITH {MERGED_SIGNALS_CTE} SELECT {_SIGNAL_COLS} FROM merged_signals"
+MERGE_EXECUTION_LOADS_SQL = f"WITH {MERGED_EXECUTIONS_CTE} SELECT {_EXEC_COLS} FROM merged_executions"
+LABELLED_DATASET_SQL = f"WITH {DATASET_CTE} SELECT * FROM dataset"
+HAS_FILL_SQL = f"""WITH {MERGED_SIGNALS_CTE}, {MERGED_EXECUTIONS_CTE}
+SELECT s.signal_id, count(e.deal_ticket) > 0 AS y_has_fill, count(e.deal_ticket) AS n_orders
+FROM merged_signals s LEFT JOIN merged_executions e USING (signal_id) GROUP BY s.signal_id"""
+LATEST_ORDER_SQL = f"""WITH {MERGED_EXECUTIONS_CTE}, {LATEST_ORDER_CTE}
+SELECT signal_id, deal_ticket, fill_side, fill_entry_price, fill_sl, fill_tp, n_orders FROM latest_orders"""
+FORWARD_CLOSE_SQL = f"WITH {MERGED_SIGNALS_CTE}, {FORWARD_CLOSE_CTE} SELECT * FROM forward"
+R_GEOMETRY_LABELS_SQL = f"""WITH {DATASET_CTE}
+SELECT signal_id, upper(trim(fill_side)) AS side, initial_r_price, plus_1r_price, minus_1r_price,
+       y_proxy_1bar_close_ge_plus_1r FROM dataset WHERE y_has_fill"""
+SOURCE_COUNTS_SQL = f"""WITH {MERGED_SIGNALS_CTE}, {MERGED_EXECUTIONS_CTE}
+SELECT (SELECT count(*) FROM merged_signals) AS n_signals, (SELECT count(*) FROM merged_executions) AS n_orders,
+       (SELECT count(*) FROM merged_signals WHERE would_trade) AS n_would_trade"""
+LATEST_SIGNALS_SQL = f"""WITH {MERGED_SIGNALS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY ts_gmt DESC, signal_id DESC) AS INTEGER) AS rank, signal_id, ts_gmt,
+       symbol, tf, bar_time, would_trade, skip_reason
+FROM merged_signals ORDER BY ts_gmt DESC, signal_id DESC LIMIT 5"""
+SIGNAL_ORDERS_SQL = f"""WITH {MERGED_SIGNALS_CTE}, {MERGED_EXECUTIONS_CTE}
+SELECT s.signal_id, s.ts_gmt, s.symbol, s.would_trade,
+       count(e.deal_ticket) OVER (PARTITION BY s.signal_id) > 0 AS has_fill, e.deal_ticket, e.side, e.entry_price,
+       e.sl, e.tp, e.ts_gmt AS order_ts_gmt
+FROM merged_signals s LEFT JOIN merged_executions e USING (signal_id)"""
+
 
 def merge_signal_loads(spark: SparkSession, root: str) -> DataFrame:
     """Merge all signal loads into the signals table (first eligible row per signal_id wins).
