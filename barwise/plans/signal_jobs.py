@@ -11,10 +11,95 @@ from barwise import schemas
 from barwise.operators import bars as bars_op
 from barwise.operators import indicators
 from barwise.operators import signals as sig
+from barwise.plans import dataset_jobs
 from barwise.plans.common import merged_signals, write_and_read
 from barwise.session import use_utc
 from barwise.sources import tables
 
+# Reference SQL (DuckDB dialect) for the jobs below, at the default timeframe PERIOD_M5 and offset 0.
+CLOSED_BARS_CTE = """unique_ticks AS (
+  SELECT symbol, ts, seq, bid, ask, CAST(floor(epoch(ts) / 300) AS BIGINT) * 300 AS bar_time FROM (
+    SELECT *, row_number() OVER (PARTITION BY seq ORDER BY recv_ts) AS rn FROM ticks
+    WHERE bid IS NOT NULL AND CAST(bid AS VARCHAR) NOT IN ('nan', '-nan') AND bid > 0) WHERE rn = 1),
+all_bars AS (
+  SELECT symbol, bar_time, max(bid) AS high, min(bid) AS low, count(*) AS n_ticks,
+         max(CASE WHEN r_first = 1 THEN bid END) AS open, max(CASE WHEN r_last = 1 THEN bid END) AS close,
+         max(CASE WHEN r_first = 1 THEN ts END) AS first_ts, max(CASE WHEN r_first = 1 THEN bid END) AS first_bid,
+         max(CASE WHEN r_first = 1 THEN ask END) AS first_ask
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, bar_time ORDER BY ts, seq) AS r_first,
+               row_number() OVER (PARTITION BY symbol, bar_time ORDER BY ts DESC, seq DESC) AS r_last
+        FROM unique_ticks) GROUP BY symbol, bar_time),
+closed AS (
+  SELECT symbol, 'PERIOD_M5' AS tf, bar_time, open, high, low, close, n_ticks,
+         lead(first_ts) OVER w AS ts_gmt, lead(first_bid) OVER w AS bid, lead(first_ask) OVER w AS ask,
+         row_number() OVER w AS bar_no
+  FROM all_bars WINDOW w AS (PARTITION BY symbol ORDER BY bar_time)
+  QUALIFY lead(first_ts) OVER w IS NOT NULL)"""
+
+CLOSED_BARS_SQL = f"""WITH {CLOSED_BARS_CTE}
+SELECT symbol, tf, bar_time, open, high, low, close, n_ticks, ts_gmt, bid, ask FROM closed"""
+
+ATR_SERIES_SQL = f"""WITH {CLOSED_BARS_CTE},
+tr AS (SELECT *, CASE WHEN lag(close) OVER w IS NOT NULL
+                      THEN greatest(high, lag(close) OVER w) - least(low, lag(close) OVER w) END AS true_range
+       FROM closed WINDOW w AS (PARTITION BY symbol, tf ORDER BY bar_time))
+SELECT symbol, tf, bar_time, true_range,
+       CASE WHEN count(true_range) OVER f = 10 THEN avg(true_range) OVER f END AS atr
+FROM tr WINDOW f AS (PARTITION BY symbol, tf ORDER BY bar_time ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+
+def ema_recursion_sql(periods: list[int]) -> str:
+    """A recursive CTE ``ema(symbol, tf, bar_time, period, bar_no, ema)`` over ``closed``: the plain loop."""
+    values = ", ".join(f"({int(p)})" for p in periods)
+    return f"""periods(p) AS (VALUES {values}),
+ema(symbol, tf, bar_time, period, bar_no, ema) AS (
+  SELECT c.symbol, c.tf, c.bar_time, p.p, c.bar_no, c.close FROM closed c, periods p WHERE c.bar_no = 1
+  UNION ALL
+  SELECT c.symbol, c.tf, c.bar_time, e.period, c.bar_no,
+         (2.0 / (e.period + 1)) * c.close + (1 - 2.0 / (e.period + 1)) * e.ema
+  FROM ema e JOIN closed c ON c.symbol = e.symbol AND c.tf = e.tf AND c.bar_no = e.bar_no + 1)"""
+
+
+EMA_SERIES_SQL = f"""WITH RECURSIVE {CLOSED_BARS_CTE}, {ema_recursion_sql([21, 55])}
+SELECT symbol, tf, bar_time, CAST(period AS INTEGER) AS period, bar_no, ema FROM ema"""
+
+MACD_SERIES_SQL = f"""WITH RECURSIVE {CLOSED_BARS_CTE}, {ema_recursion_sql([8, 17])},
+main AS (SELECT f.symbol, f.tf, f.bar_time, f.ema - s.ema AS macd_main FROM ema f JOIN ema s
+         ON f.symbol = s.symbol AND f.tf = s.tf AND f.bar_time = s.bar_time AND f.period = 8 AND s.period = 17)
+SELECT symbol, tf, bar_time, macd_main,
+       CASE WHEN count(*) OVER w = 7 THEN avg(macd_main) OVER w END AS macd_signal
+FROM main WINDOW w AS (PARTITION BY symbol, tf ORDER BY bar_time ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+_REGIME = """CASE WHEN ema_fast_1 > ema_slow_1 AND macd_main1 > macd_sig1 AND bias_long THEN 'trend_long'
+     WHEN ema_fast_1 < ema_slow_1 AND macd_main1 < macd_sig1 AND bias_short THEN 'trend_short'
+     ELSE 'chop' END"""
+
+REGIME_TAG_SQL = f"WITH {dataset_jobs.MERGED_SIGNALS_CTE} SELECT signal_id, {_REGIME} AS regime_rule_v1 FROM merged_signals"
+
+CROSSOVERS_SQL = f"""WITH {dataset_jobs.MERGED_SIGNALS_CTE},
+p AS (SELECT *, lag(ema_fast_1) OVER w AS pa, lag(ema_slow_1) OVER w AS pb, lag(macd_main1) OVER w AS pm,
+             lag(macd_sig1) OVER w AS ps
+      FROM merged_signals WHERE bar_time <> 0 WINDOW w AS (PARTITION BY symbol, tf ORDER BY bar_time, signal_id))
+SELECT signal_id,
+       coalesce(pa <= pb AND ema_fast_1 > ema_slow_1, false) AS ema_up,
+       coalesce(pa >= pb AND ema_fast_1 < ema_slow_1, false) AS ema_down,
+       coalesce(pm <= ps AND macd_main1 > macd_sig1, false) AS macd_up,
+       coalesce(pm >= ps AND macd_main1 < macd_sig1, false) AS macd_down
+FROM p"""
+
+SIGNAL_FLAG_AUDIT_SQL = f"""WITH {dataset_jobs.MERGED_SIGNALS_CTE},
+c AS (SELECT signal_id,
+        bias_long IS DISTINCT FROM (close1 > ema_slow_1 AND ema_fast_1 > ema_slow_1) AS m1,
+        bias_short IS DISTINCT FROM (close1 < ema_slow_1 AND ema_fast_1 < ema_slow_1) AS m2,
+        would_trade IS DISTINCT FROM (sig_long <> sig_short) AS m3,
+        NOT coalesce(CASE WHEN would_trade THEN skip_reason = ''
+                          WHEN sig_long AND sig_short THEN skip_reason = 'both_signals'
+                          ELSE starts_with(skip_reason, 'L:') AND contains(skip_reason, '|S:') END, false) AS m4
+      FROM merged_signals WHERE bar_time <> 0)
+SELECT signal_id, concat_ws(',', CASE WHEN m1 THEN 'bias_long' END, CASE WHEN m2 THEN 'bias_short' END,
+                            CASE WHEN m3 THEN 'would_trade' END, CASE WHEN m4 THEN 'skip_reason' END) AS mismatch
+FROM c WHERE m1 OR m2 OR m3 OR m4"""
+
 
 def closed_bars(spark: SparkSession, root: str, tf: str = "PERIOD_M5", offset: int = 0) -> DataFrame:
     """Closed OHLC bars of the bid per symbol with the decision tick that closes each bar."""
