@@ -10,6 +10,7 @@ from barwise.operators import buckets as bk
 from barwise.operators import gate
 from barwise.operators import splits
 from barwise.operators.signals import regime_tag as regime_rule
+from barwise.plans import dataset_jobs
 from barwise.plans.common import merged_signals, write_and_read
 from barwise.plans.dataset_jobs import labelled_dataset
 from barwise.session import use_utc
@@ -18,6 +19,123 @@ from barwise.sources import tables
 FROZEN_TRAIN_ROWS = 32
 TRAIN_FRACTION = 0.7
 
+# Reference SQL (DuckDB dialect) for the jobs below, at their default parameters.
+def split_cte(source: str, frac: float | None = TRAIN_FRACTION, train_rows: int | None = None) -> str:
+    """``splitted``: rows of ``source`` with row_idx, train_rows and split in (ts_gmt, signal_id) order."""
+    k = f"CAST(floor(n * {float(frac)!r}) AS BIGINT)" if train_rows is None else str(int(train_rows))
+    return f"""numbered AS (SELECT d.*, row_number() OVER (ORDER BY ts_gmt, signal_id) AS row_idx,
+                      count(*) OVER () AS n FROM {source} d),
+splitted AS (SELECT *, CASE WHEN row_idx <= greatest(1, least({k}, n - 1)) THEN 'train' ELSE 'validation' END AS split,
+                    greatest(1, least({k}, n - 1)) AS train_rows FROM numbered)"""
+
+
+REGIME_SQL_EXPR = """CASE WHEN ema_fast_1 > ema_slow_1 AND macd_main1 > macd_sig1 AND bias_long THEN 'trend_long'
+     WHEN ema_fast_1 < ema_slow_1 AND macd_main1 < macd_sig1 AND bias_short THEN 'trend_short' ELSE 'chop' END"""
+
+EDGES_CTE = """raw_edges AS (
+  SELECT quantile_cont(atr1, 0.25) AS e1, quantile_cont(atr1, 0.5) AS e2, quantile_cont(atr1, 0.75) AS e3
+  FROM splitted WHERE split = 'train' AND atr1 IS NOT NULL),
+edges AS (SELECT e1, CASE WHEN e2 > e1 THEN e2 ELSE e1 + 1e-12 END AS e2, e3 FROM raw_edges),
+edges_final AS (SELECT e1, e2, CASE WHEN e3 > e2 THEN e3 ELSE e2 + 1e-12 END AS e3 FROM edges)"""
+
+BUCKETED_CTE = f"""bucketed AS (
+  SELECT s.*, q.atr_quartile, {REGIME_SQL_EXPR} AS regime_rule_v1,
+         q.atr_quartile || '|' || ({REGIME_SQL_EXPR}) AS bucket_id
+  FROM splitted s CROSS JOIN edges_final x
+  CROSS JOIN LATERAL (SELECT CASE WHEN s.atr1 IS NULL THEN 'nan' WHEN s.atr1 <= x.e1 THEN 'q1_low'
+                                  WHEN s.atr1 <= x.e2 THEN 'q2' WHEN s.atr1 <= x.e3 THEN 'q3'
+                                  ELSE 'q4_high' END AS atr_quartile) q)"""
+
+_DS = dataset_jobs.DATASET_CTE
+SPLIT_BY_INDEX_SQL = f"""WITH {_DS}, {split_cte("dataset", train_rows=FROZEN_TRAIN_ROWS)}
+SELECT signal_id, row_idx, split FROM splitted"""
+SPLIT_BY_FRACTION_SQL = f"WITH {_DS}, {split_cte('dataset')} SELECT signal_id, split, train_rows FROM splitted"
+PURGE_SPLIT_SQL = f"""WITH {_DS}, {split_cte('dataset')}
+SELECT count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (WHERE split = 'validation') AS val_rows_before,
+       count(*) FILTER (WHERE split = 'validation') AS val_rows_after,
+       max(ts_gmt) FILTER (WHERE split = 'train') AS last_train_ts,
+       min(ts_gmt) FILTER (WHERE split = 'validation') AS first_kept_ts FROM splitted"""
+REGIME_COUNTS_SQL = f"""WITH {_DS}, {split_cte('dataset_all')},
+per AS (SELECT split, {REGIME_SQL_EXPR} AS regime, count(*) AS n FROM splitted GROUP BY ALL)
+SELECT * FROM per UNION ALL SELECT 'all', regime, sum(n)::BIGINT FROM per GROUP BY regime"""
+SESSION_STATS_SQL = f"""WITH {_DS}
+SELECT CASE WHEN h IS NULL THEN 'off' WHEN h < 7 THEN 'asia' WHEN h < 12 THEN 'london' WHEN h < 21 THEN 'ny'
+            ELSE 'off' END AS session_hour_v1, count(*) AS n, round_even(avg(CAST(y_has_fill AS DOUBLE)), 4) AS fill_rate
+FROM (SELECT *, floor((((bar_time % 86400) + 86400) % 86400) / 3600) AS h FROM dataset) GROUP BY 1"""
+ATR_EDGES_SQL = f"WITH {_DS}, {split_cte('dataset')}, {EDGES_CTE} SELECT e1 AS edge_1, e2 AS edge_2, e3 AS edge_3 FROM edges_final"
+BUCKET_ASSIGNMENT_SQL = f"""WITH {_DS}, {split_cte('dataset')}, {EDGES_CTE}, {BUCKETED_CTE}
+SELECT signal_id, atr_quartile, regime_rule_v1, bucket_id FROM bucketed"""
+BUCKET_STATS_SQL = f"""WITH {_DS}, {split_cte('dataset')}, {EDGES_CTE}, {BUCKETED_CTE}
+SELECT split, bucket_id, count(*) AS n, avg(CAST(y_has_fill AS DOUBLE)) AS fill_rate,
+       avg(y_proxy_1bar_close_ge_plus_1r) AS proxy_plus_1r_rate FROM bucketed GROUP BY ALL"""
+BUCKET_FREQUENCIES_SQL = f"""WITH {_DS}, {split_cte('dataset')}, {EDGES_CTE}, {BUCKETED_CTE},
+dims AS (SELECT split, 'bucket_id' AS dimension, bucket_id AS value FROM bucketed
+         UNION ALL SELECT split, 'atr_quartile', atr_quartile FROM bucketed
+         UNION ALL SELECT split, 'regime_rule_v1', regime_rule_v1 FROM bucketed),
+totals AS (SELECT split, count(*) AS total FROM bucketed GROUP BY split)
+SELECT split, dimension, value, count(*) AS n, round_even(100.0 * count(*) / any_value(total), 2) AS pct
+FROM dims JOIN totals USING (split) GROUP BY split, dimension, value"""
+_SUGGEST = """CASE WHEN n < 5 OR fill_rate IS NULL THEN 0.65 WHEN fill_rate >= 0.78 THEN 0.60
+     WHEN fill_rate >= 0.72 THEN 0.63 WHEN fill_rate >= 0.68 THEN 0.65 WHEN fill_rate >= 0.62 THEN 0.68
+     ELSE 0.72 END AS threshold,
+CASE WHEN fill_rate < 0.62 THEN 0.85 ELSE 1.0 END AS risk_multiplier"""
+SUGGEST_POLICIES_SQL = f"""WITH {_DS}, {split_cte('dataset')}, {EDGES_CTE}, {BUCKETED_CTE},
+stats AS (SELECT bucket_id, count(*) AS n, avg(CAST(y_has_fill AS DOUBLE)) AS fill_rate FROM bucketed
+          WHERE split = 'train' GROUP BY bucket_id)
+SELECT bucket_id, n, fill_rate, {_SUGGEST} FROM stats"""
+POLICY_SUMMARY_SQL = """SELECT policy_version,
+       list_sort(list_distinct(list(threshold) FILTER (WHERE threshold IS NOT NULL))) AS thresholds,
+       count(*) AS n_buckets,
+       count(*) FILTER (WHERE threshold <> default_threshold
+                        OR (risk_multiplier IS NOT NULL AND risk_multiplier <> 1.0)) AS n_non_default
+FROM bucket_policy GROUP BY policy_version"""
+
+
+def resolve_policy_cte(source: str, version: str) -> str:
+    """``resolved``: rows of ``source`` with bucket_id, quartile, regime, threshold and multiplier."""
+    return f"""header AS (SELECT any_value(mode) AS mode, any_value(atr_edges) AS edges,
+                         any_value(default_threshold) AS dflt FROM bucket_policy WHERE policy_version = '{version}'),
+lookup AS (SELECT bucket_id, threshold, risk_multiplier FROM bucket_policy WHERE policy_version = '{version}'),
+tagged AS (
+  SELECT s.*, h.mode,
+         CASE WHEN s.atr1 IS NULL THEN 'nan' WHEN h.edges IS NULL OR len(h.edges) < 3 THEN NULL
+              WHEN s.atr1 <= h.edges[1] THEN 'q1_low' WHEN s.atr1 <= h.edges[2] THEN 'q2'
+              WHEN s.atr1 <= h.edges[3] THEN 'q3' ELSE 'q4_high' END AS atr_quartile,
+         {REGIME_SQL_EXPR} AS regime_rule_v1, h.dflt
+  FROM {source} s CROSS JOIN header h),
+keyed AS (SELECT *, CASE WHEN mode = 'combined' THEN concat_ws('|', atr_quartile, regime_rule_v1)
+                         WHEN mode = 'atr' THEN atr_quartile WHEN mode = 'regime' THEN regime_rule_v1 END AS bucket_id
+          FROM tagged),
+resolved AS (SELECT k.*, coalesce(l.threshold, k.dflt, 0.65) AS threshold, coalesce(l.risk_multiplier, 1.0) AS risk_multiplier
+             FROM keyed k LEFT JOIN lookup l USING (bucket_id))"""
+
+
+_TRADEABLE = "tradeable AS (SELECT * FROM merged_signals WHERE would_trade)"
+RESOLVE_POLICY_SQL = f"""WITH {dataset_jobs.MERGED_SIGNALS_CTE}, {_TRADEABLE}, {resolve_policy_cte('tradeable', 'adaptive_a')}
+SELECT signal_id, bucket_id, atr_quartile, regime_rule_v1, threshold, risk_multiplier FROM resolved"""
+
+
+def latest_score_cte(model_id: str) -> str:
+    return f"""scores AS (SELECT signal_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id, signal_id ORDER BY scored_at DESC, score DESC NULLS LAST) AS rn
+  FROM score_log WHERE model_id = '{model_id}') WHERE rn = 1)"""
+
+
+SCORE_GATE_SQL = f"""WITH {dataset_jobs.MERGED_SIGNALS_CTE}, {latest_score_cte('rf_2026w11')}
+SELECT signal_id, score, 0.65 AS thr_eff, coalesce(score >= 0.65, false) AS allow, true AS proceed,
+       CASE WHEN score IS NULL THEN 'filter_error' ELSE 'shadow' END AS reason, 1.0 AS risk_multiplier
+FROM merged_signals JOIN scores USING (signal_id) WHERE would_trade"""
+
+GATE_DECISIONS_SQL = f"""WITH {dataset_jobs.MERGED_SIGNALS_CTE}, {latest_score_cte('rf_2026w11')},
+scored AS (SELECT * FROM merged_signals JOIN scores USING (signal_id) WHERE would_trade),
+{resolve_policy_cte('scored', 'adaptive_a')},
+g AS (SELECT *, CASE WHEN threshold > 0 AND threshold <= 1 THEN threshold ELSE 0.65 END AS thr_eff FROM resolved),
+d AS (SELECT *, coalesce(score >= thr_eff, false) AS allow FROM g)
+SELECT signal_id, bucket_id, score, thr_eff, allow, score IS NOT NULL AND allow AS proceed,
+       CASE WHEN score IS NULL THEN 'filter_error' WHEN allow THEN 'ok' ELSE 'filter_block' END AS reason,
+       CASE WHEN score IS NOT NULL AND allow AND risk_multiplier > 0 THEN risk_multiplier ELSE 1.0 END AS risk_multiplier
+FROM d"""
+
 
 def split_by_index(spark: SparkSession, root: str, train_rows: int = FROZEN_TRAIN_ROWS) -> DataFrame:
     """Time-ordered split of the labelled dataset at a frozen row count."""

@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -49,7 +50,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 def _missing(v) -> bool:
     if v is None:
         return True
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 0):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return False
     try:
         return bool(pd.isna(v))
@@ -61,7 +62,7 @@ def _same(a, b, rel: float, abs_: float) -> bool:
     a_missing, b_missing = _missing(a), _missing(b)
     if a_missing or b_missing:
         return a_missing and b_missing
-    if isinstance(a, (list, tuple)) or hasattr(a, "tolist"):
+    if isinstance(a, (list, tuple, np.ndarray)):
         a, b = list(a), list(b)
         return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
