@@ -11,12 +11,89 @@ from barwise.operators import gate
 from barwise.operators import risk
 from barwise.operators.buckets import resolve_policy as resolve_bucket_policy
 from barwise.operators.signals import without_startup_rows
+from barwise.plans import dataset_jobs
 from barwise.plans.common import merged_executions, merged_signals
 from barwise.session import use_utc
 from barwise.sources import tables
 
 FIXED_LOTS = 0.10
 
+# Reference SQL (DuckDB dialect) for the jobs below, at their default parameters.
+_MS = dataset_jobs.MERGED_SIGNALS_CTE
+_VALID_BID = "t.bid IS NOT NULL AND CAST(t.bid AS VARCHAR) NOT IN ('nan', '-nan') AND t.bid > 0"
+_QUOTE = f"""LEFT JOIN LATERAL (SELECT t.ts AS quote_ts, t.bid, t.ask FROM ticks t
+    WHERE t.symbol = s.symbol AND t.ts <= s.ts_gmt AND {_VALID_BID} ORDER BY t.ts DESC, t.seq DESC LIMIT 1) q ON TRUE"""
+_EQUITY = f"""LEFT JOIN LATERAL (SELECT m.equity FROM equity_marks m WHERE m.account = '{risk.DEFAULT_ACCOUNT}'
+    AND m.equity IS NOT NULL AND m.ts <= s.ts_gmt ORDER BY m.ts DESC, m.equity DESC LIMIT 1) e ON TRUE"""
+
+DECISION_CONTEXT_SQL = f"""WITH {_MS}
+SELECT s.signal_id, q.quote_ts, q.bid, q.ask, e.equity, i.point, i.digits, i.volume_min, i.volume_max, i.volume_step,
+       i.stops_level
+FROM merged_signals s {_QUOTE} {_EQUITY} LEFT JOIN instruments i ON i.symbol = s.symbol"""
+
+ENTRY_GUARDS_SQL = f"""WITH {_MS}
+SELECT s.signal_id, CASE WHEN s.sig_long THEN 'BUY' ELSE 'SELL' END AS side,
+       NOT (s.spread_points IS NULL OR s.spread_points > 50) AS passed,
+       CASE WHEN s.spread_points IS NULL OR s.spread_points > 50 THEN 'spread' END AS reason
+FROM merged_signals s {_EQUITY} WHERE s.would_trade"""
+
+STOPS_CTE = f"""stops AS (
+  SELECT s.signal_id, CASE WHEN s.sig_long THEN 'BUY' ELSE 'SELL' END AS side,
+         CASE WHEN s.sig_long THEN q.ask ELSE q.bid END AS px, i.point, i.stops_level, i.contract_size,
+         i.quote_to_account, i.volume_min, i.volume_max, i.volume_step, s.ts_gmt,
+         i.point IS NULL OR i.point <= 0 OR (CASE WHEN s.sig_long THEN q.ask ELSE q.bid END) IS NULL AS rejected
+  FROM merged_signals s {_QUOTE} LEFT JOIN instruments i ON i.symbol = s.symbol WHERE s.would_trade),
+levels AS (
+  SELECT *, CASE WHEN NOT rejected THEN px END AS entry,
+         CASE WHEN NOT rejected THEN (CASE WHEN side = 'BUY' THEN px - 200 * point ELSE px + 200 * point END) END AS sl,
+         CASE WHEN NOT rejected THEN (CASE WHEN side = 'BUY' THEN px + 200 * point * 2.0 ELSE px - 200 * point * 2.0 END) END AS tp
+  FROM stops)"""
+
+STOP_LEVELS_SQL = f"WITH {_MS}, {STOPS_CTE} SELECT signal_id, side, entry, sl, tp, rejected FROM levels"
+
+VALIDATE_STOPS_SQL = f"""WITH {_MS}, {STOPS_CTE},
+checked AS (SELECT signal_id,
+  CASE WHEN NOT coalesce(CASE WHEN side = 'BUY' THEN sl < entry ELSE sl > entry END, false) THEN 'sl_side'
+       WHEN NOT coalesce(CASE WHEN side = 'BUY' THEN tp > entry ELSE tp < entry END, false) THEN 'tp_side'
+       WHEN abs(entry - sl) < stops_level * point - 1e-8 THEN 'sl_distance'
+       WHEN abs(tp - entry) < stops_level * point - 1e-8 THEN 'tp_distance' END AS reason
+  FROM levels WHERE NOT rejected)
+SELECT signal_id, reason IS NULL AS valid, reason FROM checked"""
+
+
+def normalized_lots_sql(lots: str) -> str:
+    raw = f"floor({lots} / volume_step + 1e-12) * volume_step"
+    return f"""CASE WHEN volume_step IS NULL OR volume_min IS NULL OR volume_max IS NULL OR volume_step <= 0
+         OR volume_min <= 0 OR volume_max <= 0 OR {lots} IS NULL THEN NULL
+     WHEN {raw} < volume_min - 1e-12 THEN NULL ELSE least({raw}, volume_max) END"""
+
+
+NORMALIZE_VOLUME_SQL = f"""WITH {dataset_jobs.MERGED_EXECUTIONS_CTE},
+n AS (SELECT x.deal_ticket, {normalized_lots_sql("x.volume")} AS lots
+      FROM merged_executions x LEFT JOIN instruments i ON i.symbol = x.symbol)
+SELECT deal_ticket, lots, lots IS NULL AS rejected FROM n"""
+
+RISK_SIZING_SQL = f"""WITH {_MS}, {STOPS_CTE},
+sized AS (SELECT l.*, e.equity, abs(l.entry - l.sl) * l.contract_size * l.quote_to_account AS loss_per_lot,
+                 e.equity * 1.0 / 100.0 AS money
+          FROM levels l JOIN merged_signals s USING (signal_id) {_EQUITY} WHERE NOT l.rejected),
+raw AS (SELECT *, CASE WHEN equity IS NULL OR money <= 0 OR loss_per_lot IS NULL OR loss_per_lot < 1e-8 THEN NULL
+                       ELSE money / loss_per_lot END AS raw_lots FROM sized)
+SELECT signal_id, raw_lots, {normalized_lots_sql("raw_lots")} AS lots,
+       ({normalized_lots_sql("raw_lots")}) IS NULL AS rejected FROM raw"""
+
+POSITION_CAPS_SQL = f"""WITH {_MS},
+open_counts AS (
+  SELECT s.signal_id,
+         count(p.position_id) FILTER (WHERE upper(trim(p.side)) = 'BUY') AS open_buys,
+         count(p.position_id) FILTER (WHERE upper(trim(p.side)) = 'SELL') AS open_sells
+  FROM merged_signals s LEFT JOIN position_spans p
+    ON p.symbol = s.symbol AND p.magic = {risk.DEFAULT_MAGIC} AND (p.close_ts IS NULL OR p.close_ts >= p.open_ts)
+   AND p.open_ts < s.ts_gmt AND (p.close_ts IS NULL OR p.close_ts > s.ts_gmt)
+  WHERE s.would_trade GROUP BY s.signal_id)
+SELECT signal_id, open_buys, open_sells, open_buys + open_sells = 0 AS passed,
+       CASE WHEN open_buys + open_sells >= 1 THEN 'max_open' END AS reason FROM open_counts"""
+
 
 def _tradeable(spark: SparkSession, root: str) -> DataFrame:
     return merged_signals(spark, root).where(F.col("would_trade"))
