@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -39,6 +40,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        sample = out[c].dropna()
+        if out[c].dtype == object and len(sample) and isinstance(sample.iloc[0], datetime.date):
+            out[c] = pd.to_datetime(out[c])
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             s = out[c]
             if getattr(s.dt, "tz", None) is not None:
