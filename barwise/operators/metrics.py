@@ -36,7 +36,8 @@ def average_precision(scored: DataFrame, groups: Sequence[str], score: str = "sc
            .join(offsets, g + ["_b"]))
     totals = scored.groupBy(*g).agg(F.sum(label).alias("_pos"))
     terms = cum.join(totals, g).select(
-        *g, (F.col("_tp") / F.col("_pos") * (F.col("_ctp") + F.col("_otp")) / (F.col("_cn") + F.col("_on"))).alias("_t"),
+        *g, F.try_divide(F.col("_tp") * (F.col("_ctp") + F.col("_otp")),
+                         F.col("_pos") * (F.col("_cn") + F.col("_on"))).alias("_t"),
         "_pos")
     return terms.groupBy(*g).agg(F.when(F.max("_pos") > 0, F.sum("_t")).alias("pr_auc"))
 

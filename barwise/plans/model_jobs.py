@@ -12,6 +12,7 @@ from barwise.operators import features as ft
 from barwise.operators import metrics as mt
 from barwise.operators import models as md
 from barwise.operators.signals import regime_tag
+from barwise.plans import policy_jobs
 from barwise.plans.common import merged_signals, write_and_read
 from barwise.plans.policy_jobs import TRAIN_FRACTION, fraction_split
 from barwise.session import work_path
@@ -21,6 +22,58 @@ MODEL_A = "rf_2026w11"
 MODEL_B = "gbt_2026w11"
 METRIC_COLUMNS = ("split", "n", "positive_rate", "brier", "log_loss", "pr_auc")
 
+# Reference SQL (DuckDB dialect) for the metric jobs below.
+SCORED_CTE = f"""{policy_jobs.dataset_jobs.DATASET_CTE}, {policy_jobs.split_cte('dataset')},
+latest AS (SELECT model_id, signal_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id, signal_id ORDER BY scored_at DESC, score DESC) AS rn
+  FROM score_log WHERE score IS NOT NULL) WHERE rn = 1),
+scored AS (SELECT l.model_id, l.signal_id, l.score, s.split, s.symbol, s.atr1, CAST(s.y_has_fill AS DOUBLE) AS y
+           FROM latest l JOIN splitted s USING (signal_id))"""
+
+
+def average_precision_sql(groups: str) -> str:
+    """``ap``: average precision per group of ``scored`` (grouping columns comma-separated)."""
+    return f"""per_score AS (SELECT {groups}, score, sum(y) AS tp, count(*) AS n FROM scored GROUP BY {groups}, score),
+cum AS (SELECT *, sum(tp) OVER w AS ctp, sum(n) OVER w AS cn, sum(tp) OVER (PARTITION BY {groups}) AS pos
+        FROM per_score WINDOW w AS (PARTITION BY {groups} ORDER BY score DESC
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+ap AS (SELECT {groups}, CASE WHEN max(pos) > 0 THEN sum(tp / pos * ctp / cn) END AS pr_auc FROM cum GROUP BY {groups})"""
+
+
+BINARY_METRICS_SQL = f"""WITH {SCORED_CTE}, {average_precision_sql("model_id, split")},
+base AS (SELECT model_id, split, count(*) AS n, avg(y) AS positive_rate, avg((score - y) * (score - y)) AS brier,
+                avg(-(y * ln(least(greatest(score, 1e-15), 1 - 1e-15))
+                      + (1 - y) * ln(1 - least(greatest(score, 1e-15), 1 - 1e-15)))) AS ll,
+                min(y) = max(y) AS single FROM scored GROUP BY model_id, split)
+SELECT b.model_id, b.split, b.n, b.positive_rate, b.brier, CASE WHEN NOT single THEN ll END AS log_loss,
+       CASE WHEN NOT single THEN a.pr_auc END AS pr_auc, CASE WHEN single THEN 'single_class' ELSE '' END AS note
+FROM base b LEFT JOIN ap a USING (model_id, split)"""
+
+CALIBRATION_TABLE_SQL = f"""WITH {SCORED_CTE}
+SELECT model_id, CAST(len(list_filter([0.125, 0.25, 0.375, 0.5, 0.625, 0.75, 0.875], lambda e: e < score)) AS INTEGER) AS bin,
+       count(*) AS n, avg(score) AS mean_pred, avg(y) AS frac_pos
+FROM scored WHERE split = 'validation' GROUP BY ALL"""
+
+METRICS_BY_SYMBOL_SQL = f"""WITH {SCORED_CTE.replace("JOIN splitted s USING (signal_id))", "JOIN splitted s USING (signal_id) WHERE s.split = 'validation')")},
+{average_precision_sql("model_id, symbol")},
+base AS (SELECT model_id, symbol, count(*) AS n, avg(y) AS event_rate, avg(score) AS mean_pred,
+                count(*) >= 2 AND min(y) <> max(y) AS ok FROM scored GROUP BY model_id, symbol)
+SELECT b.model_id, b.symbol, b.n, b.event_rate, b.mean_pred, CASE WHEN ok THEN a.pr_auc END AS pr_auc
+FROM base b LEFT JOIN ap a USING (model_id, symbol)"""
+
+CLASS_WEIGHTS_SQL = f"""WITH {policy_jobs.dataset_jobs.DATASET_CTE}, {policy_jobs.split_cte('dataset')},
+c AS (SELECT count(*) FILTER (WHERE NOT y_has_fill) AS n0, count(*) FILTER (WHERE y_has_fill) AS n1
+      FROM splitted WHERE split = 'train'),
+k AS (SELECT *, (n0 > 0)::INT + (n1 > 0)::INT AS k FROM c)
+SELECT 'balanced' AS scheme, 0.0 AS label, n0 AS n_label, CASE WHEN n0 > 0 THEN (n0 + n1) / (k * n0) END AS weight FROM k
+UNION ALL SELECT 'balanced', 1.0, n1, CASE WHEN n1 > 0 THEN (n0 + n1) / (k * n1) END FROM k
+UNION ALL SELECT 'positive', 0.0, n0, 1.0 FROM k
+UNION ALL SELECT 'positive', 1.0, n1, CASE WHEN n1 > 0 THEN n0 / n1 ELSE 1.0 END FROM k"""
+
+FEATURE_MATRIX_SQL = f"""WITH {policy_jobs.dataset_jobs.DATASET_CTE}
+SELECT signal_id, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in schemas.NUMERIC_FEATURES + schemas.FLAG_FEATURES)},
+       symbol, tf, CASE WHEN y_has_fill THEN 1.0 ELSE 0.0 END AS label FROM dataset"""
+
 
 # ---------------------------------------------------------------- logged scores
 
