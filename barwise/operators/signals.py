@@ -98,20 +98,34 @@ def signal_id(symbol: Column, tf: Column, bar_time: Column) -> Column:
 
 
 def snapshots(bars: DataFrame, params: SignalParams) -> DataFrame:
-    """Closed bars with indicator values at this bar (shift 1) and the previous one (shift 2).
-
-    Only bars whose snapshot is complete are kept: from bar ``warmup + 1`` of each series on.
+    """Bars with indicator values at this bar (shift 1) and the previous one (shift 2).
+
+    ``bars`` are either closed bars carrying their decision tick (``ts_gmt, bid, ask``) or all bars
+    carrying their own first tick (``first_ts, first_bid, first_ask``); in the second case the decision
+    tick is the next bar's first tick and the last bar of each series is withheld. The decision-tick
+    lead, the shift-2 lags and the moving averages share one window specification, so the bars are
+    shuffled and sorted once for all of them. Only bars whose snapshot is complete are kept: from bar
+    ``warmup + 1`` of each series on.
     """
     ind = indicators.indicator_frame(bars, params.fast, params.slow, params.macd_fast, params.macd_slow,
                                      params.macd_signal, params.atr_period)
     w = indicators.series_window()
+    extra = []
+    own_first_tick = "first_ts" in ind.columns
+    if own_first_tick:
+        extra.append(F.lead(F.struct("first_ts", "first_bid", "first_ask")).over(w).alias("_next"))
     snap = ind.select(
         "*",
         F.lag("ema_fast").over(w).alias("ema_fast_2"),
         F.lag("ema_slow").over(w).alias("ema_slow_2"),
         F.lag("macd_main").over(w).alias("macd_main2"),
         F.lag("macd_signal").over(w).alias("macd_sig2"),
+        *extra,
     )
+    if own_first_tick:
+        snap = (snap.where(F.col("_next").isNotNull())
+                .withColumn("ts_gmt", F.col("_next.first_ts")).withColumn("bid", F.col("_next.first_bid"))
+                .withColumn("ask", F.col("_next.first_ask")).drop("_next", "first_ts", "first_bid", "first_ask"))
     return snap.where(F.col("bar_no") > params.warmup_bars)
 
 

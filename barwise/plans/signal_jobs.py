@@ -111,7 +111,8 @@ def ema_series(spark: SparkSession, root: str, periods: Sequence[int] = (21, 55)
     """EMAs of bar closes per series for several periods in one scan; one row per bar and period."""
     use_utc(spark)
     periods = [int(p) for p in periods]
-    bars = bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "close")
+    bars = write_and_read(bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "close"),
+                          "bars")
     e = indicators.with_ema(bars, periods, name="ema_{p}")
     stacked = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.col(f"ema_{p}").alias("ema")) for p in periods]))
     return (e.select("symbol", "tf", "bar_time", "bar_no", stacked.alias("_e"))
@@ -123,7 +124,8 @@ def macd_series(spark: SparkSession, root: str, fast: int = 8, slow: int = 17, s
                 tf: str = "PERIOD_M5") -> DataFrame:
     """MACD main (fast EMA minus slow EMA) and its simple-mean signal line per series."""
     use_utc(spark)
-    bars = bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "close")
+    bars = write_and_read(bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "close"),
+                          "bars")
     e = indicators.with_ema(bars, [fast, slow], name="_ema_{p}")
     e = e.withColumn("macd_main", F.col(f"_ema_{fast}") - F.col(f"_ema_{slow}"))
     e = indicators.with_sma(e, "macd_main", signal, "macd_signal")
@@ -143,7 +145,11 @@ def signals_from_ticks(spark: SparkSession, root: str, params: sig.SignalParams
     """The 22-column signal rows (plus bar_no) computed from the tick feed."""
     use_utc(spark)
     params = params or sig.SignalParams()
-    bars = bars_op.closed_bars(tables.ticks(spark, root), tf=tf, offset=offset)
+    bars = bars_op.all_bars(tables.ticks(spark, root), tf=tf, offset=offset).select(
+        "symbol", "tf", "bar_time", "open", "high", "low", "close", F.col("first_tick.ts").alias("first_ts"),
+        F.col("first_tick.bid").alias("first_bid"), F.col("first_tick.ask").alias("first_ask"))
+    # The EMA scan reads the bars twice; storing them keeps the tick aggregation to a single pass.
+    bars = write_and_read(bars, "bars")
     return sig.signal_rows_from_bars(bars, tables.instruments(spark, root), params)
 
 
