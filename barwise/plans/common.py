@@ -8,16 +8,6 @@ from barwise.session import use_utc, work_path
 from barwise.sources import merge, tables
 
 
-def merged_signals(spark: SparkSession, root: str, keep_lineage: bool = False) -> DataFrame:
-    use_utc(spark)
-    return merge.merge_signal_loads(tables.signal_rows(spark, root), keep_lineage=keep_lineage)
-
-
-def merged_executions(spark: SparkSession, root: str, keep_lineage: bool = True) -> DataFrame:
-    use_utc(spark)
-    return merge.merge_execution_loads(tables.exec_rows(spark, root), keep_lineage=keep_lineage)
-
-
 def write_and_read(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared work folder and return the table read back.
 
@@ -32,3 +22,18 @@ def write_and_read(df: DataFrame, name: str, partition_by: list[str] | None = No
     writer.parquet(path)
     back = spark.read.parquet(path)
     return back.select(*df.columns)
+
+
+def merged_signals(spark: SparkSession, root: str, keep_lineage: bool = False, store: bool = True) -> DataFrame:
+    """The merged signals table. Stored once per job by default: most jobs read it several times (as-of
+    joins, windows and joins on different keys), and a stored table is scanned instead of re-merged."""
+    use_utc(spark)
+    merged = merge.merge_signal_loads(tables.signal_rows(spark, root), keep_lineage=keep_lineage)
+    return write_and_read(merged, "merged-signals") if store else merged
+
+
+def merged_executions(spark: SparkSession, root: str, keep_lineage: bool = True, store: bool = True) -> DataFrame:
+    """The merged executions table (with load-order lineage by default), stored once per job."""
+    use_utc(spark)
+    merged = merge.merge_execution_loads(tables.exec_rows(spark, root), keep_lineage=keep_lineage)
+    return write_and_read(merged, "merged-executions") if store else merged
