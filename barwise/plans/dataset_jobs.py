@@ -83,6 +83,23 @@ LATEST_SIGNALS_SQL = f"""WITH {MERGED_SIGNALS_CTE}
 SELECT CAST(row_number() OVER (ORDER BY ts_gmt DESC, signal_id DESC) AS INTEGER) AS rank, signal_id, ts_gmt,
        symbol, tf, bar_time, would_trade, skip_reason
 FROM merged_signals ORDER BY ts_gmt DESC, signal_id DESC LIMIT 5"""
+_REQUIRED = [c for c in schemas.DATASET_COLUMNS if c not in schemas.DATASET_OPTIONAL_COLUMNS]
+_QC_CHECKS = (
+    [("empty", "", "error", "CASE WHEN count(*) = 0 THEN 1 ELSE 0 END")]
+    + [("null", c, "error", f"count(*) FILTER (WHERE {c} IS NULL)") for c in _REQUIRED]
+    + [("negative", c, "error", f"count(*) FILTER (WHERE {c} < 0)")
+       for c in ("open1", "high1", "low1", "close1", "atr1", "spread_points")]
+    + [("high_below", "", "error", "count(*) FILTER (WHERE high1 < low1 OR high1 < open1 OR high1 < close1)"),
+       ("low_above", "", "error", "count(*) FILTER (WHERE low1 > open1 OR low1 > close1)"),
+       ("bad_version", "", "error", "count(*) FILTER (WHERE schema_version <> 1)"),
+       ("duplicate_id", "", "error", "count(*) - count(DISTINCT signal_id)"),
+       ("fill_without_entry", "", "info", "count(*) FILTER (WHERE y_has_fill AND fill_entry_price IS NULL)"),
+       ("positives", "", "info", "count(*) FILTER (WHERE y_has_fill)")])
+DATASET_QC_SQL = f"""WITH {DATASET_CTE},
+counts AS ({" UNION ALL ".join(f"SELECT '{k}' AS \"check\", '{c}' AS \"column\", '{sev}' AS severity, CAST(({e}) AS BIGINT) AS n FROM dataset"
+                                for k, c, sev, e in _QC_CHECKS)})
+SELECT "check", "column", n, severity FROM counts WHERE n > 0 OR severity = 'info'"""
+
 SIGNAL_ORDERS_SQL = f"""WITH {MERGED_SIGNALS_CTE}, {MERGED_EXECUTIONS_CTE}
 SELECT s.signal_id, s.ts_gmt, s.symbol, s.would_trade,
        count(e.deal_ticket) OVER (PARTITION BY s.signal_id) > 0 AS has_fill, e.deal_ticket, e.side, e.entry_price,

@@ -20,6 +20,7 @@ CASES = [
     ("source_counts", dj.source_counts, dj.SOURCE_COUNTS_SQL, ["n_signals"]),
     ("latest_signals", dj.latest_signals, dj.LATEST_SIGNALS_SQL, ["rank"]),
     ("signal_orders", dj.signal_orders, dj.SIGNAL_ORDERS_SQL, ["signal_id", "deal_ticket"]),
+    ("dataset_qc", dj.dataset_qc, dj.DATASET_QC_SQL, ["check", "column"]),
 ]
 
 
