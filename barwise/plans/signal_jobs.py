@@ -101,6 +101,14 @@ SELECT signal_id, concat_ws(',', CASE WHEN m1 THEN 'bias_long' END, CASE WHEN m2
 FROM c WHERE m1 OR m2 OR m3 OR m4"""
 
 
+_TF_SECONDS_SQL = "CASE tf " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in schemas.TIMEFRAME_SECONDS.items()) + " END"
+DECISION_LATENCY_SQL = f"""WITH {dataset_jobs.MERGED_SIGNALS_CTE},
+lat AS (SELECT symbol, tf, epoch(ts_gmt) - (bar_time + {_TF_SECONDS_SQL} - 7200) AS latency
+        FROM merged_signals WHERE bar_time <> 0 AND {_TF_SECONDS_SQL} IS NOT NULL)
+SELECT symbol, tf, count(*) AS n, avg(latency) AS mean_latency_s, max(latency) AS max_latency_s,
+       count(*) FILTER (WHERE latency > 60) AS late FROM lat GROUP BY symbol, tf"""
+
+
 def closed_bars(spark: SparkSession, root: str, tf: str = "PERIOD_M5", offset: int = 0) -> DataFrame:
     """Closed OHLC bars of the bid per symbol with the decision tick that closes each bar."""
     use_utc(spark)
@@ -173,3 +181,19 @@ def signal_flag_audit(spark: SparkSession, root: str) -> DataFrame:
 def regime_tag(spark: SparkSession, root: str) -> DataFrame:
     s = merged_signals(spark, root)
     return s.select("signal_id", sig.regime_tag(s).alias("regime_rule_v1"))
+
+
+def decision_latency(spark: SparkSession, root: str, broker_offset_seconds: int = 7200, late_seconds: int = 60) -> DataFrame:
+    """Per series: how long after its bar closed each signal was decided, to watch the robot's reaction delay.
+
+    The bar closes at ``bar_time + period`` on the broker clock, ``broker_offset_seconds`` ahead of UTC;
+    latency is ts_gmt minus that close in UTC seconds. Start-up rows and unknown timeframes are left out.
+    """
+    s = sig.without_startup_rows(merged_signals(spark, root))
+    period = F.create_map(*[x for k, v in schemas.TIMEFRAME_SECONDS.items() for x in (F.lit(k), F.lit(v))])[F.col("tf")]
+    close_utc = F.col("bar_time") + period - F.lit(int(broker_offset_seconds))
+    latency = (F.unix_micros("ts_gmt") / F.lit(1_000_000.0)) - close_utc
+    return (s.where(period.isNotNull()).withColumn("_lat", latency)
+            .groupBy("symbol", "tf")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("_lat").alias("mean_latency_s"), F.max("_lat").alias("max_latency_s"),
+                 F.count_if(F.col("_lat") > late_seconds).alias("late")))
