@@ -22,6 +22,7 @@ from barwise import schemas
 from barwise.operators.features import INFREQUENT, ScalerFit, Vocabulary, fit_scaler, fit_vocabulary
 
 MANIFEST = "manifest.json"
+ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def _sql_literal(v) -> str:
@@ -109,6 +110,11 @@ def train_classifier(train: DataFrame, kind: str, weight_col: str | None = "weig
     stages, manifest = _assemble(train, flags)
     wc = {"weightCol": weight_col} if weight_col else {}
     n = max(train.count(), 1)
+    # Iterative trainers run several jobs per iteration; size the partitions to the rows so that small
+    # training sets do not pay for hundreds of near-empty tasks, while large ones keep their parallelism.
+    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    if train.rdd.getNumPartitions() > parts:
+        train = train.coalesce(parts)
     if kind == "logistic":
         clf = LogisticRegression(labelCol=label, featuresCol="features", maxIter=2000, regParam=1.0 / n,
                                  elasticNetParam=0.0, standardization=False, **wc)
