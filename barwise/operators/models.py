@@ -16,7 +16,6 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomF
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwise import schemas
 from barwise.operators.features import INFREQUENT, ScalerFit, Vocabulary, fit_scaler, fit_vocabulary

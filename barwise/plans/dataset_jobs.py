@@ -6,7 +6,6 @@ Each job takes the session and the folder holding the stored tables and returns
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barwise import schemas
 from barwise.operators import dataset as ds
