@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from barwise.functions.joins import broadcast_if_small
+from barwise.operators.gate import latest_scores
+
 DEFAULT_MARKER = "SFG AiGate"
 NUMBER = r"([\d.]+)"
 
@@ -97,3 +100,46 @@ def journal_summary(files: DataFrame, lines: DataFrame, marker: str = DEFAULT_MA
     return (files.select("file").distinct().join(agg, "file", "left")
             .select("file", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("decisions", "allowed", "blocks")],
                     F.col("_mock.score").alias("mock_score"), F.col("_mock.thr_eff").alias("mock_thr"), "final_balance"))
+
+
+def gate_agreement(events: DataFrame, score_log: DataFrame, policy: DataFrame, policy_version: str,
+                   default_threshold: float = 0.65, tolerance: float = 5e-5) -> DataFrame:
+    """Per logged gate decision: does it agree with the stored scores and the stored policy?
+
+    ``score_agrees``: the logged score is within ``tolerance`` (journals print four decimals) of some
+    model's latest stored score for the signal; ``matching_model`` names the first such model.
+    ``threshold_agrees``: the logged effective threshold equals the policy's for the logged bucket (a
+    threshold outside (0, 1] or a missing bucket falls back to the version default, then to
+    ``default_threshold``). ``allow_consistent``: the logged allow flag equals score >= threshold.
+
+    Scores are folded into one map per signal before the join, so every decision line meets one row.
+    The policy of one version is a handful of rows and is broadcast after its row count is checked.
+    """
+    decisions = events.where(F.col("kind") == "decision").select(
+        "file", "line_no", "signal_id", "bucket_id", F.col("score").alias("logged_score"),
+        F.col("thr_eff").alias("logged_threshold"), F.col("allow").alias("logged_allow"))
+    per_signal = latest_scores(score_log).groupBy("signal_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("model_id", "score"))).alias("_scores"),
+        F.max_by("score", F.struct("scored_at", "model_id")).alias("latest_score"))
+    version = policy.where(F.col("policy_version") == policy_version)
+    header = version.agg(F.max("default_threshold").alias("_default")).withColumn("_v", F.lit(policy_version))
+    lookup = version.groupBy("bucket_id").agg(F.max("threshold").alias("_thr"))
+    thr = F.col("_thr")
+    fallback = F.coalesce(F.col("_default"), F.lit(float(default_threshold)))
+    policy_thr = F.when((thr > 0) & (thr <= 1), thr).otherwise(fallback)
+    matches = F.filter(F.map_entries("_scores"),
+                       lambda e: F.abs(e["value"] - F.col("logged_score")) <= F.lit(float(tolerance)))
+    matching = F.array_min(F.transform(matches, lambda e: e["key"]))
+    out = (decisions.join(per_signal, "signal_id", "left")
+           .join(broadcast_if_small(lookup), "bucket_id", "left")
+           .withColumn("_v", F.lit(policy_version)).join(F.broadcast(header), "_v", "left")
+           .withColumn("policy_threshold", policy_thr)
+           .withColumn("matching_model", matching))
+    score_ok = F.col("matching_model").isNotNull()
+    thr_ok = F.coalesce(F.abs(F.col("policy_threshold") - F.col("logged_threshold")) <= F.lit(float(tolerance)), F.lit(False))
+    allow_ok = F.coalesce(F.col("logged_allow") == (F.col("logged_score") >= F.col("logged_threshold")), F.lit(False))
+    return out.select(
+        "file", "line_no", "signal_id", "bucket_id", "logged_score", "latest_score", "matching_model",
+        "logged_threshold", "policy_threshold", "logged_allow",
+        score_ok.alias("score_agrees"), thr_ok.alias("threshold_agrees"), allow_ok.alias("allow_consistent"),
+        (score_ok & thr_ok & allow_ok).alias("agrees"))

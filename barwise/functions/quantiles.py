@@ -13,7 +13,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from barwise.session import ensure_checkpoint_dir
 
 ACCURACY = 10_000
 
@@ -33,61 +34,76 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups:
     return agg.select(*g, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
+# Half-widths of the bracket around each wanted rank, in units of the rank fraction. The first is four
+# times the sketch's error bound; the later ones only run if a bracket ever misses its rank.
+BRACKETS = (4.0, 64.0)
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
-                    accuracy: int = ACCURACY, _wide: bool = False) -> DataFrame:
-    """Per group: ``n`` and exact linearly interpolated quantiles ``q{i}``; NULL quantiles when n is 0."""
-    g = list(groups)
+                    accuracy: int = ACCURACY) -> DataFrame:
+    """Per group: ``n`` and exact linearly interpolated quantiles ``q{i}``; NULL quantiles when n is 0.
+
+    The result (one row per group) is checkpointed to the shared checkpoint folder, so the refinement
+    runs once and its bracket check reads only the small result.
+    """
     probs = [float(p) for p in probs]
-    base = _clean(df, value, g)
-    eps = 4.0 / accuracy
-    lows = [max(0.0, p - eps) for p in probs]
-    highs = [min(1.0, p + eps) for p in probs]
-    stats = base.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"),
-                                 F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-                                 F.percentile_approx("_v", highs, accuracy).alias("_hi"))
-    per_p = stats.select(*g, "_n", F.posexplode(F.arrays_zip(
-        F.col("_lo").alias("lo"), F.col("_hi").alias("hi"),
-        F.array(*[F.lit(p) for p in probs]).alias("p"))).alias("_i", "_z"))
-    pos = F.col("_z.p") * (F.col("_n") - 1)
-    per_p = per_p.select(*g, "_i", "_n",
-                         (F.lit(float("-inf")) if _wide else F.col("_z.lo")).alias("_L"),
-                         (F.lit(float("inf")) if _wide else F.col("_z.hi")).alias("_U"),
-                         F.floor(pos).cast("long").alias("_rlo"), F.ceil(pos).cast("long").alias("_rhi"),
-                         (pos - F.floor(pos)).alias("_frac"))
-    joined = base.join(per_p, g) if g else base.crossJoin(per_p)
-    below = joined.groupBy(*g, "_i").agg(F.count_if(F.col("_v") < F.col("_L")).alias("_below"))
-    band = (joined.where((F.col("_v") >= F.col("_L")) & (F.col("_v") <= F.col("_U")))
+    ensure_checkpoint_dir(df.sparkSession)
+    for half in BRACKETS:
+        result = _refine(df, value, probs, list(groups), accuracy, half / accuracy).checkpoint(eager=True)
+        if _missed(result, len(probs)) == 0:
+            return result
+    return _refine(df, value, probs, list(groups), accuracy, 1.0).checkpoint(eager=True)
+
+
+def _missed(result: DataFrame, k: int) -> int:
+    gap = F.lit(False)
+    for i in range(k):
+        gap = gap | F.col(f"q{i}").isNull()
+    return result.where((F.col("n") > 0) & gap).count()
+
+
+def _refine(df: DataFrame, value: str, probs: list[float], groups: list[str], accuracy: int,
+            eps: float) -> DataFrame:
+    """One pass of bracket refinement with brackets p +- eps around each wanted fraction p."""
+    k = len(probs)
+    base = _clean(df, value, groups)
+    if not groups:
+        # One global group: a constant key lets the one-row statistics be broadcast to every task.
+        base = base.withColumn("_g", F.lit(0))
+    g = groups or ["_g"]
+    stats = base.groupBy(*g).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [max(0.0, p - eps) for p in probs], accuracy).alias("_lo"),
+        F.percentile_approx("_v", [min(1.0, p + eps) for p in probs], accuracy).alias("_hi"))
+    if eps >= 1.0:
+        stats = stats.withColumn("_lo", F.array_repeat(F.lit(float("-inf")), k)) \
+                     .withColumn("_hi", F.array_repeat(F.lit(float("inf")), k))
+    joined = base.join(F.broadcast(stats) if not groups else stats, g)
+    # Rows below each bracket are only counted; rows inside a bracket (a sliver of the group) are ranked.
+    below = joined.groupBy(*g).agg(*[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_b{i}") for i in range(k)])
+    below = below.select(*g, F.array(*[F.col(f"_b{i}") for i in range(k)]).alias("_below"))
+    inside = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                      lambda i: (F.col("_v") >= F.get(F.col("_lo"), i)) & (F.col("_v") <= F.get(F.col("_hi"), i)))
+    band = (joined.select(*g, "_v", F.explode(inside).alias("_i"))
             .groupBy(*g, "_i", "_v").agg(F.count(F.lit(1)).alias("_c")))
     w = Window.partitionBy(*g, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    pos = F.element_at(F.array(*[F.lit(p) for p in probs]), F.col("_i") + 1) * (F.col("_n") - 1)
     ranked = (band.withColumn("_end", F.sum("_c").over(w))
-              .join(below, g + ["_i"])
-              .join(per_p.select(*g, "_i", "_rlo", "_rhi", "_frac", "_n"), g + ["_i"])
-              .withColumn("_first_rank", F.col("_below") + F.col("_end") - F.col("_c"))
-              .withColumn("_last_rank", F.col("_below") + F.col("_end") - 1))
-    hit_lo = (F.col("_first_rank") <= F.col("_rlo")) & (F.col("_rlo") <= F.col("_last_rank"))
-    hit_hi = (F.col("_first_rank") <= F.col("_rhi")) & (F.col("_rhi") <= F.col("_last_rank"))
-    picked = ranked.groupBy(*g, "_i").agg(
-        F.max(F.when(hit_lo, F.col("_v"))).alias("_vlo"), F.max(F.when(hit_hi, F.col("_v"))).alias("_vhi"),
-        F.first("_frac").alias("_frac"), F.first("_n").alias("_n"))
-    picked = picked.withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
-    rows = picked.collect()
-    n_rows = stats.select(*g, "_n").collect()
-    found = sum(1 for r in rows if r["_q"] is not None)
-    wanted = sum(len(probs) for r in n_rows if r["_n"] > 0)
-    if found < wanted and not _wide:
-        # The sketch missed a bracket (not expected within its error bound): rank the whole groups.
-        return exact_quantiles(df, value, probs, groups, accuracy, _wide=True)
-    spark = df.sparkSession
-    result: dict[tuple, dict] = {}
-    for r in n_rows:
-        key = tuple(r[c] for c in g)
-        result[key] = {"n": int(r["_n"]), "q": [None] * len(probs)}
-    for r in rows:
-        key = tuple(r[c] for c in g)
-        if r["_q"] is not None:
-            result[key]["q"][int(r["_i"])] = float(r["_q"])
-    schema_fields = [df.schema[c] for c in g] if g else []
-    schema = T.StructType(schema_fields + [T.StructField("n", T.LongType())]
-                          + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))])
-    data = [tuple(k) + (v["n"], *v["q"]) for k, v in result.items()]
-    return spark.createDataFrame(data, schema)
+              .join(below, g).join(stats.select(*g, "_n"), g)
+              .withColumn("_start", F.get(F.col("_below"), F.col("_i")) + F.col("_end") - F.col("_c"))
+              .withColumn("_last", F.col("_start") + F.col("_c") - 1)
+              .withColumn("_rlo", F.floor(pos)).withColumn("_rhi", F.ceil(pos))
+              .withColumn("_frac", pos - F.floor(pos)))
+    hit_lo = (F.col("_start") <= F.col("_rlo")) & (F.col("_rlo") <= F.col("_last"))
+    hit_hi = (F.col("_start") <= F.col("_rhi")) & (F.col("_rhi") <= F.col("_last"))
+    picked = (ranked.groupBy(*g, "_i")
+              .agg(F.max(F.when(hit_lo, F.col("_v"))).alias("_vlo"), F.max(F.when(hit_hi, F.col("_v"))).alias("_vhi"),
+                   F.first("_frac").alias("_frac"))
+              .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))))
+    per_group = picked.groupBy(*g).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(f"q{i}") for i in range(k)])
+    out = stats.select(*g, F.col("_n").alias("n")).join(per_group, g, "left")
+    if not groups:
+        # Exactly one row, also for an empty input.
+        return out.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
+                       *[F.max(f"q{i}").alias(f"q{i}") for i in range(k)])
+    return out.select(*groups, F.col("n").cast("long"), *[f"q{i}" for i in range(k)])

@@ -146,7 +146,10 @@ def resolve_policy(df: DataFrame, policy: DataFrame, policy_version: str) -> Dat
     header = version.agg(F.max("mode").alias("_mode"), F.max("atr_edges").alias("_edges"),
                          F.max("default_threshold").alias("_default"))
     lookup = version.select("bucket_id", F.col("threshold").alias("_thr"), F.col("risk_multiplier").alias("_rm"))
-    with_header = df.crossJoin(F.broadcast(header))
+    # The header is one row by construction (a global aggregate); it is joined on the version key.
+    with_header = (df.withColumn("_version", F.lit(policy_version))
+                   .join(F.broadcast(header.withColumn("_version", F.lit(policy_version))), "_version")
+                   .drop("_version"))
     edges = F.col("_edges")
     quartile = F.when(edges.isNull() | (F.size(edges) < 3),
                       F.when(F.col("atr1").isNull() | F.isnan("atr1"), F.lit("nan"))).otherwise(atr_quartile(F.col("atr1"), edges))

@@ -112,10 +112,12 @@ def build_dataset(signals: DataFrame, executions: DataFrame, all_rows: bool = Fa
 
 def source_counts(signals: DataFrame, executions: DataFrame) -> DataFrame:
     """One row: stored signals, stored orders and tradeable signals."""
-    s = signals.agg(F.count(F.lit(1)).alias("n_signals"), F.count_if(F.col("would_trade")).alias("n_would_trade"))
-    e = executions.agg(F.count(F.lit(1)).alias("n_orders"))
-    return s.crossJoin(e).select(F.col("n_signals").cast("long"), F.col("n_orders").cast("long"),
-                                 F.col("n_would_trade").cast("long"))
+    s = signals.agg(F.count(F.lit(1)).alias("n_signals"), F.lit(None).cast("long").alias("n_orders"),
+                    F.count_if(F.col("would_trade")).alias("n_would_trade"))
+    e = executions.agg(F.lit(None).cast("long").alias("n_signals"), F.count(F.lit(1)).alias("n_orders"),
+                       F.lit(None).cast("long").alias("n_would_trade"))
+    # Two one-row counts stacked and folded into one row.
+    return s.unionByName(e).agg(*[F.max(c).cast("long").alias(c) for c in ("n_signals", "n_orders", "n_would_trade")])
 
 
 def latest_signals(signals: DataFrame, k: int = 5) -> DataFrame:

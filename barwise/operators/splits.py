@@ -61,10 +61,11 @@ def purge(split_df: DataFrame, hours: float = 0) -> tuple[DataFrame, DataFrame]:
     """Drop validation rows not strictly after the last train time plus ``hours``.
 
     Returns the purged rows (with their split) and a one-row summary. The cut-off is a one-row
-    aggregate joined to every row.
+    aggregate, broadcast and joined to every row on a constant key.
     """
-    last = split_df.where(F.col("split") == "train").agg(F.max("ts_gmt").alias("last_train_ts"))
-    marked = split_df.crossJoin(F.broadcast(last))
+    last = (split_df.where(F.col("split") == "train").agg(F.max("ts_gmt").alias("last_train_ts"))
+            .withColumn("_one", F.lit(1)))
+    marked = split_df.withColumn("_one", F.lit(1)).join(F.broadcast(last), "_one").drop("_one")
     if hours and hours > 0:
         cutoff = F.col("last_train_ts") + F.make_dt_interval(secs=F.lit(float(hours) * 3600.0))
         keep = (F.col("split") == "train") | (F.col("ts_gmt") > cutoff)

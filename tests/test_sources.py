@@ -127,6 +127,49 @@ def test_journal_decoding(spark):
         (1, 1, 0.70, 4855.80)
 
 
+def test_gate_agreement_against_plain_loop(spark):
+    # Made-up gate events, scores and policy rows for the test; odd rows: an unknown signal, a missing
+    # score, two models, a threshold outside (0, 1] and a bucket missing from the policy.
+    events = spark.createDataFrame([
+        ("f", 1, "decision", "A", 0.2100, "q1_low|chop", 0.63, False),
+        ("f", 2, "decision", "A", 0.7000, "q1_low|chop", 0.63, True),
+        ("f", 3, "decision", "B", 0.5000, "q2|chop", 0.65, False),
+        ("f", 4, "decision", "C", 0.9000, "q3|chop", 0.65, False),
+        ("f", 5, "mock", None, 0.7, None, 0.63, None),
+        ("g", 1, "decision", "D", 0.4000, "q9", 0.65, False),
+    ], "file string, line_no long, kind string, signal_id string, score double, bucket_id string, "
+       "thr_eff double, allow boolean")
+    t = "timestamp"
+    scores = spark.createDataFrame([
+        ("A", "m1", "2026-03-01 10:00:00", 0.21004), ("A", "m2", "2026-03-01 10:00:01", 0.69996),
+        ("A", "m1", "2026-03-01 09:00:00", 0.70000), ("B", "m1", "2026-03-01 10:00:00", None),
+        ("C", "m1", "2026-03-01 10:00:00", 0.90000),
+    ], "signal_id string, model_id string, scored_at string, score double").withColumn("scored_at", F.col("scored_at").cast(t))
+    policy = spark.createDataFrame([
+        ("v1", "q1_low|chop", 0.63, 0.6), ("v1", "q2|chop", 1.4, 0.6), ("v1", "q3|chop", 0.65, 0.6),
+        ("v2", "q1_low|chop", 0.70, 0.65),
+    ], "policy_version string, bucket_id string, threshold double, default_threshold double")
+    got = {(r.file, r.line_no): r for r in journal.gate_agreement(events, scores, policy, "v1").collect()}
+    latest = {("A", "m1"): 0.21004, ("A", "m2"): 0.69996, ("B", "m1"): None, ("C", "m1"): 0.9}
+    thresholds = {"q1_low|chop": 0.63, "q2|chop": 1.4, "q3|chop": 0.65}
+    expected = {}
+    for f, n, kind, sid, score, bucket, thr, allow in events.collect():
+        if kind != "decision":
+            continue
+        models = sorted(m for (s_, m), v in latest.items() if s_ == sid and v is not None and abs(v - score) <= 5e-5)
+        p = thresholds.get(bucket)
+        p = p if p is not None and 0 < p <= 1 else 0.6
+        score_ok, thr_ok, allow_ok = bool(models), abs(p - thr) <= 5e-5, allow == (score >= thr)
+        expected[(f, n)] = (models[0] if models else None, p, score_ok, thr_ok, allow_ok,
+                            score_ok and thr_ok and allow_ok)
+    assert set(got) == set(expected)
+    for k, e in expected.items():
+        r = got[k]
+        assert (r.matching_model, r.policy_threshold, r.score_agrees, r.threshold_agrees, r.allow_consistent,
+                r.agrees) == e, (k, r, e)
+    assert got[("f", 2)].latest_score == 0.69996
+
+
 def test_payload_parsing(spark):
     # Made-up scoring requests and replies for the test.
     full = {k: 1.0 for k in schemas.NUMERIC_FEATURES} | {k: "False" for k in schemas.FLAG_FEATURES} | \
