@@ -94,6 +94,26 @@ open_counts AS (
 SELECT signal_id, open_buys, open_sells, open_buys + open_sells = 0 AS passed,
        CASE WHEN open_buys + open_sells >= 1 THEN 'max_open' END AS reason FROM open_counts"""
 
+EXPOSURE_BY_SYMBOL_SQL = f"""WITH {_MS},
+spans AS (SELECT *, upper(trim(side)) AS s_side, magic = {risk.DEFAULT_MAGIC} AS own FROM position_spans
+          WHERE close_ts IS NULL OR close_ts >= open_ts)
+SELECT s.signal_id, s.symbol, s.ts_gmt,
+       count(p.position_id) FILTER (WHERE p.s_side = 'BUY' AND p.own) AS open_buys,
+       count(p.position_id) FILTER (WHERE p.s_side = 'SELL' AND p.own) AS open_sells,
+       round(coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'BUY' AND p.own), 0), 8) AS buy_lots,
+       round(coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'SELL' AND p.own), 0), 8) AS sell_lots,
+       round(coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'BUY' AND p.own), 0)
+             - coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'SELL' AND p.own), 0), 8) AS net_lots,
+       count(p.position_id) FILTER (WHERE p.s_side = 'BUY') AS all_open_buys,
+       count(p.position_id) FILTER (WHERE p.s_side = 'SELL') AS all_open_sells,
+       round(coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'BUY'), 0), 8) AS all_buy_lots,
+       round(coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'SELL'), 0), 8) AS all_sell_lots,
+       round(coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'BUY'), 0)
+             - coalesce(sum(p.volume) FILTER (WHERE p.s_side = 'SELL'), 0), 8) AS all_net_lots
+FROM merged_signals s LEFT JOIN spans p
+  ON p.symbol = s.symbol AND p.open_ts < s.ts_gmt AND (p.close_ts IS NULL OR p.close_ts > s.ts_gmt)
+WHERE s.would_trade GROUP BY s.signal_id, s.symbol, s.ts_gmt"""
+
 
 def _tradeable(spark: SparkSession, root: str) -> DataFrame:
     return merged_signals(spark, root).where(F.col("would_trade"))
@@ -169,6 +189,24 @@ def position_caps(spark: SparkSession, root: str, magic: int = risk.DEFAULT_MAGI
                                                                           "passed", "reason")
 
 
+def exposure_by_symbol(spark: SparkSession, root: str, magic: int = risk.DEFAULT_MAGIC,
+                       account: str | None = None) -> DataFrame:
+    """Open positions and lots per side on each tradeable signal's symbol at its decision time, for the
+    strategy ``magic`` and for all strategies together, with the net lots (buys minus sells)."""
+    s = _tradeable(spark, root).select("signal_id", "symbol", "ts_gmt")
+    s = risk.open_exposure(s, tables.read_table(spark, root, "position_spans"), magic, account)
+    counts = ("open_buys", "open_sells", "all_open_buys", "all_open_sells")
+    lots = ("buy_lots", "sell_lots", "all_buy_lots", "all_sell_lots")
+    for c in counts:
+        s = s.withColumn(c, F.coalesce(c, F.lit(0)).cast("long"))
+    for c in lots:
+        s = s.withColumn(c, F.coalesce(c, F.lit(0.0)))
+    return s.select("signal_id", "symbol", "ts_gmt", "open_buys", "open_sells", "buy_lots", "sell_lots",
+                    F.round(F.col("buy_lots") - F.col("sell_lots"), 8).alias("net_lots"),
+                    "all_open_buys", "all_open_sells", "all_buy_lots", "all_sell_lots",
+                    F.round(F.col("all_buy_lots") - F.col("all_sell_lots"), 8).alias("all_net_lots"))
+
+
 def cooldown_filter(spark: SparkSession, root: str, bars: int = 0, minutes: int = 0) -> DataFrame:
     s = cd.with_bar_no(without_startup_rows(merged_signals(spark, root)))
     return cd.cooldown(s.where(F.col("would_trade")), bars, minutes)

@@ -17,6 +17,7 @@ CASES = [
     ("normalize_volume", rj.normalize_volume, rj.NORMALIZE_VOLUME_SQL, ["deal_ticket"]),
     ("risk_sizing", rj.risk_sizing, rj.RISK_SIZING_SQL, ["signal_id"]),
     ("position_caps", rj.position_caps, rj.POSITION_CAPS_SQL, ["signal_id"]),
+    ("exposure_by_symbol", rj.exposure_by_symbol, rj.EXPOSURE_BY_SYMBOL_SQL, ["signal_id"]),
 ]
 
 
