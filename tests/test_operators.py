@@ -198,3 +198,23 @@ def test_approx_quantiles_rank_error(spark):
     r = approx_quantiles(df, "v", [0.25, 0.5, 0.75]).first()
     for i, p in enumerate((0.25, 0.5, 0.75)):
         assert abs(r[f"q{i}"] - p * 10000) <= 0.001 * 10000
+
+
+def test_chunked_cooldown_matches_plain_scan(spark):
+    # Built series with uneven gaps, equal decision times and times running backwards; small chunks so
+    # that carried-in entries cross many chunk borders.
+    rng = np.random.default_rng(5)
+    rows, expected = [], {}
+    for sym, tf in (("A", "M5"), ("B", "M5"), ("A", "H1")):
+        bar_nos = np.sort(rng.choice(2000, size=300, replace=False)) + 1
+        secs = np.cumsum(rng.integers(0, 900, size=300))
+        secs[rng.integers(0, 300, size=10)] -= 400
+        for bars, minutes in ((0, 0), (3, 0), (0, 40), (5, 25)):
+            acc, reasons, _, _ = cd.greedy_cooldown(bar_nos, secs, bars, minutes)
+            for b, a, r in zip(bar_nos, acc, reasons):
+                expected.setdefault((bars, minutes), {})[f"{sym}{tf}_{b}"] = (bool(a), r)
+        rows += [(sym, tf, f"{sym}{tf}_{b}", int(b), ts(0) + dt.timedelta(seconds=int(s))) for b, s in zip(bar_nos, secs)]
+    df = spark.createDataFrame(rows, "symbol string, tf string, signal_id string, bar_no long, ts_gmt timestamp")
+    for (bars, minutes), exp in expected.items():
+        got = {r.signal_id: (r.accepted, r.reason) for r in cd.cooldown(df, bars, minutes, chunk_bars=37).collect()}
+        assert got == exp, (bars, minutes)
