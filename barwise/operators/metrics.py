@@ -34,7 +34,7 @@ def average_precision(scored: DataFrame, groups: Sequence[str], score: str = "sc
     inside = Window.partitionBy(*g, "_b").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
     cum = (per_score.withColumn("_ctp", F.sum("_tp").over(inside)).withColumn("_cn", F.sum("_n").over(inside))
            .join(offsets, g + ["_b"]))
-    totals = scored.groupBy(*g).agg(F.sum(label).alias("_pos"))
+    totals = per_bucket.groupBy(*g).agg(F.sum("_btp").alias("_pos"))
     terms = cum.join(totals, g).select(
         *g, F.try_divide(F.col("_tp") * (F.col("_ctp") + F.col("_otp")),
                          F.col("_pos") * (F.col("_cn") + F.col("_on"))).alias("_t"),

@@ -85,7 +85,8 @@ def scored_rows(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION) ->
               .agg(F.max_by("score", F.struct("scored_at", "score")).alias("score")))
     split = write_and_read(fraction_split(spark, root, frac), "split-dataset")
     rows = split.select("signal_id", "split", "symbol", "atr1", F.col("y_has_fill").cast("double").alias("y"))
-    return latest.join(rows, "signal_id")
+    # Metrics read the scored rows several times (counts, per-score sums, totals): stored once.
+    return write_and_read(latest.join(rows, "signal_id"), "scored-rows")
 
 
 def binary_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -153,7 +153,9 @@ def split_by_fraction(spark: SparkSession, root: str, frac: float = TRAIN_FRACTI
 
 def purged_split(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION, hours: float = 0) -> tuple[DataFrame, DataFrame]:
     """The purged dataset (with its split column) and the purge summary."""
-    return splits.purge(fraction_split(spark, root, frac), hours)
+    # The purge joins the last train time back to every row and summarises the same rows: the split
+    # dataset is stored once and both read it.
+    return splits.purge(write_and_read(fraction_split(spark, root, frac), "split-dataset"), hours)
 
 
 def purge_split(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION, hours: float = 0) -> DataFrame:
@@ -166,9 +168,12 @@ def purge_split(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION, ho
 def regime_counts(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION) -> DataFrame:
     """Rows per rule regime, per split and overall ('all'), over the dataset with all signals."""
     df = fraction_split(spark, root, frac, all_rows=True)
-    per_split = df.groupBy("split", regime_rule(df).alias("regime")).agg(F.count(F.lit(1)).alias("n"))
-    overall = per_split.groupBy("regime").agg(F.sum("n").alias("n")).select(F.lit("all").alias("split"), "regime", "n")
-    return per_split.unionByName(overall).select("split", "regime", F.col("n").cast("long").alias("n"))
+    # One aggregation over grouping sets (regime, split) and (regime): grouping_id 0 and 1.
+    counts = (df.select(regime_rule(df).alias("regime"), "split").rollup("regime", "split")
+              .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_g"))
+              .where(F.col("_g") <= 1))
+    return counts.select(F.when(F.col("_g") == 1, F.lit("all")).otherwise(F.col("split")).alias("split"), "regime",
+                         F.col("n").cast("long").alias("n"))
 
 
 def session_stats(spark: SparkSession, root: str, offset_hours: int = 0) -> DataFrame:

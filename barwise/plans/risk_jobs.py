@@ -12,7 +12,7 @@ from barwise.operators import risk
 from barwise.operators.buckets import resolve_policy as resolve_bucket_policy
 from barwise.operators.signals import without_startup_rows
 from barwise.plans import dataset_jobs
-from barwise.plans.common import merged_executions, merged_signals
+from barwise.plans.common import merged_executions, merged_signals, write_and_read
 from barwise.session import use_utc
 from barwise.sources import tables
 
@@ -159,6 +159,8 @@ def normalize_volume(spark: SparkSession, root: str) -> DataFrame:
 def risk_sizing(spark: SparkSession, root: str, account: str | None = risk.DEFAULT_ACCOUNT,
                 risk_percent: float = 1.0) -> DataFrame:
     s = _stops(spark, root).where(~F.col("rejected")).drop("rejected")
+    # The equity as-of join reads its left side several times: the quote join before it is stored once.
+    s = write_and_read(s, "sized-stops")
     s = risk.with_equity(s, tables.read_table(spark, root, "equity_marks"), account)
     return risk.risk_sizing(s, risk_percent).select("signal_id", "raw_lots", "lots", "rejected")
 
@@ -245,13 +247,17 @@ def order_intents(spark: SparkSession, root: str, account: str | None = risk.DEF
         s = s.withColumn("gate_ok", F.lit(True)).withColumn("gate_reason", F.lit(None).cast("string")) \
              .withColumn("gate_mult", F.lit(1.0))
     s = s.select(*[c for c in s.columns if c not in ("reason", "proceed", "allow", "thr_eff", "risk_multiplier")])
+    # The context (as-of joins over ticks and equity) feeds the cooldown and every later check: stored once.
+    s = write_and_read(s, "order-context")
     # Cooldown among signals that passed the gate.
     cool = cd.cooldown(s.where(F.col("gate_ok") & F.col("bar_no").isNotNull()), cooldown_bars, cooldown_minutes)
+    # Open positions are counted on the stored context (their event stream reads it twice), then the
+    # cooldown result is joined once.
+    s = risk.open_position_counts(s, tables.read_table(spark, root, "position_spans"), magic, account)
     s = s.join(cool.select("signal_id", F.col("accepted").alias("cool_ok"), F.col("reason").alias("cool_reason")),
                "signal_id", "left")
     # Guards, caps, stops, validation.
     s = risk.entry_guards(s).withColumnRenamed("passed", "guard_ok").withColumnRenamed("reason", "guard_reason")
-    s = risk.open_position_counts(s, tables.read_table(spark, root, "position_spans"), magic, account)
     s = s.withColumn("open_buys", F.coalesce("open_buys", F.lit(0))).withColumn("open_sells", F.coalesce("open_sells", F.lit(0)))
     s = risk.position_caps(s).withColumnRenamed("passed", "caps_ok").withColumnRenamed("reason", "caps_reason")
     s = risk.stop_levels(s).withColumnRenamed("rejected", "rejected_stops")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from barwise import schemas
 from barwise.functions import formats as fm
+from barwise.session import ensure_checkpoint_dir
 from barwise.sources.merge import first_by_key
 
 BOM = "\ufeff"
@@ -168,7 +169,10 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
                                            F.lit("signals").alias("_kind"))
     exe = parse_execution_lines(lines).select("file", "line_no", "status", F.col("deal_ticket").cast("string").alias("_key"),
                                               F.lit("executions").alias("_kind"))
-    rows = sig.unionByName(exe)
+    # Statuses feed both the first-key search and the per-file counts: checkpointed to the shared
+    # checkpoint folder so the lines are parsed once.
+    ensure_checkpoint_dir(lines.sparkSession)
+    rows = sig.unionByName(exe).checkpoint(eager=True)
     firsts = (rows.where(F.col("status") == "ok")
               .groupBy("_kind", "_key").agg(F.min(F.struct("file", "line_no")).alias("_first"))
               .select(F.col("_first.file").alias("file"), F.col("_first.line_no").alias("line_no"),
