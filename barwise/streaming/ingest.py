@@ -7,8 +7,11 @@ replayed after a failure or restart therefore inserts nothing twice.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from barwise import schemas
 from barwise.functions.formats import utc_day
@@ -74,40 +77,65 @@ def _append_quarantine(rejected: DataFrame, table: str) -> None:
     merge.append_new(keyed, table, "qkey", ["file", "line_no"], ["qkey", "file", "line_no", "status", "cause"])
 
 
+BEST_SCORE_SCHEMA = T.StructType([
+    T.StructField("model_id", T.StringType()), T.StructField("signal_id", T.StringType()),
+    T.StructField("score", T.DoubleType()), T.StructField("scored_at", T.TimestampType())])
+BEST_STATE_SCHEMA = T.StructType([T.StructField("scored_us", T.LongType()), T.StructField("score", T.DoubleType())])
+
+
+def _rank(scored_us: int, score) -> tuple:
+    return (int(scored_us), float("-inf") if score is None or pd.isna(score) else float(score))
+
+
+def _keep_best(key, batches, state):
+    """Emit a (model, signal) score when it beats the best one seen; the best lives in state until the
+    watermark passes it (a later arrival is then newer anyway, and an older one is dropped as late).
+    Times are epoch microseconds of the UTC session clock."""
+    best = _rank(*state.get) if state.exists else None
+    top = None
+    for pdf in batches:
+        micros = pdf["scored_at"].astype("datetime64[us]").astype("int64")
+        for us, score, ts in zip(micros, pdf["score"], pdf["scored_at"]):
+            r = _rank(us, score)
+            if (best is None or r > best) and (top is None or r > _rank(top[0], top[1])):
+                top = (int(us), score, ts)
+    if state.hasTimedOut and top is None:
+        state.remove()
+        return
+    if top is not None:
+        state.update((top[0], None if pd.isna(top[1]) else float(top[1])))
+        yield pd.DataFrame({"model_id": [key[0]], "signal_id": [key[1]], "score": [top[1]], "scored_at": [top[2]]})
+    expire_ms = state.get[0] // 1000
+    state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
+
+
+def best_scores(scores: DataFrame, model_id: str, lateness: str = "1 hour") -> DataFrame:
+    """Per (model_id, signal_id): each score that beats every earlier one, within ``lateness``."""
+    s = scores.where(F.col("model_id") == model_id).withWatermark("scored_at", lateness)
+    return (s.select("model_id", "signal_id", "score", "scored_at").groupBy("model_id", "signal_id")
+            .applyInPandasWithState(_keep_best, BEST_SCORE_SCHEMA, BEST_STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
 def run_score_gate(scores: DataFrame, signals: DataFrame, policy: DataFrame, table: str, checkpoint: str,
                    model_id: str, policy_version: str = "adaptive_a", mode: str = "filter",
-                   threshold: float = 0.65) -> None:
-    """Gate each arriving score against the stored policy; append one decision per (model, signal).
+                   threshold: float = 0.65, lateness: str = "1 hour") -> None:
+    """Gate each arriving score against the static policy and append its decision to ``table``.
 
-    Repeated scores of a signal keep the latest scored_at (ties: higher score), with no time limit: a
-    batch appends a decision only when it is newer than the stored one, and readers take the newest
-    decision per signal (``latest_decisions``).
+    A repeated score of a signal yields a new decision only when it is newer (latest scored_at, ties to
+    the higher score) than the best one kept in state, which expires with the watermark; readers take
+    the newest decision per signal (``latest_decisions``). The file sink commits each batch once, so a
+    restart resumes without repeats.
     """
-    tradeable = signals.where(F.col("would_trade"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.where(F.col("model_id") == model_id)
-        best = gate.latest_scores(b, model_id).select("model_id", "signal_id", "score", "scored_at")
-        resolved = bk.resolve_policy(tradeable.join(best, "signal_id"), policy, policy_version)
-        decided = gate.score_gate(resolved.withColumnRenamed("risk_multiplier", "_prm"), mode, threshold,
-                                  row_threshold=F.col("threshold"), row_multiplier=F.col("_prm"))
-        decided = decided.select("model_id", "signal_id", "bucket_id", "score", "thr_eff", "allow", "proceed",
-                                 "reason", "risk_multiplier", "scored_at")
-        spark = batch.sparkSession
-        try:
-            stored = spark.read.parquet(table).select("model_id", "signal_id", F.col("scored_at").alias("_s"),
-                                                      F.col("score").alias("_v"))
-            newer = (decided.join(stored, ["model_id", "signal_id"], "left")
-                     .where(F.col("_s").isNull() | (F.struct("scored_at", F.coalesce("score", F.lit(float("-inf"))))
-                                                    > F.struct(F.col("_s"), F.coalesce("_v", F.lit(float("-inf"))))))
-                     .drop("_s", "_v"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-            newer = decided
-        newer.write.mode("append").parquet(table)
-
-    run_until_idle(scores.writeStream.foreachBatch(handle), checkpoint)
+    tradeable = signals.where(F.col("would_trade")).select(*[c for c in signals.columns if c not in ("score", "scored_at")])
+    best = best_scores(scores, model_id, lateness)
+    resolved = bk.resolve_policy(best.join(tradeable, "signal_id"), policy, policy_version)
+    decided = gate.score_gate(resolved.withColumnRenamed("risk_multiplier", "_prm"), mode, threshold,
+                              row_threshold=F.col("threshold"), row_multiplier=F.col("_prm"))
+    decided = decided.select("model_id", "signal_id", "bucket_id", "score", "thr_eff", "allow", "proceed",
+                             "reason", "risk_multiplier", "scored_at")
+    writer = decided.writeStream.format("parquet").option("path", table).outputMode("append")
+    run_until_idle(writer, checkpoint)
 
 
 def latest_decisions(decisions: DataFrame) -> DataFrame:
