@@ -218,3 +218,19 @@ def test_chunked_cooldown_matches_plain_scan(spark):
     for (bars, minutes), exp in expected.items():
         got = {r.signal_id: (r.accepted, r.reason) for r in cd.cooldown(df, bars, minutes, chunk_bars=37).collect()}
         assert got == exp, (bars, minutes)
+
+
+def test_bar_ordinals_match_one_window(spark):
+    # Built series spanning many weeks, with duplicate bar times broken by signal_id.
+    rng = np.random.default_rng(9)
+    rows = []
+    for sym in ("A", "B"):
+        times = rng.integers(0, 400 * 86400, size=500) // 300 * 300
+        rows += [(sym, "M5", f"{sym}{i:04d}", int(t)) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "symbol string, tf string, signal_id string, bar_time long")
+    got = {r.signal_id: r.bar_no for r in cd.with_bar_no(df, chunk_seconds=3 * 86400).collect()}
+    expected = {}
+    for sym in ("A", "B"):
+        ordered = sorted((t, sid) for s_, _, sid, t in rows if s_ == sym)
+        expected |= {sid: i + 1 for i, (_, sid) in enumerate(ordered)}
+    assert got == expected
