@@ -52,21 +52,31 @@ def has_fill(signals: DataFrame, executions: DataFrame) -> DataFrame:
                     F.coalesce("n_orders", F.lit(0)).cast("long").alias("n_orders")))
 
 
-def forward_close(signals: DataFrame) -> DataFrame:
+FORWARD_CHUNK_SECONDS = 7 * 86400
+
+
+def forward_close(signals: DataFrame, chunk_seconds: int = FORWARD_CHUNK_SECONDS) -> DataFrame:
     """Adds ``next_bar_time`` and ``forward_close_1``: the close of the next later bar of the same series.
 
-    The next bar is the smallest strictly greater ``bar_time`` of the series, however far. The frame runs
-    over the series in descending time from its start up to the row before the current value, so Spark
-    grows it incrementally (linear per series) instead of re-scanning a shrinking frame for each row.
-    Ties on the next bar_time resolve to the smallest signal_id.
+    The next bar is the smallest strictly greater ``bar_time`` of the series, however far; ties on it
+    resolve to the smallest signal_id. Found in two levels so that no series is sorted in one task: inside
+    each week of bar_time a descending frame up to the row before the current value, and for a week's
+    last bar the earliest bar of any later week of the series (a window over one row per week).
     """
-    w = (Window.partitionBy(*SERIES).orderBy(F.col("bar_time").desc())
-         .rangeBetween(Window.unboundedPreceding, -1))
-    nxt = F.min(F.struct("bar_time", "signal_id", "close1")).over(w)
-    return (signals.withColumn("_next", nxt)
+    keys = list(SERIES)
+    rec = F.struct("bar_time", "signal_id", "close1")
+    s = signals.withColumn("_wk", F.floor(F.col("bar_time") / F.lit(int(chunk_seconds))).cast("long"))
+    inside = (Window.partitionBy(*keys, "_wk").orderBy(F.col("bar_time").desc())
+              .rangeBetween(Window.unboundedPreceding, -1))
+    first_of_week = s.groupBy(*keys, "_wk").agg(F.min(rec).alias("_first"))
+    later = Window.partitionBy(*keys).orderBy(F.col("_wk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    after = first_of_week.select(*keys, "_wk", F.min("_first").over(later).alias("_after"))
+    return (s.withColumn("_in", F.min(rec).over(inside))
+            .join(after, keys + ["_wk"])
+            .withColumn("_next", F.coalesce("_in", "_after"))
             .withColumn("next_bar_time", F.col("_next.bar_time"))
             .withColumn("forward_close_1", F.col("_next.close1"))
-            .drop("_next"))
+            .select(*signals.columns, "next_bar_time", "forward_close_1"))
 
 
 def r_geometry(df: DataFrame) -> DataFrame:

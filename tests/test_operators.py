@@ -175,6 +175,25 @@ def test_forward_close_skips_gaps_and_sees_all_rows(spark):
     assert got == {"S_300": 2.0, "S_600": 3.0, "S_1500": None}
 
 
+def test_forward_close_across_weeks_matches_plain_search(spark):
+    # Built series with gaps of many weeks, equal bar times (ties go to the smaller signal_id) and a
+    # start-up row at bar_time 0; small weeks so that most next bars lie in a later week.
+    rng = np.random.default_rng(13)
+    rows = []
+    for sym, tf in (("A", "M5"), ("A", "H1"), ("B", "M5")):
+        times = np.sort(rng.choice(3000, size=120, replace=False)) * 300
+        times[5] = times[4]
+        rows += [(f"{sym}{tf}_{i:03d}", sym, tf, int(t), float(i)) for i, t in enumerate(times)]
+        rows.append((f"{sym}{tf}_start", sym, tf, 0, -1.0))
+    df = spark.createDataFrame(rows, "signal_id string, symbol string, tf string, bar_time long, close1 double")
+    got = {r.signal_id: (r.next_bar_time, r.forward_close_1) for r in ds.forward_close(df, chunk_seconds=7200).collect()}
+    expected = {}
+    for sid, sym, tf, t, _ in rows:
+        later = sorted((t2, sid2, c2) for sid2, s2, tf2, t2, c2 in rows if (s2, tf2) == (sym, tf) and t2 > t)
+        expected[sid] = (later[0][0], later[0][2]) if later else (None, None)
+    assert got == expected
+
+
 def test_average_precision_brier_log_loss_and_calibration(spark):
     rows = [(.9, 1.0), (.8, 0.0), (.8, 1.0), (.5, 0.0), (.25, 1.0), (.1, 0.0)]
     df = spark.createDataFrame([("m",) + r for r in rows], "g string, score double, y double")
