@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from barwise import schemas
@@ -186,3 +187,33 @@ def test_payload_parsing(spark):
     assert (resp[1].threshold, resp[1].would_allow, resp[1].bucket_id) == (0.63, False, "q4_high|trend_long")
     assert (resp[3].threshold, resp[3].would_allow, resp[3].bucket_id, resp[3].risk_multiplier) == (0.0, True, "", 1.0)
     assert resp[2].error and resp[4].error and resp[4].risk_multiplier == 1.0
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or (a != a and b != b)
+    return a == b
+
+
+def test_dataset_round_trip_parquet_and_csv(spark, data_dir):
+    from barwise.plans import dataset_jobs
+    from barwise.sources import dataset_io
+
+    for folder in ("sf0.01", "odd"):
+        built = dataset_jobs.labelled_dataset(spark, os.path.join(data_dir, folder), all_rows=True)
+        # A text value with a comma and quotes, and an empty one, next to the real rows.
+        odd = built.limit(2).withColumn("skip_reason", F.when(F.col("signal_id").isNotNull(), F.lit('a, "b"')))
+        df = built.unionByName(odd.limit(1)).unionByName(odd.limit(1).withColumn("skip_reason", F.lit("")))
+        expected = sorted(map(tuple, df.collect()), key=repr)
+        for fmt in ("parquet", "csv"):
+            path = os.path.join(tempfile.mkdtemp(prefix="barwise-dataset-"), "d")
+            dataset_io.write_dataset(df, path, fmt)
+            back = dataset_io.read_dataset(spark, path, fmt)
+            assert back.schema == df.schema, fmt
+            got = sorted(map(tuple, back.collect()), key=repr)
+            assert len(got) == len(expected)
+            for g, e in zip(got, expected):
+                bad = [(n, x, y) for n, x, y in zip(df.columns, g, e) if not _same(x, y)]
+                assert not bad, (fmt, bad)
+    with pytest.raises(ValueError):
+        dataset_io.write_dataset(spark.createDataFrame([(1,)], "x int"), os.path.join(tempfile.mkdtemp(), "d"))
