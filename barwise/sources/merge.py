@@ -77,19 +77,33 @@ def load_report(rows: DataFrame, merged_with_lineage: DataFrame, key: str) -> Da
             .orderBy("load_id"))
 
 
+def signal_id_day(signal_id: Column) -> Column:
+    """Day number of the bar time that ends a signal id (``SYMBOL_PERIOD_TF_<epoch seconds>``), -1 when the
+    id carries none. A pure function of the id, so equal ids always share it."""
+    t = F.substring_index(signal_id, "_", -1).try_cast("long")
+    return F.coalesce(F.floor(t / F.lit(86400)), F.lit(-1)).cast("long")
+
+
 def append_new(batch: DataFrame, table_path: str, key: str, order: list[str], columns: list[str],
-               partition_by: list[str] | None = None) -> tuple[int, int]:
+               partition_by: list[str] | None = None, prune: str | None = None) -> tuple[int, int]:
     """Append the rows of ``batch`` whose key is not stored yet; first row in ``order`` wins within the batch.
 
     Plain Parquet has no unique constraint, so this assumes one writer per table. The anti-join result
     is materialised by the write itself, and a replay of the same batch inserts nothing.
+
+    ``prune`` names a stored column that is a function of the key (or the key itself): stored rows are
+    read only within the batch's minimum and maximum of it, which keeps every possible match and lets
+    Parquet statistics skip the files of other ranges, so a batch does not read every stored key.
     Returns (rows read, rows inserted).
     """
     spark = batch.sparkSession
     candidates = first_by_key(batch, key, order, [c for c in columns if c != key] + [c for c in order if c not in columns])
     try:
-        stored = spark.read.parquet(table_path).select(key)
-        new_rows = candidates.join(stored, key, "left_anti")
+        stored = spark.read.parquet(table_path)
+        if prune is not None:
+            lo, hi = batch.agg(F.min(prune), F.max(prune)).first()
+            stored = stored.where(F.col(prune).between(F.lit(lo), F.lit(hi)) if lo is not None else F.lit(False))
+        new_rows = candidates.join(stored.select(key), key, "left_anti")
     except Exception as exc:  # the table does not exist yet
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise

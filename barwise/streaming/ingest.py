@@ -27,12 +27,17 @@ def _report(spark, path: str, batch_id: int, read: int, inserted: int) -> None:
 
 
 def run_signal_ingest(rows: DataFrame, table: str, checkpoint: str) -> None:
-    """Append eligible signal rows of each batch whose signal_id is new; table partitioned by UTC day."""
-    cols = list(schemas.SIGNAL_OUTPUT_COLUMNS) + ["day"]
+    """Append eligible signal rows of each batch whose signal_id is new; table partitioned by UTC day.
+
+    Stored rows carry ``id_day`` (the day encoded in the signal id), so each batch checks only stored
+    keys within its own range of id days."""
+    cols = list(schemas.SIGNAL_OUTPUT_COLUMNS) + ["id_day", "day"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ok = merge.eligible_signal_rows(batch).withColumn("day", utc_day(F.col("ts_gmt")))
-        read, inserted = merge.append_new(ok, table, "signal_id", list(schemas.LOAD_ORDER), cols, partition_by=["day"])
+        ok = (merge.eligible_signal_rows(batch).withColumn("day", utc_day(F.col("ts_gmt")))
+              .withColumn("id_day", merge.signal_id_day(F.col("signal_id"))))
+        read, inserted = merge.append_new(ok, table, "signal_id", list(schemas.LOAD_ORDER), cols, partition_by=["day"],
+                                          prune="id_day")
         _report(batch.sparkSession, table + "-report", batch_id, read, inserted)
 
     run_until_idle(rows.writeStream.foreachBatch(handle), checkpoint)
@@ -45,7 +50,7 @@ def run_execution_ingest(rows: DataFrame, table: str, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch if "entry_price" in batch.columns else batch.withColumn("entry_price", F.lit(None).cast("double"))
         ok = merge.eligible_execution_rows(b)
-        read, inserted = merge.append_new(ok, table, "deal_ticket", list(schemas.LOAD_ORDER), cols)
+        read, inserted = merge.append_new(ok, table, "deal_ticket", list(schemas.LOAD_ORDER), cols, prune="deal_ticket")
         _report(batch.sparkSession, table + "-report", batch_id, read, inserted)
 
     run_until_idle(rows.writeStream.foreachBatch(handle), checkpoint)
@@ -62,10 +67,11 @@ def run_log_file_ingest(lines: DataFrame, signals_table: str, executions_table:
             exe = logs.parse_execution_lines(batch)
             rejected = logs.quarantine(sig).unionByName(logs.quarantine(exe))
             _append_quarantine(rejected, quarantine_table)
-            merge.append_new(sig.where(F.col("status") == "ok"), signals_table, "signal_id", ["file", "line_no"],
-                             list(schemas.SIGNAL_COLUMNS))
+            sig_ok = sig.where(F.col("status") == "ok").withColumn("id_day", merge.signal_id_day(F.col("signal_id")))
+            merge.append_new(sig_ok, signals_table, "signal_id", ["file", "line_no"],
+                             list(schemas.SIGNAL_COLUMNS) + ["id_day"], prune="id_day")
             merge.append_new(exe.where(F.col("status") == "ok"), executions_table, "deal_ticket", ["file", "line_no"],
-                             list(schemas.EXECUTION_COLUMNS_V2))
+                             list(schemas.EXECUTION_COLUMNS_V2), prune="deal_ticket")
         finally:
             batch.unpersist()
 
@@ -74,7 +80,8 @@ def run_log_file_ingest(lines: DataFrame, signals_table: str, executions_table:
 
 def _append_quarantine(rejected: DataFrame, table: str) -> None:
     keyed = rejected.withColumn("qkey", F.concat_ws("#", "file", F.col("line_no").cast("string")))
-    merge.append_new(keyed, table, "qkey", ["file", "line_no"], ["qkey", "file", "line_no", "status", "cause"])
+    merge.append_new(keyed, table, "qkey", ["file", "line_no"], ["qkey", "file", "line_no", "status", "cause"],
+                     prune="file")
 
 
 BEST_SCORE_SCHEMA = T.StructType([

@@ -94,6 +94,26 @@ def test_append_new_inserts_once(spark):
     assert sorted((r.k, r.v) for r in spark.read.parquet(table).collect()) == [(1, "b"), (2, "c")]
 
 
+def test_pruned_append_matches_full_check(spark):
+    # Built ids over several days, one without a time suffix; each batch repeats stored ids.
+    folder = tempfile.mkdtemp(prefix="barwise-test-")
+    pruned, full = os.path.join(folder, "p"), os.path.join(folder, "f")
+    batches = [
+        [("EURUSD_PERIOD_M5_86400", 1), ("EURUSD_PERIOD_M5_90000", 2), ("odd-id", 3)],
+        [("EURUSD_PERIOD_M5_90000", 4), ("EURUSD_PERIOD_M5_172800", 5), ("odd-id", 6)],
+        [("EURUSD_PERIOD_M5_864000", 7), ("EURUSD_PERIOD_M5_86400", 8), ("GBPUSD_PERIOD_H1_86400", 9)],
+    ]
+    for rows in batches:
+        b = spark.createDataFrame(rows, "signal_id string, pos long").withColumn(
+            "id_day", merge.signal_id_day(F.col("signal_id")))
+        got = merge.append_new(b, pruned, "signal_id", ["pos"], ["signal_id", "pos", "id_day"], prune="id_day")
+        want = merge.append_new(b, full, "signal_id", ["pos"], ["signal_id", "pos", "id_day"])
+        assert got == want
+    read = sorted((r.signal_id, r.pos, r.id_day) for r in spark.read.parquet(pruned).collect())
+    assert read == sorted((r.signal_id, r.pos, r.id_day) for r in spark.read.parquet(full).collect())
+    assert ("odd-id", 3, -1) in read and ("EURUSD_PERIOD_M5_86400", 1, 1) in read and len(read) == 6
+
+
 def test_exported_signal_lines_parse_back(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     out = io_jobs.export_signal_log(spark, root)
