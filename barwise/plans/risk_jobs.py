@@ -114,6 +114,26 @@ FROM merged_signals s LEFT JOIN spans p
   ON p.symbol = s.symbol AND p.open_ts < s.ts_gmt AND (p.close_ts IS NULL OR p.close_ts > s.ts_gmt)
 WHERE s.would_trade GROUP BY s.signal_id, s.symbol, s.ts_gmt"""
 
+EXPOSURE_TIMELINE_SQL = """WITH spans AS (
+  SELECT *, upper(trim(side)) AS s_side, coalesce(CAST(volume AS DOUBLE), 0) AS lots FROM position_spans
+  WHERE close_ts IS NULL OR close_ts >= open_ts),
+ev AS (
+  SELECT account, symbol, magic, position_id, open_ts AS event_ts, 'open' AS event, 1 AS k,
+         CASE WHEN s_side = 'BUY' THEN 1 ELSE 0 END AS db, CASE WHEN s_side = 'SELL' THEN 1 ELSE 0 END AS ds,
+         CASE WHEN s_side = 'BUY' THEN lots ELSE 0 END AS lb, CASE WHEN s_side = 'SELL' THEN lots ELSE 0 END AS ls
+  FROM spans
+  UNION ALL
+  SELECT account, symbol, magic, position_id, close_ts, 'close', 0,
+         CASE WHEN s_side = 'BUY' THEN -1 ELSE 0 END, CASE WHEN s_side = 'SELL' THEN -1 ELSE 0 END,
+         CASE WHEN s_side = 'BUY' THEN -lots ELSE 0 END, CASE WHEN s_side = 'SELL' THEN -lots ELSE 0 END
+  FROM spans WHERE close_ts IS NOT NULL)
+SELECT account, symbol, magic, position_id, event_ts, event,
+       CAST(sum(db) OVER w AS BIGINT) AS open_buys, CAST(sum(ds) OVER w AS BIGINT) AS open_sells,
+       round(sum(lb) OVER w, 8) AS buy_lots, round(sum(ls) OVER w, 8) AS sell_lots
+FROM ev
+WINDOW w AS (PARTITION BY account, symbol, magic ORDER BY event_ts, k, position_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
 
 def _tradeable(spark: SparkSession, root: str) -> DataFrame:
     return merged_signals(spark, root).where(F.col("would_trade"))
@@ -209,6 +229,11 @@ def exposure_by_symbol(spark: SparkSession, root: str, magic: int = risk.DEFAULT
                     F.round(F.col("all_buy_lots") - F.col("all_sell_lots"), 8).alias("all_net_lots"))
 
 
+def exposure_timeline(spark: SparkSession, root: str, account: str | None = None) -> DataFrame:
+    """Open positions and lots by side per account, symbol and strategy id after every position event."""
+    return risk.exposure_timeline(tables.read_table(spark, root, "position_spans"), account)
+
+
 def cooldown_filter(spark: SparkSession, root: str, bars: int = 0, minutes: int = 0) -> DataFrame:
     s = cd.with_bar_no(without_startup_rows(merged_signals(spark, root)))
     return cd.cooldown(s.where(F.col("would_trade")), bars, minutes)
