@@ -97,21 +97,23 @@ def signal_id(symbol: Column, tf: Column, bar_time: Column) -> Column:
     return F.concat_ws("_", symbol, tf, bar_time.cast("string"))
 
 
-def snapshots(bars: DataFrame, params: SignalParams) -> DataFrame:
+def snapshots(bars: DataFrame, params: SignalParams, chunk_rows: int = indicators.ROW_CHUNK) -> DataFrame:
     """Bars with indicator values at this bar (shift 1) and the previous one (shift 2).
 
     ``bars`` are either closed bars carrying their decision tick (``ts_gmt, bid, ask``) or all bars
     carrying their own first tick (``first_ts, first_bid, first_ask``); in the second case the decision
     tick is the next bar's first tick and the last bar of each series is withheld. The decision-tick
-    lead, the shift-2 lags and the moving averages share one window specification, so the bars are
-    shuffled and sorted once for all of them. Only bars whose snapshot is complete are kept: from bar
+    lead, the shift-2 lags and the moving averages share one window specification over row chunks of
+    each series with a halo (``indicators.with_row_chunks``), so the bars are shuffled and sorted once for
+    all of them and no task holds a whole series. Only bars whose snapshot is complete are kept: from bar
     ``warmup + 1`` of each series on.
     """
+    own_first_tick = "first_ts" in bars.columns
     ind = indicators.indicator_frame(bars, params.fast, params.slow, params.macd_fast, params.macd_slow,
-                                     params.macd_signal, params.atr_period)
-    w = indicators.series_window()
+                                     params.macd_signal, params.atr_period, ahead=1 if own_first_tick else 0,
+                                     keep_halo=True, chunk_rows=chunk_rows)
+    w = indicators.series_window(indicators.CHUNKED_SERIES)
     extra = []
-    own_first_tick = "first_ts" in ind.columns
     if own_first_tick:
         extra.append(F.lead(F.struct("first_ts", "first_bid", "first_ask")).over(w).alias("_next"))
     snap = ind.select(
@@ -126,16 +128,17 @@ def snapshots(bars: DataFrame, params: SignalParams) -> DataFrame:
         snap = (snap.where(F.col("_next").isNotNull())
                 .withColumn("ts_gmt", F.col("_next.first_ts")).withColumn("bid", F.col("_next.first_bid"))
                 .withColumn("ask", F.col("_next.first_ask")).drop("_next", "first_ts", "first_bid", "first_ask"))
-    return snap.where(F.col("bar_no") > params.warmup_bars)
+    return snap.where((F.col("_halo") == 0) & (F.col("bar_no") > params.warmup_bars)).drop("_cc", "_halo")
 
 
-def signal_rows_from_bars(bars: DataFrame, instruments: DataFrame, params: SignalParams) -> DataFrame:
+def signal_rows_from_bars(bars: DataFrame, instruments: DataFrame, params: SignalParams,
+                          chunk_rows: int = indicators.ROW_CHUNK) -> DataFrame:
     """The 22-column signal row for every closed bar with a complete snapshot.
 
     The instrument spec is a small dimension (one row per symbol); the join is left to Catalyst and AQE,
     which broadcast it when its measured size allows.
     """
-    snap = snapshots(bars, params).select(
+    snap = snapshots(bars, params, chunk_rows).select(
         "symbol", "tf", "bar_time", "bar_no",
         F.col("open").alias("open1"), F.col("high").alias("high1"), F.col("low").alias("low1"),
         F.col("close").alias("close1"),

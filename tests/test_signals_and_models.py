@@ -104,3 +104,29 @@ def test_models_learn_a_planted_rule_and_reload(spark):
         merged = scored.merge(rescored, on="signal_id")
         assert np.allclose(merged.score_x, merged.score_y)
         assert again.manifest["numeric_features"][0] == "bar_time"
+
+
+def test_signal_rows_equal_across_row_chunk_sizes(spark, data_dir):
+    # Small row chunks put many chunk borders (and their halos) inside every series.
+    from barwise.operators import bars as bars_op
+    from barwise.operators import signals as sg
+    from barwise.sources import tables
+
+    root = os.path.join(data_dir, "sf0.01")
+    bars = bars_op.all_bars(tables.ticks(spark, root)).select(
+        "symbol", "tf", "bar_time", "open", "high", "low", "close", F.col("first_tick.ts").alias("first_ts"),
+        F.col("first_tick.bid").alias("first_bid"), F.col("first_tick.ask").alias("first_ask")).cache()
+    inst = tables.instruments(spark, root)
+    params = sg.SignalParams()
+    whole = {r.signal_id: r for r in sg.signal_rows_from_bars(bars, inst, params, chunk_rows=10**9).collect()}
+    for size in (7, 40):
+        got = {r.signal_id: r for r in sg.signal_rows_from_bars(bars, inst, params, chunk_rows=size).collect()}
+        assert got.keys() == whole.keys()
+        for k, r in got.items():
+            for name, v in r.asDict().items():
+                w = whole[k][name]
+                if isinstance(v, float) and isinstance(w, float):
+                    assert v == w or (v != v and w != w), (size, k, name)
+                else:
+                    assert v == w, (size, k, name)
+    bars.unpersist()
