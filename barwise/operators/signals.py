@@ -163,7 +163,10 @@ def without_startup_rows(signals: DataFrame) -> DataFrame:
 
 def crossovers(signals: DataFrame) -> DataFrame:
     """EMA and MACD crossings between consecutive logged bars of each series (all false on the first)."""
-    w = Window.partitionBy("symbol", "tf").orderBy("bar_time", "signal_id")
+    # Consecutive rows within chunks of row ordinals per series, each chunk holding the previous row.
+    signals = indicators.with_row_chunks(
+        indicators.with_ordinal(signals, order=("bar_time", "signal_id"), out="_ord"), back=1, ordinal="_ord")
+    w = Window.partitionBy("symbol", "tf", "_cc").orderBy("bar_time", "signal_id")
     prev = {c: F.lag(c).over(w) for c in ("ema_fast_1", "ema_slow_1", "macd_main1", "macd_sig1")}
     a, b, m, s = (F.col(c) for c in ("ema_fast_1", "ema_slow_1", "macd_main1", "macd_sig1"))
     first = prev["ema_fast_1"].isNull()
@@ -172,12 +175,12 @@ def crossovers(signals: DataFrame) -> DataFrame:
         return F.when(first, F.lit(False)).otherwise(F.coalesce(expr, F.lit(False)))
 
     return signals.select(
-        "signal_id",
+        "signal_id", "_halo",
         flag(cross_up(a, b, prev["ema_fast_1"], prev["ema_slow_1"])).alias("ema_up"),
         flag(cross_down(a, b, prev["ema_fast_1"], prev["ema_slow_1"])).alias("ema_down"),
         flag(cross_up(m, s, prev["macd_main1"], prev["macd_sig1"])).alias("macd_up"),
         flag(cross_down(m, s, prev["macd_main1"], prev["macd_sig1"])).alias("macd_down"),
-    )
+    ).where(F.col("_halo") == 0).drop("_halo")
 
 
 def signal_flag_audit(signals: DataFrame) -> DataFrame:

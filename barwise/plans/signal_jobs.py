@@ -136,16 +136,19 @@ def macd_series(spark: SparkSession, root: str, fast: int = 8, slow: int = 17, s
                           "bars")
     e = indicators.with_ema(bars, [fast, slow], name="_ema_{p}")
     e = e.withColumn("macd_main", F.col(f"_ema_{fast}") - F.col(f"_ema_{slow}"))
-    e = indicators.with_sma(e, "macd_main", signal, "macd_signal")
-    return e.select("symbol", "tf", "bar_time", "macd_main", "macd_signal")
+    e = indicators.with_row_chunks(e, back=signal)
+    e = indicators.with_sma(e, "macd_main", signal, "macd_signal", keys=indicators.CHUNKED_SERIES)
+    return e.where(F.col("_halo") == 0).select("symbol", "tf", "bar_time", "macd_main", "macd_signal")
 
 
 def atr_series(spark: SparkSession, root: str, period: int = 10, tf: str = "PERIOD_M5") -> DataFrame:
     """True range and its simple mean over ``period`` bars per series."""
     use_utc(spark)
     bars = bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "high", "low", "close")
-    e = indicators.with_sma(indicators.with_true_range(bars), "true_range", period, "atr")
-    return e.select("symbol", "tf", "bar_time", "true_range", "atr")
+    e = indicators.with_row_chunks(indicators.with_ordinal(bars), back=period + 1)
+    keys = indicators.CHUNKED_SERIES
+    e = indicators.with_sma(indicators.with_true_range(e, keys=keys), "true_range", period, "atr", keys=keys)
+    return e.where(F.col("_halo") == 0).select("symbol", "tf", "bar_time", "true_range", "atr")
 
 
 def signals_from_ticks(spark: SparkSession, root: str, params: sig.SignalParams | None = None,

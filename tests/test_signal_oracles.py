@@ -28,3 +28,18 @@ def test_matches_reference_sql(spark, data_dir, folder, name, job, sql, keys, re
     actual = job(spark, root).toPandas()
     expected = duck(root).execute(sql).fetchdf()
     assert_frames_match(actual, expected, keys, rel=rel, abs_=1e-12)
+
+
+SMALL_CHUNK_CASES = [c for c in CASES if c[0] in ("closed_bars", "atr_series", "macd_series", "crossovers")]
+
+
+@pytest.mark.parametrize("name,job,sql,keys,rel", SMALL_CHUNK_CASES, ids=[c[0] for c in SMALL_CHUNK_CASES])
+def test_small_row_chunks_match_reference_sql(spark, data_dir, monkeypatch, name, job, sql, keys, rel):
+    # Chunks of 5 bars put chunk borders and their halos all through every series.
+    from barwise.operators import indicators
+
+    monkeypatch.setattr(indicators, "ROW_CHUNK", 5)
+    root = os.path.join(data_dir, "sf0.01")
+    actual = job(spark, root).toPandas()
+    expected = duck(root).execute(sql).fetchdf()
+    assert_frames_match(actual, expected, keys, rel=rel, abs_=1e-12)
