@@ -154,14 +154,12 @@ def signal_orders(signals: DataFrame, executions: DataFrame, ids: list[str] | No
         sig = sig.where(F.col("signal_id").isin(list(ids)))
         ex = ex.where(F.col("signal_id").isin(list(ids)))
     orders = ex.select("signal_id", "deal_ticket", "side", "entry_price", "sl", "tp",
-                       F.col("ts_gmt").alias("order_ts_gmt"))
+                       F.col("ts_gmt").alias("order_ts_gmt"), F.lit(True).alias("_matched"))
+    # A left join gives a signal either all its orders or one unmatched row, so whether the row matched
+    # is whether the signal has any order: no grouping by signal is needed.
     return (sig.join(orders, "signal_id", "left")
-            .select("signal_id", "ts_gmt", "symbol", "would_trade",
-                    F.col("deal_ticket").isNotNull().alias("has_fill_row"),
-                    "deal_ticket", "side", "entry_price", "sl", "tp", "order_ts_gmt")
-            .withColumn("has_fill", F.max("has_fill_row").over(Window.partitionBy("signal_id")))
-            .select("signal_id", "ts_gmt", "symbol", "would_trade", "has_fill", "deal_ticket", "side",
-                    "entry_price", "sl", "tp", "order_ts_gmt"))
+            .select("signal_id", "ts_gmt", "symbol", "would_trade", F.col("_matched").isNotNull().alias("has_fill"),
+                    "deal_ticket", "side", "entry_price", "sl", "tp", "order_ts_gmt"))
 
 
 def r_geometry_labels(dataset: DataFrame) -> DataFrame:
