@@ -133,7 +133,8 @@ def source_counts(signals: DataFrame, executions: DataFrame) -> DataFrame:
 def latest_signals(signals: DataFrame, k: int = 5) -> DataFrame:
     """The newest ``k`` signals by ts_gmt (ties: signal_id descending), rank 1 the newest.
 
-    ``orderBy().limit()`` plans as a per-partition top-k followed by one merge of k rows per partition.
+    ``orderBy().limit()`` plans as a per-partition top-k followed by one merge of k rows per partition;
+    the rank window then runs over those k rows only.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
