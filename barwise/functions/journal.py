@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from barwise.functions.joins import broadcast_if_small
 from barwise.operators.gate import latest_scores
 
 DEFAULT_MARKER = "SFG AiGate"
-NUMBER = r"([\d.]+)"
+DIGITS, WORD, FLAG = "[0-9.]+", r"\S+", "true|false"
 
 
 def _decoder(marker: str):
@@ -41,24 +40,26 @@ def _decoder(marker: str):
 def read_journals(journal_files: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """One row per text line: file, line_no (from 1), line. A final line break adds no empty line."""
     text = F.col("_text")
-    body = F.regexp_replace(text, r"(\r\n|\n|\r)$", "")
+    body = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
     lines = F.when(text == "", F.array()).otherwise(F.split(body, r"\r\n|\n|\r", -1))
     return (journal_files.select("file", _decoder(marker)(F.col("content")).alias("_text"))
             .select("file", F.posexplode(lines).alias("_pos", "line"))
             .select("file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"))
 
 
-def _decision_pattern(marker: str) -> str:
-    return (re.escape(marker) + r": signal_id=.* score=" + NUMBER + r" bucket=([^ ]+) thr_eff=" + NUMBER
-            + r".*allow=(true|false) shadow=(true|false).*reason=(\S+)")
+def _fields(*groups: tuple[str, ...]) -> str:
+    """A pattern for ``key=value`` fields in logged order; the fields of a group follow one another directly."""
+    value = {"score": DIGITS, "thr_eff": DIGITS, "allow": FLAG, "shadow": FLAG}
+    return ".*".join(" ".join(f"{key}=({value.get(key, WORD)})" for key in group) for group in groups)
 
 
 def parse_gate_journal(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
     """Typed gate events: decision, block, mock and balance rows (a line can give several kinds)."""
     line = F.col("line")
-    dec = _decision_pattern(marker)
-    mock = r"tester MOCK score=" + NUMBER + r" thr_eff=" + NUMBER
-    bal = r"final balance " + NUMBER
+    start = re.escape(marker) + ": signal_id="
+    dec = start + ".* " + _fields(("score", "bucket", "thr_eff"), ("allow", "shadow"), ("reason",))
+    mock = "tester MOCK " + _fields(("score", "thr_eff"))
+    bal = f"final balance ({DIGITS})"
 
     def num(p: str, i: int) -> Column:
         return F.regexp_extract(line, p, i).try_cast("double")
@@ -71,7 +72,7 @@ def parse_gate_journal(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFr
     null_d, null_s, null_b = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("boolean")
     return ev.select(
         "file", "line_no", "kind",
-        F.when(k == "decision", F.regexp_extract(line, re.escape(marker) + r": signal_id=([^ ]*)", 1)).otherwise(null_s).alias("signal_id"),
+        F.when(k == "decision", F.regexp_extract(line, start + "([^ ]*)", 1)).otherwise(null_s).alias("signal_id"),
         F.when(k == "decision", num(dec, 1)).when(k == "mock", num(mock, 1)).otherwise(null_d).alias("score"),
         F.when(k == "decision", F.regexp_extract(line, dec, 2)).otherwise(null_s).alias("bucket_id"),
         F.when(k == "decision", num(dec, 3)).when(k == "mock", num(mock, 2)).otherwise(null_d).alias("thr_eff"),
@@ -113,7 +114,6 @@ def gate_agreement(events: DataFrame, score_log: DataFrame, policy: DataFrame, p
     ``default_threshold``). ``allow_consistent``: the logged allow flag equals score >= threshold.
 
     Scores are folded into one map per signal before the join, so every decision line meets one row.
-    The policy of one version is a handful of rows and is broadcast after its row count is checked.
     """
     decisions = events.where(F.col("kind") == "decision").select(
         "file", "line_no", "signal_id", "bucket_id", F.col("score").alias("logged_score"),
@@ -131,7 +131,7 @@ def gate_agreement(events: DataFrame, score_log: DataFrame, policy: DataFrame, p
                        lambda e: F.abs(e["value"] - F.col("logged_score")) <= F.lit(float(tolerance)))
     matching = F.array_min(F.transform(matches, lambda e: e["key"]))
     out = (decisions.join(per_signal, "signal_id", "left")
-           .join(broadcast_if_small(lookup), "bucket_id", "left")
+           .join(lookup, "bucket_id", "left")
            .withColumn("_v", F.lit(policy_version)).join(F.broadcast(header), "_v", "left")
            .withColumn("policy_threshold", policy_thr)
            .withColumn("matching_model", matching))

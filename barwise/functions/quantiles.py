@@ -34,9 +34,9 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups:
     return agg.select(*g, "n", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-# Half-widths of the bracket around each wanted rank, in units of the rank fraction. The first is four
-# times the sketch's error bound; the later ones only run if a bracket ever misses its rank.
-BRACKETS = (4.0, 64.0)
+# Half-width of the first bracket around each wanted rank, in units of the sketch's error bound. A bracket
+# that misses its rank is widened fourfold.
+BRACKET = 4.0
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: Sequence[str] = (),
@@ -48,11 +48,12 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], groups: S
     """
     probs = [float(p) for p in probs]
     ensure_checkpoint_dir(df.sparkSession)
-    for half in BRACKETS:
+    half = BRACKET
+    while True:
         result = _refine(df, value, probs, list(groups), accuracy, half / accuracy).checkpoint(eager=True)
-        if _missed(result, len(probs)) == 0:
+        if half >= accuracy or _missed(result, len(probs)) == 0:
             return result
-    return _refine(df, value, probs, list(groups), accuracy, 1.0).checkpoint(eager=True)
+        half *= 4
 
 
 def _missed(result: DataFrame, k: int) -> int:
@@ -75,9 +76,6 @@ def _refine(df: DataFrame, value: str, probs: list[float], groups: list[str], ac
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, p - eps) for p in probs], accuracy).alias("_lo"),
         F.percentile_approx("_v", [min(1.0, p + eps) for p in probs], accuracy).alias("_hi"))
-    if eps >= 1.0:
-        stats = stats.withColumn("_lo", F.array_repeat(F.lit(float("-inf")), k)) \
-                     .withColumn("_hi", F.array_repeat(F.lit(float("inf")), k))
     joined = base.join(F.broadcast(stats) if not groups else stats, g)
     # Rows below each bracket are only counted; rows inside a bracket (a sliver of the group) are ranked.
     below = joined.groupBy(*g).agg(*[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_b{i}") for i in range(k)])

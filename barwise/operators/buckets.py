@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barwise.functions.joins import broadcast_if_small
 from barwise.functions.quantiles import exact_quantiles
 from barwise.operators.signals import regime_tag
 
@@ -138,8 +137,8 @@ def resolve_policy(df: DataFrame, policy: DataFrame, policy_version: str) -> Dat
     """Attach bucket_id, atr_quartile, regime_rule_v1, threshold and risk_multiplier from a stored policy.
 
     The version's mode, edges and default come from its rows. Missing buckets fall back to the version
-    default, then to 0.65, and the multiplier to 1.0. The policy of one version is a handful of rows by
-    design; it is broadcast after its row count is checked, and the one-row version header always is.
+    default, then to 0.65, and the multiplier to 1.0. The one-row version header is
+    broadcast; how the policy's rows are joined is left to their measured size.
     """
     version = policy.where(F.col("policy_version") == policy_version)
     # All rows of a version carry the same mode, edges and default; max() picks them deterministically.
@@ -156,7 +155,7 @@ def resolve_policy(df: DataFrame, policy: DataFrame, policy_version: str) -> Dat
     out = (with_header.withColumn("atr_quartile", quartile)
            .withColumn("regime_rule_v1", regime_tag(df))
            .withColumn("bucket_id", bucket_key(F.col("_mode"), F.col("atr_quartile"), F.col("regime_rule_v1")))
-           .join(broadcast_if_small(lookup), "bucket_id", "left")
+           .join(lookup, "bucket_id", "left")
            .withColumn("threshold", F.coalesce("_thr", "_default", F.lit(DEFAULT_THRESHOLD)))
            .withColumn("risk_multiplier", F.coalesce("_rm", F.lit(1.0))))
     return out.drop("_mode", "_edges", "_default", "_thr", "_rm")

@@ -76,6 +76,7 @@ class Vocabulary:
 
     modes: dict[str, str | None] = field(default_factory=dict)
     categories: dict[str, list[str]] = field(default_factory=dict)
+    rare: dict[str, list[str]] = field(default_factory=dict)  # train values that share the infrequent category
 
     def value(self, c: str) -> Column:
         raw = F.col(c)
@@ -88,25 +89,27 @@ def fit_vocabulary(train: DataFrame, columns=schemas.CATEGORICAL_FEATURES, max_c
     """Train mode (ties to the smaller value) and up to ``max_categories`` categories per column.
 
     With more distinct train values than the cap, the ``max_categories - 1`` most frequent (ties by value)
-    are kept, plus 'infrequent'. Only counts per distinct value reach the driver, capped by the vocabulary.
+    are kept, plus 'infrequent' for the others. Values never seen in training belong to no category, so the
+    distinct train values, one per instrument or timeframe, are part of the vocabulary.
     """
     vocab = Vocabulary()
     for c in columns:
         raw = F.col(c)
         present = train.where(raw.isNotNull() & (raw != ""))
         counts = present.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-        top = counts.orderBy(F.col("_n").desc(), F.col(c).asc()).limit(max_categories + 1).collect()
+        top = counts.orderBy(F.col("_n").desc(), F.col(c).asc()).limit(1).collect()
         vocab.modes[c] = top[0][c] if top else None
         if not top:
             vocab.categories[c] = []
             continue
         filled = train.select(vocab.value(c).alias(c)).where(F.col(c).isNotNull())
         counts = filled.groupBy(c).agg(F.count(F.lit(1)).alias("_n"))
-        top = counts.orderBy(F.col("_n").desc(), F.col(c).asc()).limit(max_categories + 1).collect()
+        top = counts.orderBy(F.col("_n").desc(), F.col(c).asc()).collect()
         if len(top) <= max_categories:
             vocab.categories[c] = sorted(r[c] for r in top)
         else:
             vocab.categories[c] = sorted(r[c] for r in top[: max_categories - 1]) + [INFREQUENT]
+            vocab.rare[c] = sorted(r[c] for r in top[max_categories - 1 :])
     return vocab
 
 

@@ -21,7 +21,6 @@ from barwise import schemas
 from barwise.operators.features import INFREQUENT, ScalerFit, Vocabulary, fit_scaler, fit_vocabulary
 
 MANIFEST = "manifest.json"
-ROWS_PER_TRAINING_PARTITION = 200_000
 
 
 def _sql_literal(v) -> str:
@@ -45,14 +44,11 @@ def preprocessing_sql(scaler: ScalerFit, vocab: Vocabulary, flags: bool = True)
         mode = vocab.modes.get(c)
         value = f"CASE WHEN {c} IS NULL OR {c} = '' THEN {_sql_literal(mode)} ELSE {c} END"
         cats = vocab.categories.get(c, [])
-        explicit = [k for k in cats if k != INFREQUENT]
         for i, k in enumerate(cats):
             name = f"f_cat_{c}_{i}"
             if k == INFREQUENT:
-                known = ", ".join(_sql_literal(x) for x in explicit)
-                # Train values outside the kept categories; values unseen in train cannot be told apart here,
-                # so every other non-missing value counts as infrequent when scoring.
-                cond = f"({value}) IS NOT NULL AND NOT ({value}) IN ({known})"
+                rare = ", ".join(_sql_literal(x) for x in vocab.rare[c])  # train values without a category of their own
+                cond = f"({value}) IN ({rare})"
             else:
                 cond = f"({value}) = {_sql_literal(k)}"
             exprs.append(f"CASE WHEN {cond} THEN 1.0 ELSE 0.0 END AS {name}")
@@ -92,7 +88,6 @@ def _assemble(train: DataFrame, flags: bool, max_categories: int = 32):
     sql, names = preprocessing_sql(scaler, vocab, flags)
     stages = [SQLTransformer(statement=sql), VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep")]
     manifest = {
-        "label": "y_has_fill",
         "numeric_features": list(schemas.NUMERIC_FEATURES),
         "categorical_features": list(schemas.CATEGORICAL_FEATURES),
         "flag_features": list(schemas.FLAG_FEATURES) if flags else [],
@@ -104,16 +99,15 @@ def _assemble(train: DataFrame, flags: bool, max_categories: int = 32):
 
 
 def train_classifier(train: DataFrame, kind: str, weight_col: str | None = "weight", seed: int = 42,
-                     label: str = "label", flags: bool = True) -> TrainedModel:
-    """Fit preprocessing and one classifier on ``train`` (which holds the label and optional weight)."""
+                     label: str = "label", flags: bool = True, meaning: str = "y_has_fill",
+                     classes: list[str] | None = None) -> TrainedModel:
+    """Fit preprocessing and one classifier on ``train`` (which holds the label and optional weight).
+
+    The manifest names what the label means and, with ``classes``, the name of each predicted index.
+    """
     stages, manifest = _assemble(train, flags)
     wc = {"weightCol": weight_col} if weight_col else {}
     n = max(train.count(), 1)
-    # Iterative trainers run several jobs per iteration; size the partitions to the rows so that small
-    # training sets do not pay for hundreds of near-empty tasks, while large ones keep their parallelism.
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
-    if train.rdd.getNumPartitions() > parts:
-        train = train.coalesce(parts)
     if kind == "logistic":
         clf = LogisticRegression(labelCol=label, featuresCol="features", maxIter=2000, regParam=1.0 / n,
                                  elasticNetParam=0.0, standardization=False, **wc)
@@ -127,7 +121,7 @@ def train_classifier(train: DataFrame, kind: str, weight_col: str | None = "weig
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     model = Pipeline(stages=stages + [clf]).fit(train)
-    manifest.update({"model_kind": kind, "seed": seed, "format_version": 1})
+    manifest.update({"label": meaning, "classes": classes, "model_kind": kind, "seed": seed, "format_version": 1})
     return TrainedModel(model, manifest)
 
 

@@ -203,6 +203,9 @@ def signal_flag_audit(signals: DataFrame) -> DataFrame:
             .where(F.col("mismatch") != ""))
 
 
+REGIME_COLUMNS = ("ema_fast_1", "ema_slow_1", "macd_main1", "macd_sig1", "bias_long", "bias_short")
+
+
 def regime_tag(df: DataFrame) -> Column:
     """Rule regime: trend_long, trend_short, or chop (ties and NULLs included)."""
     f, s, m, g = (F.col(c) for c in ("ema_fast_1", "ema_slow_1", "macd_main1", "macd_sig1"))

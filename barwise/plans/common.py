@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise.session import use_utc, work_path
@@ -24,16 +26,20 @@ def write_and_read(df: DataFrame, name: str, partition_by: list[str] | None = No
     return back.select(*df.columns)
 
 
-def merged_signals(spark: SparkSession, root: str, keep_lineage: bool = False, store: bool = True) -> DataFrame:
-    """The merged signals table. Stored once per job by default: most jobs read it several times (as-of
-    joins, windows and joins on different keys), and a stored table is scanned instead of re-merged."""
+def merged_signals(spark: SparkSession, root: str, keep_lineage: bool = False,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """The merged signals table, stored once for jobs that read it several times.
+
+    A job that reads it once names the ``columns`` it needs: only those are merged, and nothing is stored.
+    """
     use_utc(spark)
-    merged = merge.merge_signal_loads(tables.signal_rows(spark, root), keep_lineage=keep_lineage)
-    return write_and_read(merged, "merged-signals") if store else merged
+    merged = merge.merge_signal_loads(tables.signal_rows(spark, root), keep_lineage=keep_lineage, columns=columns)
+    return merged if columns else write_and_read(merged, "merged-signals")
 
 
-def merged_executions(spark: SparkSession, root: str, keep_lineage: bool = True, store: bool = True) -> DataFrame:
-    """The merged executions table (with load-order lineage by default), stored once per job."""
+def merged_executions(spark: SparkSession, root: str, keep_lineage: bool = True,
+                      columns: Sequence[str] | None = None) -> DataFrame:
+    """The merged executions table (with load-order lineage by default), stored unless ``columns`` are named."""
     use_utc(spark)
-    merged = merge.merge_execution_loads(tables.exec_rows(spark, root), keep_lineage=keep_lineage)
-    return write_and_read(merged, "merged-executions") if store else merged
+    merged = merge.merge_execution_loads(tables.exec_rows(spark, root), keep_lineage=keep_lineage, columns=columns)
+    return merged if columns else write_and_read(merged, "merged-executions")

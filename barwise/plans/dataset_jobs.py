@@ -144,7 +144,8 @@ def dataset_qc(spark: SparkSession, root: str, strict: bool = False) -> DataFram
 
 
 def has_fill(spark: SparkSession, root: str) -> DataFrame:
-    return ds.has_fill(merged_signals(spark, root), merged_executions(spark, root, keep_lineage=False))
+    return ds.has_fill(merged_signals(spark, root, columns=["signal_id"]),
+                       merged_executions(spark, root, keep_lineage=False, columns=["deal_ticket", "signal_id"]))
 
 
 def latest_order(spark: SparkSession, root: str) -> DataFrame:
@@ -160,12 +161,16 @@ def r_geometry_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_counts(spark: SparkSession, root: str) -> DataFrame:
-    return ds.source_counts(merged_signals(spark, root), merged_executions(spark, root, keep_lineage=False))
+    return ds.source_counts(merged_signals(spark, root, columns=["signal_id", "would_trade"]),
+                            merged_executions(spark, root, keep_lineage=False, columns=["deal_ticket"]))
 
 
 def latest_signals(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    return ds.latest_signals(merged_signals(spark, root), k=k)
+    columns = ["signal_id", "ts_gmt", "symbol", "tf", "bar_time", "would_trade", "skip_reason"]
+    return ds.latest_signals(merged_signals(spark, root, columns=columns), k=k)
 
 
 def signal_orders(spark: SparkSession, root: str, ids: list[str] | None = None) -> DataFrame:
-    return ds.signal_orders(merged_signals(spark, root), merged_executions(spark, root, keep_lineage=False), ids=ids)
+    signals = merged_signals(spark, root, columns=["signal_id", "ts_gmt", "symbol", "would_trade"])
+    order = ["deal_ticket", "signal_id", "side", "entry_price", "sl", "tp", "ts_gmt"]
+    return ds.signal_orders(signals, merged_executions(spark, root, keep_lineage=False, columns=order), ids=ids)

@@ -253,7 +253,8 @@ def train_regime_model(spark: SparkSession, root: str, frac: float = TRAIN_FRACT
     for lab, c in counts.items():
         w = F.when(F.col("label") == lab, F.lit(n / (k * c))).otherwise(w)
     train = train.withColumn("weight", w)
-    trained = md.train_classifier(train, "regime_forest", weight_col="weight", flags=False)
+    trained = md.train_classifier(train, "regime_forest", weight_col="weight", flags=False, meaning="regime_rule_v1",
+                                  classes=list(indexer.labels))
     path = work_path(spark, "model-regime")
     trained.save(path)
     pred = trained.model.transform(rows)
@@ -267,10 +268,15 @@ def train_regime_model(spark: SparkSession, root: str, frac: float = TRAIN_FRACT
 
 
 def score_rows(spark: SparkSession, root: str, policy_version: str | None = "adaptive_a",
-               threshold: float = 0.65) -> DataFrame:
-    """Score tradeable signals with the saved default fill model and resolve thresholds from a policy."""
-    path = work_path(spark, "model-forest")
-    train_forest(spark, root, model_dir=path)
+               threshold: float = 0.65, model_dir: str | None = None) -> DataFrame:
+    """Score tradeable signals with a saved fill model and resolve thresholds from a policy.
+
+    ``model_dir`` is a folder that a training job wrote; without it the default model is trained first.
+    """
+    path = model_dir
+    if path is None:
+        path = work_path(spark, "model-forest")
+        train_forest(spark, root, model_dir=path)
     model = md.TrainedModel.load(path).model
     signals = merged_signals(spark, root).where(F.col("would_trade"))
     scored = md.positive_score(model, signals)

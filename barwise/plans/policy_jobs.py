@@ -9,6 +9,7 @@ from barwise.functions.quantiles import approx_quantiles
 from barwise.operators import buckets as bk
 from barwise.operators import gate
 from barwise.operators import splits
+from barwise.operators.signals import REGIME_COLUMNS
 from barwise.operators.signals import regime_tag as regime_rule
 from barwise.plans import dataset_jobs
 from barwise.plans.common import merged_signals, write_and_read
@@ -196,7 +197,7 @@ def atr_edges(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION) -> D
 
 def atr_edges_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate ATR quartile edges per timeframe over all stored signals (rank error 1/accuracy)."""
-    s = merged_signals(spark, root).where((F.col("bar_time") != 0) & F.col("atr1").isNotNull())
+    s = merged_signals(spark, root, columns=["signal_id", "tf", "bar_time", "atr1"]).where((F.col("bar_time") != 0) & F.col("atr1").isNotNull())
     q = approx_quantiles(s, "atr1", [0.25, 0.5, 0.75], groups=["tf"], accuracy=accuracy)
     return q.select("tf", F.col("n").cast("long").alias("n"), F.col("q0").alias("edge_1"),
                     F.col("q1").alias("edge_2"), F.col("q2").alias("edge_3"))
@@ -268,7 +269,8 @@ def policy_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tradeable_signals(spark: SparkSession, root: str) -> DataFrame:
-    return merged_signals(spark, root).where(F.col("would_trade"))
+    """Tradeable signals with what buckets, policies and the gate read of them."""
+    return merged_signals(spark, root, columns=["signal_id", "would_trade", "atr1", *REGIME_COLUMNS]).where(F.col("would_trade"))
 
 
 def resolve_policy(spark: SparkSession, root: str, policy_version: str = "adaptive_a") -> DataFrame:
@@ -297,3 +299,27 @@ def gate_decisions(spark: SparkSession, root: str, model_id: str = "rf_2026w11",
     df = gate.score_gate(resolved.withColumnRenamed("risk_multiplier", "_policy_rm"), mode=mode, threshold=threshold,
                          row_threshold=F.col("threshold"), row_multiplier=F.col("_policy_rm"))
     return df.select("signal_id", "bucket_id", "score", "thr_eff", "allow", "proceed", "reason", "risk_multiplier")
+
+
+MONDAY = 4 * 86400  # 1970-01-05, the first Monday of the epoch, in seconds
+
+
+def policy_drift(spark: SparkSession, root: str, policy_version: str = "adaptive_a", window_days: int = 7) -> DataFrame:
+    """Per time window and bucket: fill rate and the threshold and multiplier it would suggest, next to what the
+    stored policy version says, to show when the policy has gone stale.
+
+    Windows of ``window_days`` follow one another from Monday 1970-01-05 on, start included, end not.
+    """
+    policy = tables.read_table(spark, root, "bucket_policy")
+    default = policy.where(F.col("policy_version") == policy_version).agg(F.max("default_threshold")).first()[0]
+    default = bk.DEFAULT_THRESHOLD if default is None else default
+    rows = bk.resolve_policy(labelled_dataset(spark, root), policy, policy_version)
+    length = window_days * 86400
+    start = F.timestamp_seconds(F.floor((F.unix_seconds("ts_gmt") - MONDAY) / length) * length + MONDAY)
+    stats = rows.groupBy(start.alias("window_start"), "bucket_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("y_has_fill").cast("double")).alias("fill_rate"),
+        F.max("threshold").alias("stored_threshold"), F.max("risk_multiplier").alias("stored_multiplier"))
+    return stats.select(
+        F.lit(policy_version).alias("policy_version"), "window_start", "bucket_id", "n", "fill_rate",
+        bk.suggest_threshold(F.col("n"), F.col("fill_rate"), default).alias("suggested_threshold"), "stored_threshold",
+        bk.suggest_multiplier(F.col("fill_rate")).alias("suggested_multiplier"), "stored_multiplier")

@@ -88,7 +88,7 @@ open_counts AS (
          count(p.position_id) FILTER (WHERE upper(trim(p.side)) = 'BUY') AS open_buys,
          count(p.position_id) FILTER (WHERE upper(trim(p.side)) = 'SELL') AS open_sells
   FROM merged_signals s LEFT JOIN position_spans p
-    ON p.symbol = s.symbol AND p.magic = {risk.DEFAULT_MAGIC} AND (p.close_ts IS NULL OR p.close_ts >= p.open_ts)
+    ON p.symbol = s.symbol AND p.magic = {risk.DEFAULT_MAGIC} AND (p.close_ts IS NULL OR p.close_ts > p.open_ts)
    AND p.open_ts < s.ts_gmt AND (p.close_ts IS NULL OR p.close_ts > s.ts_gmt)
   WHERE s.would_trade GROUP BY s.signal_id)
 SELECT signal_id, open_buys, open_sells, open_buys + open_sells = 0 AS passed,
@@ -96,7 +96,7 @@ SELECT signal_id, open_buys, open_sells, open_buys + open_sells = 0 AS passed,
 
 EXPOSURE_BY_SYMBOL_SQL = f"""WITH {_MS},
 spans AS (SELECT *, upper(trim(side)) AS s_side, magic = {risk.DEFAULT_MAGIC} AS own FROM position_spans
-          WHERE close_ts IS NULL OR close_ts >= open_ts)
+          WHERE close_ts IS NULL OR close_ts > open_ts)
 SELECT s.signal_id, s.symbol, s.ts_gmt,
        count(p.position_id) FILTER (WHERE p.s_side = 'BUY' AND p.own) AS open_buys,
        count(p.position_id) FILTER (WHERE p.s_side = 'SELL' AND p.own) AS open_sells,
@@ -116,7 +116,7 @@ WHERE s.would_trade GROUP BY s.signal_id, s.symbol, s.ts_gmt"""
 
 EXPOSURE_TIMELINE_SQL = """WITH spans AS (
   SELECT *, upper(trim(side)) AS s_side, coalesce(CAST(volume AS DOUBLE), 0) AS lots FROM position_spans
-  WHERE close_ts IS NULL OR close_ts >= open_ts),
+  WHERE close_ts IS NULL OR close_ts > open_ts),
 ev AS (
   SELECT account, symbol, magic, position_id, open_ts AS event_ts, 'open' AS event, 1 AS k,
          CASE WHEN s_side = 'BUY' THEN 1 ELSE 0 END AS db, CASE WHEN s_side = 'SELL' THEN 1 ELSE 0 END AS ds,
@@ -149,7 +149,11 @@ def decision_context(spark: SparkSession, root: str, account: str | None = risk.
 
 def entry_guards(spark: SparkSession, root: str, account: str | None = risk.DEFAULT_ACCOUNT, max_spread: float = 50,
                  min_equity: float = 0, direction: str = "both") -> DataFrame:
-    s = risk.with_equity(_tradeable(spark, root), tables.read_table(spark, root, "equity_marks"), account)
+    s = _tradeable(spark, root)
+    if min_equity > 0:
+        s = risk.with_equity(s, tables.read_table(spark, root, "equity_marks"), account)
+    else:  # equity is not asked for
+        s = s.withColumn("equity", F.lit(None).cast("double"))
     return risk.entry_guards(s, max_spread, min_equity, direction).select("signal_id", "side", "passed", "reason")
 
 
@@ -186,9 +190,13 @@ def risk_sizing(spark: SparkSession, root: str, account: str | None = risk.DEFAU
 
 
 def apply_risk_multiplier(spark: SparkSession, root: str, lo: float = 0.5, hi: float = 1.5) -> DataFrame:
-    """Replay the gate's multiplier on the lots of the latest order of each called signal."""
+    """Replay the gate's multiplier on the lots of the latest order of each called signal.
+
+    ``applied`` is true where the multiplier set the lots: false at a multiplier of 1, and where the scaled
+    lots are rejected and the base lots stay.
+    """
     calls = tables.read_table(spark, root, "gate_calls")
-    parsed = parse_score_responses(calls).where(~F.col("error"))
+    parsed = parse_score_responses(calls, keep=("signal_id",)).where(~F.col("error"))
     ex = merged_executions(spark, root)
     latest = ex.groupBy("signal_id").agg(
         F.max_by(F.struct("symbol", "volume"), F.struct("ts_gmt", "load_id", "source_file", "source_pos")).alias("_o"))
@@ -196,7 +204,7 @@ def apply_risk_multiplier(spark: SparkSession, root: str, lo: float = 0.5, hi: f
     base = risk.with_spec(latest, tables.instruments(spark, root))
     base = base.withColumn("lots_before", risk.normalized_lots(F.col("volume"), F.col("volume_step"),
                                                                F.col("volume_min"), F.col("volume_max")))
-    rows = calls.select("call_id", "signal_id").join(parsed.select("call_id", "risk_multiplier"), "call_id").join(base, "signal_id")
+    rows = parsed.select("call_id", "signal_id", "risk_multiplier").join(base, "signal_id")
     out = risk.apply_risk_multiplier(rows, lo, hi)
     return out.select("call_id", "multiplier", "lots_before", "lots_after", "applied")
 
@@ -248,7 +256,8 @@ def order_intents(spark: SparkSession, root: str, account: str | None = risk.DEF
 
     Checks in order: score gate (unless off), cooldown among gate-passing signals, entry guards, position
     caps, stop levels, stop validation, then lots (fixed 0.10 or risk sizing) and the optional multiplier.
-    The first failing check names reject_stage and reject_reason.
+    The first failing check names reject_stage and reject_reason. ``account`` is the one whose equity counts;
+    open positions are those of all accounts, as in ``position_caps``.
     """
     use_utc(spark)
     signals = merged_signals(spark, root)
@@ -278,7 +287,7 @@ def order_intents(spark: SparkSession, root: str, account: str | None = risk.DEF
     cool = cd.cooldown(s.where(F.col("gate_ok") & F.col("bar_no").isNotNull()), cooldown_bars, cooldown_minutes)
     # Open positions are counted on the stored context (their event stream reads it twice), then the
     # cooldown result is joined once.
-    s = risk.open_position_counts(s, tables.read_table(spark, root, "position_spans"), magic, account)
+    s = risk.open_position_counts(s, tables.read_table(spark, root, "position_spans"), magic)
     s = s.join(cool.select("signal_id", F.col("accepted").alias("cool_ok"), F.col("reason").alias("cool_reason")),
                "signal_id", "left")
     # Guards, caps, stops, validation.

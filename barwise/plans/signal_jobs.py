@@ -182,7 +182,7 @@ def signal_flag_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def regime_tag(spark: SparkSession, root: str) -> DataFrame:
-    s = merged_signals(spark, root)
+    s = merged_signals(spark, root, columns=["signal_id", *sig.REGIME_COLUMNS])
     return s.select("signal_id", sig.regime_tag(s).alias("regime_rule_v1"))
 
 
@@ -192,7 +192,7 @@ def decision_latency(spark: SparkSession, root: str, broker_offset_seconds: int
     The bar closes at ``bar_time + period`` on the broker clock, ``broker_offset_seconds`` ahead of UTC;
     latency is ts_gmt minus that close in UTC seconds. Start-up rows and unknown timeframes are left out.
     """
-    s = sig.without_startup_rows(merged_signals(spark, root))
+    s = sig.without_startup_rows(merged_signals(spark, root, columns=["signal_id", "symbol", "tf", "bar_time", "ts_gmt"]))
     period = F.create_map(*[x for k, v in schemas.TIMEFRAME_SECONDS.items() for x in (F.lit(k), F.lit(v))])[F.col("tf")]
     close_utc = F.col("bar_time") + period - F.lit(int(broker_offset_seconds))
     latency = (F.unix_micros("ts_gmt") / F.lit(1_000_000.0)) - close_utc

@@ -21,6 +21,7 @@ FORMATS = ("parquet", "csv")
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # NULL is written as \N so that it stays distinct from an empty text value.
 NULL_TEXT = "\\N"
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 SCHEMA_FOLDER = "_schema"
 
 
@@ -38,7 +39,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         df.write.mode("errorifexists").parquet(path)
         return
     (df.write.mode("errorifexists").option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
-     .option("nullValue", NULL_TEXT).csv(path))
+     .option("nullValue", NULL_TEXT).options(**KEEP_SPACES).csv(path))
     spark = df.sparkSession
     spark.createDataFrame([(df.schema.json(),)], "value string").coalesce(1) \
         .write.mode("errorifexists").text(f"{path.rstrip('/')}/{SCHEMA_FOLDER}")
@@ -55,6 +56,6 @@ def read_dataset(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
             raise ValueError(f"{path} has no stored schema")
         schema = T.StructType.fromJson(json.loads(text["value"]))
         df = (spark.read.schema(schema).option("header", True).option("timestampFormat", TIMESTAMP_FORMAT)
-              .option("nullValue", NULL_TEXT).option("mode", "FAILFAST").csv(path))
+              .option("nullValue", NULL_TEXT).option("mode", "FAILFAST").options(**KEEP_SPACES).csv(path))
     schemas.require_columns(df, REQUIRED_COLUMNS, "dataset")
     return df

@@ -9,6 +9,7 @@ one buffered struct per task, never a group held in memory.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ def first_by_key(df: DataFrame, key: str | list[str], order: list[str], columns:
     """Per key, the values of ``columns`` from the row that sorts first by ``order``."""
     keys = [key] if isinstance(key, str) else list(key)
     payload = [c for c in columns if c not in keys]
+    if not payload:
+        return df.select(*keys).distinct()
     picked = F.min_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order]))
     return df.groupBy(*keys).agg(picked.alias("_first")).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload])
 
@@ -34,17 +37,19 @@ def eligible_signal_rows(signal_rows: DataFrame) -> DataFrame:
     return signal_rows.where((F.col("schema_version") == 1) & _all_not_null(schemas.SIGNAL_COLUMNS))
 
 
-def merge_signal_loads(signal_rows: DataFrame, keep_lineage: bool = False) -> DataFrame:
+def merge_signal_loads(signal_rows: DataFrame, keep_lineage: bool = False,
+                       columns: Sequence[str] | None = None) -> DataFrame:
     """One row per signal_id: the first eligible row in load order, whatever later copies say.
 
     Running it again over its own output (which keeps the lineage when ``keep_lineage``) or over the same
-    batches returns the same table.
+    batches returns the same table. ``columns`` limits what is carried through the shuffle and returned.
     """
     schemas.require_columns(signal_rows, schemas.SIGNAL_COLUMNS + schemas.LOAD_ORDER, "signal rows")
     lineage = list(schemas.LOAD_ORDER)
-    cols = [c for c in schemas.SIGNAL_OUTPUT_COLUMNS if c != "signal_id"] + lineage
+    wanted = list(columns or schemas.SIGNAL_OUTPUT_COLUMNS)
+    cols = [c for c in wanted if c != "signal_id"] + (lineage if keep_lineage else [])
     merged = first_by_key(eligible_signal_rows(signal_rows), "signal_id", lineage, cols)
-    out = list(schemas.SIGNAL_OUTPUT_COLUMNS) + (lineage if keep_lineage else [])
+    out = wanted + (lineage if keep_lineage else [])
     return merged.select(*out)
 
 
@@ -52,7 +57,8 @@ def eligible_execution_rows(exec_rows: DataFrame) -> DataFrame:
     return exec_rows.where((F.col("schema_version") == 1) & F.col("deal_ticket").isNotNull())
 
 
-def merge_execution_loads(exec_rows: DataFrame, keep_lineage: bool = False, key: str = "deal_ticket") -> DataFrame:
+def merge_execution_loads(exec_rows: DataFrame, keep_lineage: bool = False, key: str = "deal_ticket",
+                          columns: Sequence[str] | None = None) -> DataFrame:
     """One row per deal_ticket (or another key): its first eligible row in load order.
 
     Several tickets for one signal are all kept, and so are orders whose signal is unknown. The older
@@ -62,9 +68,10 @@ def merge_execution_loads(exec_rows: DataFrame, keep_lineage: bool = False, key:
     if "entry_price" not in exec_rows.columns:
         exec_rows = exec_rows.withColumn("entry_price", F.lit(None).cast("double"))
     lineage = list(schemas.LOAD_ORDER)
-    cols = [c for c in schemas.EXECUTION_OUTPUT_COLUMNS if c != key] + lineage
+    wanted = list(columns or schemas.EXECUTION_OUTPUT_COLUMNS)
+    cols = [c for c in wanted if c != key] + (lineage if keep_lineage else [])
     merged = first_by_key(eligible_execution_rows(exec_rows), key, lineage, cols)
-    out = list(schemas.EXECUTION_OUTPUT_COLUMNS) + (lineage if keep_lineage else [])
+    out = wanted + (lineage if keep_lineage else [])
     return merged.select(*out)
 
 

@@ -1,15 +1,9 @@
-"""Shared fixtures: one local Spark session, the test-data folder, and DuckDB views over a table folder."""
+"""Shared fixtures: one local Spark session and the test-data folder."""
 
 from __future__ import annotations
 
-import datetime
-import glob
-import math
 import os
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
 
 from barwise.session import local_session
@@ -26,66 +20,3 @@ def spark():
 def data_dir() -> str:
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders (and the odd-rows copy beside them)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for path in glob.glob(os.path.join(folder, "*.parquet")):
-        name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _normalise(df: pd.DataFrame) -> pd.DataFrame:
-    out = df.copy()
-    for c in out.columns:
-        sample = out[c].dropna()
-        if out[c].dtype == object and len(sample) and isinstance(sample.iloc[0], datetime.date):
-            out[c] = pd.to_datetime(out[c])
-        if pd.api.types.is_datetime64_any_dtype(out[c]):
-            s = out[c]
-            if getattr(s.dt, "tz", None) is not None:
-                s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            out[c] = s.astype("datetime64[us]")
-    return out
-
-
-def _missing(v) -> bool:
-    if v is None:
-        return True
-    if isinstance(v, (list, tuple, np.ndarray)):
-        return False
-    try:
-        return bool(pd.isna(v))
-    except (TypeError, ValueError):
-        return False
-
-
-def _same(a, b, rel: float, abs_: float) -> bool:
-    a_missing, b_missing = _missing(a), _missing(b)
-    if a_missing or b_missing:
-        return a_missing and b_missing
-    if isinstance(a, (list, tuple, np.ndarray)):
-        a, b = list(a), list(b)
-        return len(a) == len(b) and all(_same(x, y, rel, abs_) for x, y in zip(a, b))
-    if isinstance(a, float) or isinstance(b, float):
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    return a == b
-
-
-def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, keys: list[str], rel: float = 1e-9,
-                        abs_: float = 1e-12) -> None:
-    """Same rows (matched by ``keys``) and equal values; floats within tolerance, NULL equals NaN."""
-    actual, expected = _normalise(actual), _normalise(expected)
-    assert sorted(actual.columns) == sorted(expected.columns), (list(actual.columns), list(expected.columns))
-    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
-    a = actual.sort_values(keys, kind="mergesort").reset_index(drop=True)
-    e = expected[list(actual.columns)].sort_values(keys, kind="mergesort").reset_index(drop=True)
-    bad = []
-    for c in a.columns:
-        for i, (x, y) in enumerate(zip(a[c].tolist(), e[c].tolist())):
-            if not _same(x, y, rel, abs_):
-                bad.append((c, i, x, y))
-                break
-    assert not bad, f"mismatches (column, row, actual, expected): {bad[:10]}"

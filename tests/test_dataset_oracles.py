@@ -7,7 +7,7 @@ import os
 import pytest
 
 from barwise.plans import dataset_jobs as dj
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 
 CASES = [
     ("merge_signal_loads", dj.merge_signal_loads, dj.MERGE_SIGNAL_LOADS_SQL, ["signal_id"]),

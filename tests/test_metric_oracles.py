@@ -7,7 +7,7 @@ import os
 import pytest
 
 from barwise.plans import model_jobs as mj
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 
 CASES = [
     ("binary_metrics", mj.binary_metrics, mj.BINARY_METRICS_SQL, ["model_id", "split"]),

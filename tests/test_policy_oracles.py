@@ -7,7 +7,7 @@ import os
 import pytest
 
 from barwise.plans import policy_jobs as pj
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 
 CASES = [
     ("split_by_index", pj.split_by_index, pj.SPLIT_BY_INDEX_SQL, ["signal_id"]),

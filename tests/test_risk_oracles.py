@@ -7,7 +7,7 @@ import os
 import pytest
 
 from barwise.plans import risk_jobs as rj
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 
 CASES = [
     ("decision_context", rj.decision_context, rj.DECISION_CONTEXT_SQL, ["signal_id"]),

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from barwise.plans import signal_jobs as sj
-from conftest import assert_frames_match, duck
+from frames import assert_frames_match, duck
 
 CASES = [
     ("closed_bars", sj.closed_bars, sj.CLOSED_BARS_SQL, ["symbol", "tf", "bar_time"], 1e-12),
