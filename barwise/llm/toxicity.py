@@ -91,16 +91,21 @@ class ToxicityModel:
 
 
 def fit(texts: list[str], toxic: np.ndarray, weights: np.ndarray) -> ToxicityModel:
-    """Dictionaries from one half of the texts, calibration on the other, so that it sees unread texts."""
+    """Dictionaries from all texts; the calibration sees each half by dictionaries from the other half."""
     data = [t.lower().encode() for t in texts]
-    first = np.arange(len(data)) % 2 == 0
-    own = [d for d, y, f in zip(data, toxic, first) if y == 1 and f]
-    other = [d for d, y, f in zip(data, toxic, first) if y == 0 and f]
-    model = ToxicityModel(train_dictionary(own, other), train_dictionary(other, own)) if own and other else ToxicityModel(b" " * 8, b" " * 8)
-    rest = [d for d, f in zip(data, first) if not f]
-    starts = np.cumsum([0, *map(len, rest)])
-    figures = model.figures(np.frombuffer(b"".join(rest), np.uint8), starts)
-    model.calibration = Logistic.fit(figures, toxic[~first], weights[~first])
+    half = np.where(toxic == 1, np.cumsum(toxic == 1), np.cumsum(toxic != 1)) % 2  # of each class alike
+
+    def dictionaries(part: np.ndarray) -> ToxicityModel:
+        own, other = ([data[i] for i in np.flatnonzero(part & (toxic == y))] for y in (1, 0))
+        return ToxicityModel(train_dictionary(own, other), train_dictionary(other, own)) if own and other else ToxicityModel(b" " * 8, b" " * 8)
+
+    figures = np.zeros((len(data), 4))
+    for k in (0, 1):
+        rest = np.flatnonzero(half == k)
+        starts = np.cumsum([0, *(len(data[i]) for i in rest)])
+        figures[rest] = dictionaries(half != k).figures(np.frombuffer(b"".join(data[i] for i in rest), np.uint8), starts)
+    model = dictionaries(np.ones(len(data), bool))
+    model.calibration = Logistic.fit(figures, toxic, weights)
     return model
 
 
