@@ -17,7 +17,7 @@ from barwise.llm.texts import IS_SPACE
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-CACHED_PIECES = 300_000
+CACHED_PIECES = 800_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
