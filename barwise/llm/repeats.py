@@ -94,7 +94,7 @@ def _deal(buckets: int, keys: np.ndarray, near: np.ndarray, at: np.ndarray, text
     return packed.rows(rows)
 
 
-def _refine(bucket: int, rows: Iterable[dict], whole: bool) -> Iterator[pa.RecordBatch]:
+def _refine(rows: Iterable[dict], whole: bool, buckets: int) -> Iterator[pa.RecordBatch]:
     """Marks for texts: places that an earlier document repeats (1), and places to be looked at closer (0).
 
     With ``whole`` the keys are those of whole strings, and there is nothing closer to look at.
@@ -128,19 +128,27 @@ def _refine(bucket: int, rows: Iterable[dict], whole: bool) -> Iterator[pa.Recor
     text = text_key[own]
     order = np.argsort(text, kind="stable")
     text, marks = text[order], marks[order]
-    first = np.flatnonzero(np.append(True, text[1:] != text[:-1])) if len(text) else np.zeros(0, int)
-    found = [marks[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(text)))]
-    yield pa.RecordBatch.from_arrays([pa.array(text[first], pa.int64()), pa.array(found, pa.binary())], ["text_key", "marks"])
+    yield packed.deal(buckets, 0, text.view(np.uint64), values=marks)
 
 
-def _marked(sent: DataFrame, whole: bool, name: str) -> DataFrame:
-    found = packed.per_bucket(sent, lambda bucket, rows: _refine(bucket, rows, whole), "text_key long, marks binary")
-    return write_and_read(found.groupBy("text_key").agg(F.collect_list("marks").alias("marks")), name)
+def _gather(bucket: int, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """All marks of each text in one row."""
+    texts, _, marks = (np.concatenate(x) for x in zip(*(packed.unpack(row, _MARK) for row in rows)))
+    order = np.argsort(texts, kind="stable")
+    texts, marks = texts[order], marks[order]
+    first = np.flatnonzero(np.append(True, texts[1:] != texts[:-1]))
+    found = [marks[a:b].tobytes() for a, b in zip(first, np.append(first[1:], len(texts)))]
+    yield pa.RecordBatch.from_arrays([pa.array(texts[first].view(np.int64)), pa.array(found, pa.binary())], ["text_key", "marks"])
+
+
+def _marked(sent: DataFrame, whole: bool, buckets: int, name: str) -> DataFrame:
+    found = packed.per_bucket(sent, lambda bucket, rows: _refine(rows, whole, buckets), packed.SCHEMA)
+    return write_and_read(packed.per_bucket(found, _gather, "text_key long, marks binary"), name)
 
 
 def _marks(batch: pa.RecordBatch, name: str) -> list[np.ndarray]:
     column = batch.column(batch.schema.get_field_index(name)).to_pylist()
-    return [np.frombuffer(b"".join(m or ()), _MARK) for m in column]
+    return [np.frombuffer(m or b"", _MARK) for m in column]
 
 
 def _string_starts(marks: np.ndarray, size: int) -> np.ndarray:
@@ -225,9 +233,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(batch.schema.get_field_index("doc_id")), *(pa.array(c, t) for c, t in zip(out, types))], names)
 
-    marks = _marked(rows.mapInArrow(first, packed.SCHEMA), False, "repeated-places")
+    marks = _marked(rows.mapInArrow(first, packed.SCHEMA), False, buckets, "repeated-places")
     texts = rows.mapInArrow(pack, "doc_id long, text_key long, text binary")
     near = texts.join(marks, "text_key").select("doc_id", "text_key", "text", "marks")
-    strings = _marked(near.mapInArrow(closer, packed.SCHEMA), True, "repeated-strings").withColumnRenamed("marks", "strings")
+    strings = _marked(near.mapInArrow(closer, packed.SCHEMA), True, buckets, "repeated-strings").withColumnRenamed("marks", "strings")
     joined = texts.join(marks, "text_key", "left").join(strings, "text_key", "left")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

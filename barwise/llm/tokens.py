@@ -8,16 +8,18 @@ splitting rule always cuts, and each distinct piece of a slice is encoded once.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from barwise.llm.texts import IS_SPACE
 
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
-CACHED_PIECES = 800_000
+CACHED_PIECES = 1_000_000
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -66,35 +68,44 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.model = self.tokenizer.model
         self.letters = {b: c for b, c in _byte_letters().items() if c != chr(b)}
-        self.cache: dict[str, bytes] = {}
+        self._forget()
 
-    def _piece(self, piece: str) -> bytes:
+    def _forget(self) -> None:
+        """No known pieces: their texts, and where in ``table`` each one's ids begin and how many there are."""
+        self.known = pa.array([], pa.string())
+        self.first, self.size, self.table = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _piece(self, piece: str) -> list[int]:
         word = piece[1:] if piece[:1] == " " else piece
         if word.isalpha() and (word.isascii() or max(word) < "ɐ"):  # one piece for the model as it stands
             spelt = piece.encode().decode("latin-1").translate(self.letters)
-            ids = [t.id for t in self.model.tokenize(spelt)]
-        else:
-            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+            return [t.id for t in self.model.tokenize(spelt)]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _look_up(self, pieces: pa.StringArray) -> np.ndarray:
+        """The number of each piece among the known ones; new ones are encoded and added."""
+        if len(self.known) > CACHED_PIECES:
+            self._forget()
+        found = pc.fill_null(pc.index_in(pieces, value_set=self.known), -1).to_numpy().copy()
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            texts = pieces.take(pa.array(new))
+            ids = [self._piece(t) for t in texts.to_pylist()]
+            size = np.fromiter(map(len, ids), np.int64, len(ids))
+            found[new] = len(self.known) + np.arange(len(new))
+            self.first = np.append(self.first, len(self.table) + np.cumsum(size) - size)
+            self.size = np.append(self.size, size)
+            self.table = np.append(self.table, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum())))
+            self.known = pa.concat_arrays([self.known, texts])
+        return found
 
     def encode(self, raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids with END_ID after each text, and the position of each text's first id (one more than texts)."""
         cuts = piece_starts(raw, starts)
         ends = np.append(cuts, len(raw)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(raw))).dictionary_encode()
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        known, found = self.cache, []
-        for piece in pieces.dictionary.to_pylist():
-            ids = known.get(piece)
-            if ids is None:
-                ids = known[piece] = self._piece(piece)
-            found.append(ids)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        table = np.frombuffer(b"".join(found), "<u4")
-        first = np.cumsum(sizes) - sizes
-        which = np.asarray(pieces.indices)
-        count = sizes[which]
+        which = self._look_up(pieces.dictionary)[np.asarray(pieces.indices)]
+        count = self.size[which]
         # each text's closing id takes one more place before the next text's pieces
         text = np.searchsorted(starts[1:], cuts, "right")
         place = np.cumsum(count) - count + text
@@ -102,6 +113,6 @@ class Encoder:
         ids = np.full(total, END_ID, np.uint32)
         step = np.arange(int(count.sum()))
         before = np.repeat(np.cumsum(count) - count, count)
-        ids[np.repeat(place, count) + step - before] = table[np.repeat(first[which], count) + step - before]
+        ids[np.repeat(place, count) + step - before] = self.table[np.repeat(self.first[which], count) + step - before]
         upto = np.append(0, np.cumsum(count))[np.searchsorted(cuts, starts)]
         return ids, upto + np.arange(len(starts))
