@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwise.session import ensure_checkpoint_dir
+from barwise.session import ensure_checkpoint_dir, work_path
 
 ACCURACY = 10_000
 
@@ -69,14 +69,19 @@ def _refine(df: DataFrame, value: str, probs: list[float], groups: list[str], ac
     k = len(probs)
     base = _clean(df, value, groups)
     if not groups:
-        # One global group: a constant key lets the one-row statistics be broadcast to every task.
+        # One global group has a constant key.
         base = base.withColumn("_g", F.lit(0))
     g = groups or ["_g"]
     stats = base.groupBy(*g).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [max(0.0, p - eps) for p in probs], accuracy).alias("_lo"),
         F.percentile_approx("_v", [min(1.0, p + eps) for p in probs], accuracy).alias("_hi"))
-    joined = base.join(F.broadcast(stats) if not groups else stats, g)
+    # Read back as a table, the statistics have a known size: of few groups they are broadcast, so that no large
+    # group's rows are shuffled to one task, and of many groups they are joined by a shuffle.
+    path = work_path(df.sparkSession, "quantile-brackets")
+    stats.write.parquet(path)
+    stats = df.sparkSession.read.parquet(path)
+    joined = base.join(stats, g)
     # Rows below each bracket are only counted; rows inside a bracket (a sliver of the group) are ranked.
     below = joined.groupBy(*g).agg(*[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_b{i}") for i in range(k)])
     below = below.select(*g, F.array(*[F.col(f"_b{i}") for i in range(k)]).alias("_below"))

@@ -213,3 +213,10 @@ def regime_tag(df: DataFrame) -> Column:
     short = (f < s) & (m < g) & F.col("bias_short")
     return (F.when(F.coalesce(long_, F.lit(False)), "trend_long")
             .when(F.coalesce(short, F.lit(False)), "trend_short").otherwise("chop"))
+
+
+def session_tag(bar_time: Column, offset_hours: int = 0) -> Column:
+    """Trading session of a bar's hour (broker time, shifted by ``offset_hours``): asia, london, ny or off."""
+    hour = F.floor(F.pmod(bar_time + F.lit(3600 * int(offset_hours)), F.lit(86400)) / 3600)
+    return (F.when(hour.isNull(), "off").when(hour < 7, "asia").when(hour < 12, "london")
+            .when(hour < 21, "ny").otherwise("off"))

@@ -12,6 +12,7 @@ from barwise.operators import features as ft
 from barwise.operators import metrics as mt
 from barwise.operators import models as md
 from barwise.operators.signals import regime_tag
+from barwise.operators.scoring import score_signals
 from barwise.plans import policy_jobs
 from barwise.plans.common import merged_signals, write_and_read
 from barwise.plans.policy_jobs import TRAIN_FRACTION, fraction_split
@@ -278,14 +279,5 @@ def score_rows(spark: SparkSession, root: str, policy_version: str | None = "ada
         path = work_path(spark, "model-forest")
         train_forest(spark, root, model_dir=path)
     model = md.TrainedModel.load(path).model
-    signals = merged_signals(spark, root).where(F.col("would_trade"))
-    scored = md.positive_score(model, signals)
-    if policy_version is not None:
-        scored = bk.resolve_policy(scored, tables.read_table(spark, root, "bucket_policy"), policy_version)
-    else:
-        scored = (scored.withColumn("bucket_id", F.lit(None).cast("string"))
-                  .withColumn("threshold", F.lit(float(threshold))).withColumn("risk_multiplier", F.lit(1.0)))
-    return scored.select("signal_id", "score",
-                         F.when(F.col("score") >= 0.5, 1).otherwise(0).cast("int").alias("predicted_class"),
-                         "bucket_id", "threshold", "risk_multiplier",
-                         (F.col("score") >= F.col("threshold")).alias("would_allow"))
+    policy = tables.read_table(spark, root, "bucket_policy") if policy_version is not None else None
+    return score_signals(model, merged_signals(spark, root), policy, policy_version, threshold)

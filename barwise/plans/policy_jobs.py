@@ -9,7 +9,7 @@ from barwise.functions.quantiles import approx_quantiles
 from barwise.operators import buckets as bk
 from barwise.operators import gate
 from barwise.operators import splits
-from barwise.operators.signals import REGIME_COLUMNS
+from barwise.operators.signals import REGIME_COLUMNS, session_tag
 from barwise.operators.signals import regime_tag as regime_rule
 from barwise.plans import dataset_jobs
 from barwise.plans.common import merged_signals, write_and_read
@@ -59,10 +59,13 @@ SELECT count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (W
 REGIME_COUNTS_SQL = f"""WITH {_DS}, {split_cte('dataset_all')},
 per AS (SELECT split, {REGIME_SQL_EXPR} AS regime, count(*) AS n FROM splitted GROUP BY ALL)
 SELECT * FROM per UNION ALL SELECT 'all', regime, sum(n)::BIGINT FROM per GROUP BY regime"""
-SESSION_STATS_SQL = f"""WITH {_DS}
-SELECT CASE WHEN h IS NULL THEN 'off' WHEN h < 7 THEN 'asia' WHEN h < 12 THEN 'london' WHEN h < 21 THEN 'ny'
-            ELSE 'off' END AS session_hour_v1, count(*) AS n, round_even(avg(CAST(y_has_fill AS DOUBLE)), 4) AS fill_rate
-FROM (SELECT *, floor((((bar_time % 86400) + 86400) % 86400) / 3600) AS h FROM dataset) GROUP BY 1"""
+SESSION_CTE = """tagged AS (
+  SELECT *, CASE WHEN h IS NULL THEN 'off' WHEN h < 7 THEN 'asia' WHEN h < 12 THEN 'london' WHEN h < 21 THEN 'ny'
+                 ELSE 'off' END AS session_hour_v1
+  FROM (SELECT *, floor((((bar_time % 86400) + 86400) % 86400) / 3600) AS h FROM dataset))"""
+SESSION_STATS_SQL = f"""WITH {_DS}, {SESSION_CTE}
+SELECT session_hour_v1, count(*) AS n, round_even(avg(CAST(y_has_fill AS DOUBLE)), 4) AS fill_rate FROM tagged GROUP BY 1"""
+SESSION_TAGS_SQL = f"WITH {_DS}, {SESSION_CTE} SELECT signal_id, session_hour_v1 FROM tagged"
 ATR_EDGES_SQL = f"WITH {_DS}, {split_cte('dataset')}, {EDGES_CTE} SELECT e1 AS edge_1, e2 AS edge_2, e3 AS edge_3 FROM edges_final"
 BUCKET_ASSIGNMENT_SQL = f"""WITH {_DS}, {split_cte('dataset')}, {EDGES_CTE}, {BUCKETED_CTE}
 SELECT signal_id, atr_quartile, regime_rule_v1, bucket_id FROM bucketed"""
@@ -180,14 +183,17 @@ def regime_counts(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION)
 def session_stats(spark: SparkSession, root: str, offset_hours: int = 0) -> DataFrame:
     """Rows and fill rate per trading session of the bar hour (broker time, shifted by ``offset_hours``)."""
     df = labelled_dataset(spark, root)
-    hour = F.floor(F.pmod(F.col("bar_time") + F.lit(3600 * int(offset_hours)), F.lit(86400)) / 3600)
-    session = (F.when(hour.isNull(), "off").when(hour < 7, "asia").when(hour < 12, "london")
-               .when(hour < 21, "ny").otherwise("off"))
-    return (df.groupBy(session.alias("session_hour_v1"))
+    return (df.groupBy(session_tag(F.col("bar_time"), offset_hours).alias("session_hour_v1"))
             .agg(F.count(F.lit(1)).cast("long").alias("n"),
                  F.bround(F.avg(F.col("y_has_fill").cast("double")), 4).alias("fill_rate")))
 
 
+def session_tags(spark: SparkSession, root: str, offset_hours: int = 0) -> DataFrame:
+    """The trading session of each dataset row; the dataset with its session is written for use as a feature."""
+    tagged = labelled_dataset(spark, root).withColumn("session_hour_v1", session_tag(F.col("bar_time"), offset_hours))
+    return write_and_read(tagged, "session-dataset").select("signal_id", "session_hour_v1")
+
+
 def atr_edges(spark: SparkSession, root: str, frac: float = TRAIN_FRACTION) -> DataFrame:
     """The three ATR quartile edges fitted on train rows only."""
     train = fraction_split(spark, root, frac).where(F.col("split") == "train")

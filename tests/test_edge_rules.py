@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from barwise import schemas
 from barwise.functions import formats, journal
 from barwise.operators import bars, features, models, risk
 from barwise.plans import io_jobs, model_jobs, policy_jobs, risk_jobs
-from barwise.sources import dataset_io
+from barwise.sources import dataset_io, logs
 from barwise.streaming.bars import closed_bar_stream
 
 T0 = dt.datetime(2026, 3, 2, 12)
@@ -108,3 +109,14 @@ def test_scoring_with_a_saved_model_trains_nothing(spark, data_dir, tmp_path):
 def test_exported_execution_lines_have_all_fields(spark, data_dir):
     lines = io_jobs.export_execution_log(spark, os.path.join(data_dir, "sf0.01"))
     assert lines.where(F.size(F.split("line", ",", -1)) != len(schemas.EXECUTION_COLUMNS_V2)).count() == 0
+
+
+def test_log_files_are_read_with_line_numbers(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "signals_1.csv").write_text("head\r\na\r\n\r\nb\r\n")
+    (tmp_path / "executions_2.csv.gz").write_bytes(gzip.compress("\n".join(map(str, range(1, 5001))).encode()))
+    (tmp_path / "notes.txt").write_text("left out")
+    got = {}
+    for r in logs.read_log_files(spark, str(tmp_path)).collect():
+        got.setdefault(os.path.basename(r.file), {})[r.line_no] = r.line
+    assert got == {"signals_1.csv": {1: "head", 2: "a", 3: "", 4: "b"}, "executions_2.csv.gz": {i: str(i) for i in range(1, 5001)}}

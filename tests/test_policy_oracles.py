@@ -15,6 +15,7 @@ CASES = [
     ("purge_split", pj.purge_split, pj.PURGE_SPLIT_SQL, ["train_rows"]),
     ("regime_counts", pj.regime_counts, pj.REGIME_COUNTS_SQL, ["split", "regime"]),
     ("session_stats", pj.session_stats, pj.SESSION_STATS_SQL, ["session_hour_v1"]),
+    ("session_tags", pj.session_tags, pj.SESSION_TAGS_SQL, ["signal_id"]),
     ("atr_edges", pj.atr_edges, pj.ATR_EDGES_SQL, ["edge_1"]),
     ("bucket_assignment", pj.bucket_assignment, pj.BUCKET_ASSIGNMENT_SQL, ["signal_id"]),
     ("bucket_stats", pj.bucket_stats, pj.BUCKET_STATS_SQL, ["split", "bucket_id"]),

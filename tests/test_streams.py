@@ -9,7 +9,10 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from barwise.streaming import ingest
+from barwise.plans import model_jobs
+from barwise.plans.common import merged_signals
+from barwise.sources import tables
+from barwise.streaming import ingest, scoring
 from barwise.streaming.runner import file_stream, run_until_idle
 
 UTC = dt.timezone.utc
@@ -48,3 +51,17 @@ def test_best_scores_keep_newer_and_drop_late(spark):
     # drops rows older than the watermark of the previous micro-batch, so D is late and dropped.
     names = [(s, v) for s, _, v in got]
     assert names == [("A", 0.5), ("A", 0.7), ("A", None), ("B", 0.4), ("C", 0.8), ("C", 0.85)], names
+
+
+def test_arriving_signals_are_scored_as_in_a_batch(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    model, source, scores, ckpt = (str(tmp_path / x) for x in ("model", "in", "scores", "ckpt"))
+    model_jobs.train_forest(spark, root, model_dir=model)
+    signals = merged_signals(spark, root)
+    policy = tables.read_table(spark, root, "bucket_policy")
+    for part in (0, 1):  # the second run resumes where the first one stopped
+        signals.where(f"pmod(hash(signal_id), 2) = {part}").write.mode("append").parquet(source)
+        stream = spark.readStream.schema(signals.schema).parquet(source)
+        scoring.run_signal_scoring(stream, policy, model, scores, ckpt)
+    expected = sorted(map(tuple, model_jobs.score_rows(spark, root, model_dir=model).collect()))
+    assert sorted(map(tuple, spark.read.parquet(scores).collect())) == expected and expected
