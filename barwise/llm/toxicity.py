@@ -2,7 +2,9 @@
 
 Two zstandard dictionaries are trained, one on what is typical of toxic and one of ordinary text. Each window
 of a document is compressed with both; the difference in length says which text it is closer to. The
-differences over a document, calibrated against labels, give its score. An empty or null text scores as a
+differences over a document, calibrated against labels, give its score. The dictionaries hold only what many
+labelled texts of one class share and few of the other do, so toxic words that are rare in the labelled texts
+do not count: a text with no others scores as ordinary. An empty or null text scores as a
 document without any window that differs.
 """
 
