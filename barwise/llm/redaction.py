@@ -1,9 +1,10 @@
 """Personal data found by patterns and by what the corpus says about the words around them.
 
-E-mail addresses, IP addresses, card and phone numbers are found by pattern. A word that often stands near
-one and the same of these values, and seldom elsewhere, reveals it: when its pointwise mutual information
-with the value reaches a share of the value's own information content, the word is found too. The counts
-are taken over all distinct surroundings of all values in the corpus, so copies of a text count once.
+E-mail addresses, IP addresses, card and phone numbers are found by pattern. A word that is often in the texts
+with one and the same of these values, and seldom in others, reveals it: when its pointwise mutual information
+with the value reaches a share of the value's own information content, the word is found too, wherever it
+stands in the corpus. The counts are taken over all different texts, so exact copies count once; near copies
+count each, and are best dropped before.
 
 All work is done by DataFrame functions. A null text is empty and has no spans. Positions count code points.
 """
@@ -28,13 +29,12 @@ PATTERNS = {
 #: A text without this character has no match.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 WORD = r"\p{L}[\p{L}'-]{2,}+"
-SURROUNDING = 60
 LEAST_SUPPORT = 3
 DISCLOSED_FROM = 0.8
 
 
-def _located(text: Column, pattern: str, kind: int) -> Column:
-    """Spans (start, kind, end, value) of all matches, from the lengths of matches and of what lies between."""
+def _located(text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column] = lambda match: F.lit(True)) -> Column:
+    """Spans (start, kind, end, value) of all ``wanted`` matches, from the lengths of matches and of what lies between."""
     gaps = F.split(text, pattern, -1)
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
@@ -43,7 +43,7 @@ def _located(text: Column, pattern: str, kind: int) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["match"])
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.when(wanted(pair["match"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.struct(g.alias("gap"), m.alias("match")))
     found = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)["spans"]
@@ -91,48 +91,56 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*parts))
 
 
+def _prose(text: Column) -> Column:
+    """``text`` with blanks in the place of e-mail addresses, the only values that hold letters."""
+
+    def blank(state: Column, span: Column) -> Column:
+        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        blanks = F.repeat(F.lit(" "), span["end"] - span["start"])
+        return F.struct(span["end"].alias("at"), F.concat(state["parts"], F.array(between, blanks)).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
+    return F.when(F.contains(text, F.lit("@")), F.aggregate(_located(text, PATTERNS["email"], 0), start, blank, rest)).otherwise(text)
+
+
+def _terms(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(_prose(text), F.lit(WORD), F.lit(0)), lambda w: F.lower(w)))
+
+
 def find(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, text_key (a hash of its text), base (patterned spans) and spans (all spans)."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text")).withColumn("base", pattern_spans(F.col("text")))
-
-    def nearby(span: Column) -> Column:
-        """The value and the whole words before and after it."""
-        begin = F.greatest(span["start"] - SURROUNDING, F.lit(0))
-        before = F.substring(F.col("text"), begin + 1, span["start"] - begin)
-        after = F.substring(F.col("text"), span["end"] + 1, F.lit(SURROUNDING))
-        # a word cut by the edge of the window is left out
-        left = F.filter(_located(before, WORD, 4), lambda w: (w["start"] > 0) | (begin == 0))
-        right = F.filter(_located(after, WORD, 4), lambda w: w["end"] < SURROUNDING)
-        shift = lambda words, by: F.transform(words, lambda w: F.struct((w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("term")))
-        value = F.concat(span["kind"].cast("string"), F.lit(":"), F.lower(span["value"]))
-        return F.struct(value.alias("value"), F.xxhash64(before, after).alias("place"), F.concat(shift(left, begin), shift(right, span["end"])).alias("words"))
-
-    stored = write_and_read(rows.select("doc_id", "text_key", "base", F.transform("base", nearby).alias("nearby")), "personal-data")
-    near = stored.where(F.size("nearby") > 0).select("doc_id", "text_key", F.explode("nearby").alias("n")).select("doc_id", "text_key", "n.*")
-    terms = disclosing_terms(near)
-    told = near.select("doc_id", "text_key", "value", F.explode("words").alias("w")).select("doc_id", "text_key", "value", "w.*").join(terms, ["value", "term"])
-    span = F.struct("start", F.lit(4).alias("kind"), "end", F.col("term").alias("value"))
-    extra = told.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set(span).alias("extra"))
-    joined = stored.join(extra, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), text.alias("text"))
+    value = lambda span: F.concat(span["kind"].cast("string"), F.lit(":"), F.lower(span["value"]))
+    based = rows.withColumn("base", pattern_spans(F.col("text")))
+    terms = F.when(F.size("base") > 0, _terms(F.col("text")))
+    stored = write_and_read(based.select("doc_id", "text_key", "base", F.array_distinct(F.transform("base", value)).alias("values"), terms.alias("terms")), "personal-data")
+    words = rows.select("doc_id", "text_key", F.explode(_terms(F.col("text"))).alias("term"))
+    revealing = write_and_read(disclosing_terms(stored, words).select("term").distinct(), "revealing-terms")
+    told = words.join(revealing, "term").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set("term").alias("told"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    places = _located(_prose(F.col("text")), WORD, KINDS.index("term"), lambda w: F.array_contains("told", F.lower(w)))
+    extra = rows.join(told, same).groupBy("id", "key").agg(F.first(places).alias("extra"))
     spans = F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "extra")))
-    return joined.select("doc_id", "text_key", "base", spans.alias("spans"))
+    return stored.join(extra, same, "left").select("doc_id", "text_key", "base", spans.alias("spans"))
 
 
-def disclosing_terms(near: DataFrame) -> DataFrame:
+def disclosing_terms(valued: DataFrame, words: DataFrame) -> DataFrame:
     """(value, term) pairs where the term gives away ``DISCLOSED_FROM`` of the value's information content.
 
-    ``near`` has a row per value found, with its ``place`` (a hash of what surrounds it) and ``words``. A pair
-    counts from ``LEAST_SUPPORT`` different places on.
+    ``valued`` has every text's ``text_key`` and ``values``, and the ``terms`` of those with values; ``words``
+    has a row per text and different term. A pair counts from ``LEAST_SUPPORT`` different texts on: in a
+    single text every word of its own would reveal every value.
     """
-    places = near.groupBy("value", "place").agg(F.first("words").alias("words"))
-    total = places.groupBy().agg(F.count("*").alias("n"))
-    of_value = places.groupBy("value").agg(F.count("*").alias("n_value")).where(F.col("n_value") >= LEAST_SUPPORT)
-    words = places.select("value", F.explode(F.array_distinct(F.transform("words", lambda w: w["term"]))).alias("term"))
-    pairs = words.groupBy("value", "term").agg(F.count("*").alias("n_pair"))
-    of_term = pairs.groupBy("term").agg(F.sum("n_pair").alias("n_term"))
-    frequent = pairs.where(F.col("n_pair") >= LEAST_SUPPORT)
-    counted = frequent.join(of_value, "value").join(of_term, "term").join(F.broadcast(total))  # one row
+    texts = F.count_distinct("text_key")
+    found = valued.select("text_key", "terms", F.explode("values").alias("value"))
+    of_value = write_and_read(found.groupBy("value").agg(texts.alias("n_value")).where(F.col("n_value") >= LEAST_SUPPORT), "repeated-values")
+    pairs = found.join(of_value, "value").select("text_key", "value", "n_value", F.explode("terms").alias("term"))
+    frequent = write_and_read(pairs.groupBy("value", "n_value", "term").agg(texts.alias("n_pair")).where(F.col("n_pair") >= LEAST_SUPPORT), "frequent-pairs")
+    of_term = words.join(frequent.select("term").distinct(), "term").groupBy("term").agg(texts.alias("n_term"))
+    counted = frequent.join(of_term, "term").join(F.broadcast(valued.agg(texts.alias("n"))))  # one row
     shared = F.log2(F.col("n") * F.col("n_pair") / (F.col("n_value") * F.col("n_term")))
     return counted.where((F.col("n") > F.col("n_value")) & (shared >= DISCLOSED_FROM * F.log2(F.col("n") / F.col("n_value")))).select("value", "term")
 
