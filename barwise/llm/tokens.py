@@ -2,12 +2,14 @@
 
 Most words of a corpus repeat, so a text is first cut into pieces at places where the vocabulary's own
 splitting rule always cuts, and each distinct piece of a slice is encoded once. The ids equal those of
-``Tokenizer.encode(text, add_special_tokens=False)``; names of special tokens in a text are ordinary text.
+``Tokenizer.encode(text, add_special_tokens=False)``, where the name of an added token, as ``<|endoftext|>``,
+is that one token.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -63,10 +65,12 @@ class Encoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.model = self.tokenizer.model
+        self.added = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        names = sorted((t.encode() for t in self.added), key=len, reverse=True)  # of two at one place the longer counts
+        self.names = re.compile(b"|".join(map(re.escape, names))) if names else None
         self.letters = {b: c for b, c in _byte_letters().items() if c != chr(b)}
         self._forget()
 
@@ -75,7 +79,23 @@ class Encoder:
         self.known = pa.array([], pa.string())
         self.first, self.size, self.table = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _cuts(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Where pieces start: as ``piece_starts`` says, but each added token's name is a piece of its own."""
+        cuts = piece_starts(raw, starts)
+        data = raw.tobytes()
+        if self.names is None or not self.names.search(data):
+            return cuts
+        spans = [m.span() for a, b in zip(starts.tolist(), starts[1:].tolist()) for m in self.names.finditer(data, a, b)]
+        if not spans:
+            return cuts
+        begin, end = np.array(spans).T
+        before = np.searchsorted(begin, cuts, "left") - 1  # the last name that begins before the cut
+        inside = (before >= 0) & (cuts < end[before])
+        return np.unique(np.concatenate([cuts[~inside], begin, end[end < len(raw)]]))
+
     def _piece(self, piece: str) -> list[int]:
+        if piece in self.added:
+            return [self.added[piece]]
         word = piece[1:] if piece[:1] == " " else piece
         if word.isalpha() and (word.isascii() or max(word) < "ɐ"):  # one piece for the model as it stands
             spelt = piece.encode().decode("latin-1").translate(self.letters)
@@ -101,7 +121,7 @@ class Encoder:
 
     def encode(self, raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids with END_ID after each text, and the position of each text's first id (one more than texts)."""
-        cuts = piece_starts(raw, starts)
+        cuts = self._cuts(raw, starts)
         ends = np.append(cuts, len(raw)).astype(np.int32)
         pieces = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(raw))).dictionary_encode()
         which = self._look_up(pieces.dictionary)[np.asarray(pieces.indices)]
