@@ -42,10 +42,12 @@ class CollisionIndex:
         self.sorted = np.take_along_axis(projected.T, self.order, 1)
 
     def search(self, query: np.ndarray, k: int) -> np.ndarray:
-        """At least the ``k`` best vectors met, for an exact comparison to choose from."""
+        """The ``k`` best vectors met and all that may tie with the last, for an exact comparison to choose from."""
         length = np.linalg.norm(query)
         centre = (query / length) @ self.lines[:-1]
         single = query.astype(np.float32)
+        # two inner products in single precision may be wrong by this much together
+        margin = (len(query) + 2) * 2.0**-22 * length * self.longest
         count = np.zeros(len(self.vectors), np.uint8)
         low = high = [int(np.searchsorted(line, c)) for line, c in zip(self.sorted, centre)]
         found, scores = np.zeros(0, np.int64), np.zeros(0, np.float32)
@@ -61,9 +63,9 @@ class CollisionIndex:
             new = np.flatnonzero((count >= COLLISIONS) & ~before)
             found, scores = np.append(found, new), np.append(scores, self.vectors[new] @ single)
             if len(found) > k:
-                best = np.argpartition(-scores, k - 1)[: 2 * k + 20] if len(found) <= 2 * k + 20 else np.argpartition(-scores, 2 * k + 19)[: 2 * k + 20]
-                found, scores = found[best], scores[best]
                 kth = -np.partition(-scores, k - 1)[k - 1]
+                best = scores >= float(kth) - margin
+                found, scores = found[best], scores[best]
                 distance = np.sqrt(max(2 - 2 * float(kth) / (length * self.longest), 0))
                 if distance * REACH <= width:
                     return found
@@ -72,6 +74,15 @@ class CollisionIndex:
             width *= WIDER
 
 
+def smallest_of_equal(vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """The rows left when of equal vectors only those with the ``k`` smallest ids stay; no others can be among
+    the ``k`` best, as equal vectors tie for every query."""
+    _, group = np.unique((vectors + 0.0).view(f"V{vectors.shape[1] * vectors.itemsize}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, group))
+    first = np.searchsorted(group[order], group[order])
+    return np.sort(order[np.arange(len(order)) - first < k])
+
+
 def nearest(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
     """The ``k`` nearest vectors found for each query, a row whose vec_id is divisible by ``every``: query_id,
     rank, vec_id and score (inner product in double precision), ties to the smaller vec_id.
@@ -99,6 +110,8 @@ def nearest(embeddings: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
         if own.num_rows and asked.num_rows:
             matrix = lambda t, name: t.column(name).combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1)
             vectors, ids, copies = matrix(own, "v"), own.column("vec_id").to_numpy(), own.column("copy").to_numpy()
+            kept = smallest_of_equal(vectors, ids, k + 1)  # one may be the query itself
+            vectors, ids, copies = vectors[kept], ids[kept], copies[kept]
             index = CollisionIndex(vectors, longest)
             for query_id, copy, query in zip(asked.column("q_vec_id").to_pylist(), asked.column("q_copy").to_pylist(), matrix(asked, "q_v")):
                 found = index.search(query, k + 1)
