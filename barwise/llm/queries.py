@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwise.llm import decontamination, jaccard_join, language_model, neighbours, packing, quality, redaction, repeats, token_files, tokens, toxicity
+from barwise.llm import (alignment, decontamination, jaccard_join, language_id, language_model, neighbours, packing, quality, redaction, repeats, token_files,
+                         tokens, toxicity, whitening)
 from barwise.session import work_path
 from barwise.sources.tables import read_table
 
@@ -66,3 +67,19 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 stored vectors of largest inner product with each twentieth vector."""
     return neighbours.nearest(read_table(spark, root, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The stored vectors' whitened values along their 16 main components."""
+    return whitening.whiten(read_table(spark, root, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How every document's tokens of two vocabularies align, and how common its links are in the corpus."""
+    return alignment.link_strength(read_table(spark, root, "documents"))
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document's text, learnt from the documents whose language is stored."""
+    docs = read_table(spark, root, "documents")
+    return language_id.identify(docs, language_id.learn(docs))
