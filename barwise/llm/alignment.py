@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from barwise.llm.texts import SLICE_BYTES, slices
+from barwise.llm.texts import slices
 from barwise.llm.tokens import Encoder, _byte_letters, load_vocabulary
 from barwise.plans.common import write_and_read
 
 PIECE_MODEL = "piece_bpe_32k.model"
-PART_BYTES = 1 << 20
+CACHED_WORDS = 300_000
 ALIGNED = "doc_id long, n_a long, n_b long, groups string"
 STORED = "slice long, doc_id long, n_a long, n_b long, groups_sha256 string, links array<long>"
 
@@ -47,22 +48,21 @@ class _PlainEncoder(Encoder):
         self.added, self.names = {}, None
 
 
-def part_starts(data: np.ndarray, size: int = PART_BYTES) -> list[int]:
-    """Where a long text (with its leading space) is cut: at the first space after each ``size`` bytes that
-    follows a visible ASCII character. Both vocabularies end a token there, so the ids stay the same."""
-    starts, at = [0], size
-    while at < len(data) - 1:  # a part is more than its space
-        near, before = data[at : min(at + size, len(data) - 1)], data[at - 1 : at - 1 + size]
-        places = np.flatnonzero((near == 32) & (before[: len(near)] > 32) & (before[: len(near)] < 127))
-        if len(places):
-            at += int(places[0])
-            starts.append(at)
-        at += size
-    return starts
+def word_starts(data: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where the texts in ``data``, which start at ``first`` with a space, can be cut without changing their ids: at
+    each space after a visible ASCII character or an accented Latin letter. Both vocabularies end a token there. A
+    text's last byte is not cut off."""
+    solid = (data > 32) & (data < 127)
+    solid[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x80)
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = solid[:-1] & (data[1:] == 32)
+    cut[first[1:] - 1] = False
+    cut[first] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class Aligner:
-    """Encodes texts with both vocabularies and cuts the ids into groups."""
+    """Encodes texts with both vocabularies and cuts the ids into groups, once for each of the latest words."""
 
     def __init__(self, vocabulary: str, piece_model: bytes):
         self.a = _PlainEncoder(vocabulary)
@@ -73,60 +73,54 @@ class Aligner:
         self.bytes_a = [bytes(byte_of[c] for c in e) if all(c in byte_of for c in e) else e.encode() for e in entries]
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
-        self.size_a, self.size_b = (np.array([len(t) for t in table], np.int64) for table in (self.bytes_a, self.bytes_b))
-        self.name = [str(i) for i in range(max(len(entries), len(pieces)))]
+        self.words: dict[bytes, tuple[int, int, str, bytes] | None] = {}
 
-    def align(self, a: np.ndarray, b: list[int], data: bytes) -> tuple[int, int, str, np.ndarray] | None:
-        """The numbers of tokens, the groups as text and the linked ids (A's times 2**32 plus B's); None if a vocabulary changes ``data``."""
-        ids_a = a.tolist()
-        if b"".join([self.bytes_a[i] for i in ids_a]) != data or b"".join([self.bytes_b[i] for i in b]) != data:
+    def align(self, a: list[int], b: list[int], data: bytes) -> tuple[int, int, str, bytes] | None:
+        """The numbers of tokens, the groups as text and the linked ids (A's times 2**32 plus B's, packed); None if a
+        vocabulary changes ``data``."""
+        own_a, own_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        if b"".join(own_a) != data or b"".join(own_b) != data:
             return None
-        b_array = np.array(b, np.int64)
-        end_a = dict(zip(np.cumsum(self.size_a[a]).tolist(), range(1, len(a) + 1)))
-        end_b = dict(zip(np.cumsum(self.size_b[b_array]).tolist(), range(1, len(b) + 1)))
-        common = sorted(end_a.keys() & end_b.keys())
-        last_a, last_b = [end_a[e] for e in common], [end_b[e] for e in common]
-        names_a, names_b = [self.name[i] for i in ids_a], [self.name[i] for i in b]
+        end_a = dict(zip(accumulate(map(len, own_a)), range(1, len(a) + 1)))
+        end_b = dict(zip(accumulate(map(len, own_b)), range(1, len(b) + 1)))
         i = j = 0
-        groups = []
-        for p, q in zip(last_a, last_b):
-            groups.append(f"{names_a[i] if p == i + 1 else ','.join(names_a[i:p])}|{names_b[j] if q == j + 1 else ','.join(names_b[j:q])}")
+        groups, links = [], []
+        for end in sorted(end_a.keys() & end_b.keys()):
+            p, q = end_a[end], end_b[end]
+            groups.append(f"{','.join(map(str, a[i:p]))}|{','.join(map(str, b[j:q]))}")
+            links.append(a[p - 1] << 32 | b[q - 1])  # no token is without bytes, so only a group's last two end together
             i, j = p, q
-        # no token is without bytes, so of each group only the two last tokens end together
-        links = (a[np.array(last_a) - 1].astype(np.int64) << 32) | b_array[np.array(last_b) - 1]
-        return len(a), len(b), ";".join(groups), links
-
-    def texts(self, raw: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, list[str], list[np.ndarray]]]:
-        """For each text of a slice: the numbers of its tokens, and its groups and links part by part."""
+        return len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes()
+
+    def _look_up(self, words: list[bytes]) -> list[tuple[int, int, str, bytes] | None]:
+        """``align`` of each word; new ones are encoded together."""
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        new = [w for w in words if w not in self.words]
+        if new:
+            ids, at = self.a.encode(np.frombuffer(b"".join(new), np.uint8), np.cumsum([0, *map(len, new)]))
+            ids, at = ids.tolist(), at.tolist()
+            pieces = self.b.encode([w[1:].decode() for w in new], num_threads=1)  # the model adds the space itself
+            self.words.update((w, self.align(ids[at[k] : at[k + 1] - 1], pieces[k], w)) for k, w in enumerate(new))
+        return [self.words[w] for w in words]
+
+    def texts(self, raw: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, str, np.ndarray]]:
+        """For each text of a slice: the numbers of its tokens, its groups and its links."""
         filled = np.diff(starts) > 0
-        spaced = np.insert(raw, starts[:-1][filled], 32)
+        data = np.insert(raw, starts[:-1][filled], 32)
         first = starts + np.append(0, np.cumsum(filled))
-        cuts = [low + c for low, high in zip(first[:-1].tolist(), first[1:].tolist()) if high > low for c in part_starts(spaced[low:high])]
-        parts = self._parts(spaced, np.array([*cuts, len(spaced)]))
-        in_text = np.diff(np.searchsorted(cuts, first)).tolist()
-        for count in in_text:
-            n_a, n_b, groups, links = 0, 0, [], []
-            aligned = [next(parts) for _ in range(count)]
-            if None not in aligned:
-                for own_a, own_b, text, pairs in aligned:
-                    n_a, n_b = n_a + own_a, n_b + own_b
-                    groups.append(text)
-                    links.append(pairs)
-            yield n_a, n_b, groups, links
-
-    def _parts(self, data: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[int, int, str, np.ndarray] | None]:
-        """``align`` of each part, encoded together in runs of about SLICE_BYTES."""
-        k = 0
-        while k < len(cuts) - 1:
-            end = max(k + 1, int(np.searchsorted(cuts, cuts[k] + SLICE_BYTES, "right")) - 1)
-            own = cuts[k : end + 1] - cuts[k]
-            run = data[cuts[k] : cuts[end]]
-            ids, at = self.a.encode(run, own)
-            whole = [run[low:high].tobytes() for low, high in zip(own[:-1].tolist(), own[1:].tolist())]
-            pieces = self.b.encode([w[1:].decode() for w in whole], num_threads=1)  # the model adds the space itself
-            for j, (w, b) in enumerate(zip(whole, pieces)):
-                yield self.align(ids[at[j] : at[j + 1] - 1], b, w)
-            k = end
+        cuts = word_starts(data, first) if len(data) else np.zeros(0, np.int64)
+        words = pa.Array.from_buffers(pa.binary(), len(cuts), [None, pa.py_buffer(np.append(cuts, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+        aligned = self._look_up(words.dictionary.to_pylist())
+        which = words.indices.to_numpy().tolist()
+        ends = np.searchsorted(cuts, first).tolist()
+        for low, high in zip(ends, ends[1:]):
+            own = [aligned[k] for k in which[low:high]]
+            if not own or None in own:
+                yield 0, 0, "", np.zeros(0, np.int64)
+            else:
+                n_a, n_b, groups, links = zip(*own)
+                yield sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
 def align_tokens(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataFrame:
@@ -136,7 +130,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataFr
         aligner = Aligner(vocabulary, piece_model)
         for batch in batches:
             for rows, raw, starts in slices(batch):
-                found = [(n_a, n_b, ";".join(groups)) for n_a, n_b, groups, _ in aligner.texts(raw, starts)]
+                found = [text[:3] for text in aligner.texts(raw, starts)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.string())))], ["doc_id", "n_a", "n_b", "groups"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, ALIGNED)
@@ -152,10 +146,7 @@ def _stored_links(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataF
             for rows, raw, starts in slices(batch):
                 columns: tuple[list, ...] = ([], [], [], [])
                 for n_a, n_b, groups, links in aligner.texts(raw, starts):
-                    digest = sha256()
-                    for k, text in enumerate(groups):
-                        digest.update((";" if k else "").encode() + text.encode())
-                    for column, value in zip(columns, (n_a, n_b, digest.hexdigest() if groups else "", np.concatenate(links) if links else np.zeros(0, np.int64))):
+                    for column, value in zip(columns, (n_a, n_b, sha256(groups.encode()).hexdigest() if groups else "", links)):
                         column.append(value)
                 ends = np.cumsum([0, *map(len, columns[3])]).astype(np.int32)
                 links = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(columns[3])))

@@ -106,10 +106,13 @@ def learn(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     They are taken in the order of a hash of their id, so the sample is the same on every run.
     """
     usable = docs.where(F.col("lang").isNotNull() & ~held_out() & F.col("doc_id").isNotNull() & _has_letter()).select("lang", "doc_id", "text")
-    ids = usable.select("lang", "doc_id").distinct()
-    each = max(rows // max(usable.select("lang").distinct().count(), 1), 1)
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = ids.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= each)
+    ids = usable.select("lang", "doc_id").distinct().withColumn("hash", F.xxhash64("doc_id"))
+    sizes = ids.groupBy("lang").agg(F.count("*").alias("size")).checkpoint()
+    each = max(rows // max(sizes.count(), 1), 1)
+    # of a language with many documents only those of low hash are ordered, about four times as many as are taken
+    low = F.shiftrightunsigned("hash", 32) * F.col("size") < F.lit(4.0 * (each + 16) * 2**32)
+    first = Window.partitionBy("lang").orderBy(F.shiftrightunsigned("hash", 32), "doc_id")
+    chosen = ids.join(F.broadcast(sizes), "lang").where(low).withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= each).select("lang", "doc_id", "nth")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

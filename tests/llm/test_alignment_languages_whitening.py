@@ -65,9 +65,7 @@ def plain_alignment(texts) -> list[tuple[int, int, list[tuple[list[int], list[in
     return out
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 20, 40])
-def test_links_and_their_counts(spark, monkeypatch, part_bytes):
-    monkeypatch.setattr(alignment.part_starts, "__defaults__", (part_bytes,))
+def test_links_and_their_counts(spark):
     texts = odd_texts()
     texts += texts[8:12]
     expected = plain_alignment(texts)
@@ -89,10 +87,9 @@ def test_links_and_their_counts(spark, monkeypatch, part_bytes):
     assert alignment.link_strength(docs.limit(0)).count() == 0
 
 
-def test_long_texts_are_cut_where_tokens_end():
-    data = np.frombuffer(b" " + b"ab cd" * 50 + b"x" * 500, np.uint8)
-    cuts = alignment.part_starts(data, 20)
-    assert cuts[0] == 0 and len(cuts) > 5 and all(data[c] == 32 and data[c - 1] != 32 for c in cuts[1:])
+def test_texts_are_cut_at_words():
+    data, first = np.frombuffer(" ab  c é\n d   fin ".encode(), np.uint8), np.array([0, 14, 19])
+    assert alignment.word_starts(data, first).tolist() == [0, 3, 6, 12, 14]
 
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "tu", "ne"], "bb": ["sch", "ver", "ung", "ein", "ach"], "cc": ["ção", "que", "mente", "os", "ía"]}
