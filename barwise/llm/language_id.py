@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.llm.texts import IS_SPACE, slices
+from barwise.plans.common import write_and_read
 
 BINS = 1 << 16
 LONGEST = 4
@@ -107,10 +108,10 @@ def learn(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     """
     usable = docs.where(F.col("lang").isNotNull() & ~held_out() & F.col("doc_id").isNotNull() & _has_letter()).select("lang", "doc_id", "text")
     ids = usable.select("lang", "doc_id").distinct().withColumn("hash", F.xxhash64("doc_id"))
-    sizes = ids.groupBy("lang").agg(F.count("*").alias("size")).checkpoint()
+    sizes = write_and_read(ids.groupBy("lang").agg(F.count("*").alias("size")), "languages")
     each = max(rows // max(sizes.count(), 1), 1)
     # of a language with many documents only those of low hash are ordered, about four times as many as are taken
-    low = F.shiftrightunsigned("hash", 32) * F.col("size") < F.lit(4.0 * (each + 16) * 2**32)
+    low = F.shiftrightunsigned("hash", 32) * F.col("size").cast("double") < F.lit(4.0 * (each + 16) * 2**32)
     first = Window.partitionBy("lang").orderBy(F.shiftrightunsigned("hash", 32), "doc_id")
     chosen = ids.join(F.broadcast(sizes), "lang").where(low).withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= each).select("lang", "doc_id", "nth")
 
