@@ -12,6 +12,7 @@ character U+2581, which B uses for the space), have no tokens. Repeated rows cou
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from hashlib import sha256
 from itertools import accumulate
@@ -28,7 +29,8 @@ from barwise.llm.tokens import Encoder, _byte_letters, load_vocabulary
 from barwise.plans.common import write_and_read
 
 PIECE_MODEL = "piece_bpe_32k.model"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+TEXT_BYTES = 2 << 20  # handled together: about 100 bytes of memory per byte
 ALIGNED = "doc_id long, n_a long, n_b long, groups string"
 STORED = "slice long, doc_id long, n_a long, n_b long, groups_sha256 string, links array<long>"
 
@@ -73,6 +75,7 @@ class Aligner:
         self.bytes_a = [bytes(byte_of[c] for c in e) if all(c in byte_of for c in e) else e.encode() for e in entries]
         pieces = range(self.b.get_piece_size())
         self.bytes_b = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode() for i in pieces]
+        self.name = [str(i) for i in range(max(len(entries), len(pieces)))]
         self.words: dict[bytes, tuple[int, int, str, bytes] | None] = {}
 
     def align(self, a: list[int], b: list[int], data: bytes) -> tuple[int, int, str, bytes] | None:
@@ -83,14 +86,15 @@ class Aligner:
             return None
         end_a = dict(zip(accumulate(map(len, own_a)), range(1, len(a) + 1)))
         end_b = dict(zip(accumulate(map(len, own_b)), range(1, len(b) + 1)))
+        name = self.name
         i = j = 0
-        groups, links = [], []
+        groups, links = [], array("q")
         for end in sorted(end_a.keys() & end_b.keys()):
             p, q = end_a[end], end_b[end]
-            groups.append(f"{','.join(map(str, a[i:p]))}|{','.join(map(str, b[j:q]))}")
+            groups.append(f"{name[a[i]]}|{name[b[j]]}" if p == i + 1 and q == j + 1 else f"{','.join([name[k] for k in a[i:p]])}|{','.join([name[k] for k in b[j:q]])}")
             links.append(a[p - 1] << 32 | b[q - 1])  # no token is without bytes, so only a group's last two end together
             i, j = p, q
-        return len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes()
+        return len(a), len(b), ";".join(groups), links.tobytes()
 
     def _look_up(self, words: list[bytes]) -> list[tuple[int, int, str, bytes] | None]:
         """``align`` of each word; new ones are encoded together."""
@@ -129,7 +133,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabulary, piece_model)
         for batch in batches:
-            for rows, raw, starts in slices(batch):
+            for rows, raw, starts in slices(batch, size=TEXT_BYTES):
                 found = [text[:3] for text in aligner.texts(raw, starts)]
                 yield pa.RecordBatch.from_arrays([rows.column(0), *(pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.string())))], ["doc_id", "n_a", "n_b", "groups"])
 
@@ -143,7 +147,7 @@ def _stored_links(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataF
         aligner = Aligner(vocabulary, piece_model)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for rows, raw, starts in slices(batch):
+            for rows, raw, starts in slices(batch, size=TEXT_BYTES):
                 columns: tuple[list, ...] = ([], [], [], [])
                 for n_a, n_b, groups, links in aligner.texts(raw, starts):
                     for column, value in zip(columns, (n_a, n_b, sha256(groups.encode()).hexdigest() if groups else "", links)):
