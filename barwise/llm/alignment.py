@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 from itertools import accumulate
 
@@ -127,11 +128,17 @@ class Aligner:
                 yield sum(n_a), sum(n_b), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
 
 
+@lru_cache(maxsize=1)
+def shared_aligner(vocabulary: str, piece_model: bytes) -> Aligner:
+    """One aligner for all tasks that a worker process runs, so that each knows the words of the earlier ones."""
+    return Aligner(vocabulary, piece_model)
+
+
 def align_tokens(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataFrame:
     """Per document: how many tokens each vocabulary makes of it, and the groups, as ``a1,a2|b1;a3|b2,b3``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(vocabulary, piece_model)
+        aligner = shared_aligner(vocabulary, piece_model)
         for batch in batches:
             for rows, raw, starts in slices(batch, size=TEXT_BYTES):
                 found = [text[:3] for text in aligner.texts(raw, starts)]
@@ -144,7 +151,7 @@ def _stored_links(docs: DataFrame, vocabulary: str, piece_model: bytes) -> DataF
     """Each document's links and its groups' checksum, with the number of the slice of texts it was read in."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(vocabulary, piece_model)
+        aligner = shared_aligner(vocabulary, piece_model)
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for rows, raw, starts in slices(batch, size=TEXT_BYTES):
