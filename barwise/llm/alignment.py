@@ -30,7 +30,7 @@ from barwise.llm.tokens import Encoder, _byte_letters, load_vocabulary
 from barwise.plans.common import write_and_read
 
 PIECE_MODEL = "piece_bpe_32k.model"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 TEXT_BYTES = 2 << 20  # handled together: about 100 bytes of memory per byte
 ALIGNED = "doc_id long, n_a long, n_b long, groups string"
 STORED = "slice long, doc_id long, n_a long, n_b long, groups_sha256 string, links array<long>"
