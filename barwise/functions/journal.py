@@ -6,7 +6,7 @@ malformed input, where Spark's ``decode`` raises); line splitting and pattern ma
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,6 @@ from pyspark.sql.functions import pandas_udf
 from barwise.operators.gate import latest_scores
 
 DEFAULT_MARKER = "SFG AiGate"
-DIGITS, WORD, FLAG = "[0-9.]+", r"\S+", "true|false"
 
 
 def _decoder(marker: str):
@@ -47,39 +46,71 @@ def read_journals(journal_files: DataFrame, marker: str = DEFAULT_MARKER) -> Dat
             .select("file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line"))
 
 
-def _fields(*groups: tuple[str, ...]) -> str:
-    """A pattern for ``key=value`` fields in logged order; the fields of a group follow one another directly."""
-    value = {"score": DIGITS, "thr_eff": DIGITS, "allow": FLAG, "shadow": FLAG}
-    return ".*".join(" ".join(f"{key}=({value.get(key, WORD)})" for key in group) for group in groups)
+def _words_after(text: str) -> Column:
+    """The space-separated words that follow the first ``text`` in the line, NULL where it has none."""
+    return F.split(F.get(F.split("line", rf"\Q{text}\E", 2), 1), " ")
 
 
-def parse_gate_journal(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
-    """Typed gate events: decision, block, mock and balance rows (a line can give several kinds)."""
-    line = F.col("line")
-    start = re.escape(marker) + ": signal_id="
-    dec = start + ".* " + _fields(("score", "bucket", "thr_eff"), ("allow", "shadow"), ("reason",))
-    mock = "tester MOCK " + _fields(("score", "thr_eff"))
-    bal = f"final balance ({DIGITS})"
+def _value(words: str, place: Column | int, key: str) -> Column:
+    """The value of the word ``key=value`` at a place; NULL if another word stands there or the value is empty."""
+    word = F.get(F.col(words), F.lit(place) if isinstance(place, int) else place)
+    return F.when(word.startswith(f"{key}=") & ~word.rlike(r"\s") & (F.length(word) > len(key) + 1), F.substr(word, F.lit(len(key) + 2)))
+
+
+def _number(text: Column) -> Column:
+    """The digits and dots that a text starts with, NULL if it starts with neither."""
+    return F.nullif(F.regexp_extract(text, "^[0-9.]+", 0), F.lit(""))
+
+
+def _only_number(text: Column) -> Column:
+    return F.when(F.translate(text, "0123456789.", "") == "", text)
+
+
+def _flag(text: Column) -> Column:
+    return F.when(text.startswith("true"), F.lit(True)).when(text.startswith("false"), F.lit(False))
 
-    def num(p: str, i: int) -> Column:
-        return F.regexp_extract(line, p, i).try_cast("double")
 
+def _last_place(words: str, before: Column, found: Callable[[Column], Column]) -> Column:
+    """The last place earlier than ``before`` where ``found`` holds, NULL if there is none."""
+    places = F.sequence(F.lit(0), F.size(words) - 1)
+    return F.when(F.col(words).isNotNull(), F.array_max(F.filter(places, lambda i: (i < before) & F.coalesce(found(i), F.lit(False)))))
+
+
+def parse_gate_journal(lines: DataFrame, marker: str = DEFAULT_MARKER) -> DataFrame:
+    """Typed gate events: decision, block, mock and balance rows (a line can give several kinds).
+
+    A decision names, after its signal id, the score, bucket and threshold side by side, later the two flags side by
+    side, and later a reason. Other fields may stand between; of repeated fields the last count.
+    """
+    found = (lines.select("file", "line_no", "line", _words_after(f"{marker}: signal_id=").alias("gate"),
+                          _words_after("tester MOCK ").alias("mock"), _words_after("final balance ").alias("final"))
+             .withColumn("why", _last_place("gate", F.size("gate"), lambda i: _value("gate", i, "reason").isNotNull()))
+             .withColumn("flags", _last_place("gate", F.col("why") - 1, lambda i: _value("gate", i, "allow").isin("true", "false")
+                                              & _flag(_value("gate", i + 1, "shadow")).isNotNull()))
+             .withColumn("scores", _last_place("gate", F.col("flags") - 2, lambda i: _only_number(_value("gate", i, "score")).isNotNull()
+                                               & _value("gate", i + 1, "bucket").isNotNull()
+                                               & _number(_value("gate", i + 2, "thr_eff")).isNotNull())))
+    scores, flags = F.col("scores"), F.col("flags")
+    event = "kind string, signal_id string, score double, bucket_id string, thr_eff double, allow boolean, shadow boolean, reason string, balance double"
+    names = [field.split(" ")[0] for field in event.split(", ")]
+
+    def row(kind: str, **values: Column) -> Column:
+        every = {"kind": F.lit(kind), **values}
+        return F.struct(*[every.get(n, F.lit(None)).alias(n) for n in names]).cast(f"struct<{event.replace(' ', ':').replace(',:', ',')}>")
+
+    mock_score, mock_threshold = _only_number(_value("mock", 0, "score")), _number(_value("mock", 1, "thr_eff"))
+    balance = _number(F.get("final", 0))
     kinds = F.array_compact(F.array(
-        F.when(line.rlike(dec), F.lit("decision")), F.when(line.contains("FILTER BLOCK"), F.lit("block")),
-        F.when(line.rlike(mock), F.lit("mock")), F.when(line.rlike(bal), F.lit("balance"))))
-    ev = lines.select("file", "line_no", "line", F.explode(kinds).alias("kind"))
-    k = F.col("kind")
-    null_d, null_s, null_b = F.lit(None).cast("double"), F.lit(None).cast("string"), F.lit(None).cast("boolean")
-    return ev.select(
-        "file", "line_no", "kind",
-        F.when(k == "decision", F.regexp_extract(line, start + "([^ ]*)", 1)).otherwise(null_s).alias("signal_id"),
-        F.when(k == "decision", num(dec, 1)).when(k == "mock", num(mock, 1)).otherwise(null_d).alias("score"),
-        F.when(k == "decision", F.regexp_extract(line, dec, 2)).otherwise(null_s).alias("bucket_id"),
-        F.when(k == "decision", num(dec, 3)).when(k == "mock", num(mock, 2)).otherwise(null_d).alias("thr_eff"),
-        F.when(k == "decision", F.regexp_extract(line, dec, 4) == "true").otherwise(null_b).alias("allow"),
-        F.when(k == "decision", F.regexp_extract(line, dec, 5) == "true").otherwise(null_b).alias("shadow"),
-        F.when(k == "decision", F.regexp_extract(line, dec, 6)).otherwise(null_s).alias("reason"),
-        F.when(k == "balance", num(bal, 1)).otherwise(null_d).alias("balance"))
+        F.when(scores.isNotNull(), row(
+            "decision", signal_id=F.get("gate", 0), score=_value("gate", scores, "score").try_cast("double"),
+            bucket_id=_value("gate", scores + 1, "bucket"), thr_eff=_number(_value("gate", scores + 2, "thr_eff")).try_cast("double"),
+            allow=_flag(_value("gate", flags, "allow")), shadow=_flag(_value("gate", flags + 1, "shadow")),
+            reason=_value("gate", F.col("why"), "reason"))),
+        F.when(F.col("line").contains("FILTER BLOCK"), row("block")),
+        F.when(mock_score.isNotNull() & mock_threshold.isNotNull(),
+               row("mock", score=mock_score.try_cast("double"), thr_eff=mock_threshold.try_cast("double"))),
+        F.when(balance.isNotNull(), row("balance", balance=balance.try_cast("double")))))
+    return found.select("file", "line_no", F.explode(kinds).alias("event")).select("file", "line_no", "event.*")
 
 
 def journal_summary(files: DataFrame, lines: DataFrame, marker: str = DEFAULT_MARKER,

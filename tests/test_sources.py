@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwise import schemas
-from barwise.functions import journal, payloads
+from barwise.functions import formats, journal, payloads
 from barwise.plans import io_jobs
 from barwise.sources import logs, merge
 
@@ -32,7 +32,7 @@ def lines_df(spark, rows):
 def test_signal_log_rules(spark):
     f = "logs/EURUSD/signals_EURUSD_M5_20260302.csv"
     rows = [(f, 1, "\ufeff" + SIG_HEADER), (f, 2, signal_line(flag="YES")), (f, 3, signal_line(version="3", sid="b")),
-            (f, 4, signal_line(price="abc", sid="c")), (f, 5, ",".join(signal_line(sid="d").split(",")[:10])),
+            (f, 4, signal_line(price="1.5d", sid="c")), (f, 5, ",".join(signal_line(sid="d").split(",")[:10])),
             (f, 6, signal_line(flag="y", ts="2026-03-02 10:00", symbol=" EURUSD ")), (f, 7, ""),
             (f, 2, signal_line(flag="YES"))]  # the repeated line (same file and line_no) is a copy
     bad = "logs/X/signals_X_M5_20260302.csv"
@@ -127,25 +127,35 @@ def test_exported_signal_lines_parse_back(spark, data_dir):
 
 def test_journal_decoding(spark):
     # Made-up tester journal text for the test.
-    text = "a\tSFG AiGate: signal_id=X lots=3 score=0.2100 bucket=q4_high|trend_long thr_eff=0.6300 " \
-           "note=none allow=false shadow=true seen=7 reason=shadow\r\n" \
-           "b\tFILTER BLOCK\nc\ttester MOCK score=0.70 thr_eff=0.63\rd\tfinal balance 4855.80\r\n"
+    text = "1\tSFG AiGate: signal_id=NOK-7 score=0.5 bucket=chop thr_eff=0.4 hint=low score=0.125 bucket=q2|chop thr_eff=0.55 " \
+           "allow=true shadow=false took=3ms reason=ok\r\n2\tFILTER BLOCK, final balance 310.5 USD\n" \
+           "3\ttester MOCK score=0.9 thr_eff=0.8\r4\tfinal balance 12.25\r\n" \
+           "5\tSFG AiGate: signal_id=NOK-8 bucket=chop score=0.5 thr_eff=0.4 allow=true shadow=false reason=order\n" \
+           "6\tSFG AiGate: signal_id=NOK-9 score=0.5 bucket=chop thr_eff=0.4 allow=maybe shadow=false reason=flag\n"
     utf16 = b"\xff\xfe" + text.encode("utf-16-le") + b"\x00"   # BOM and an odd trailing byte
-    utf8 = text.replace("final balance 4855.80", "final balance 5000.00").encode("utf-8") + b"\xff"
-    files = spark.createDataFrame([("f16", bytearray(utf16)), ("f8", bytearray(utf8))], "file string, content binary")
+    utf8 = text.replace("12.25", "99").encode("utf-8") + b"\xff"
+    files = spark.createDataFrame([("wide", bytearray(utf16)), ("narrow", bytearray(utf8)), ("none", bytearray(b""))], "file string, content binary")
     lines = journal.read_journals(files)
     by_file = {}
-    for r in lines.collect():
+    for r in lines.orderBy("line_no").collect():
         by_file.setdefault(r.file, []).append(r.line)
-    assert len(by_file["f8"]) == 5 and by_file["f8"][3] == "d\tfinal balance 5000.00" and by_file["f8"][4] == "\ufffd"
-    assert len(by_file["f16"]) == 5 and by_file["f16"][0].startswith("a\tSFG") and by_file["f16"][-1] == "\ufffd"
-    events = {(r.file, r.kind): r for r in journal.parse_gate_journal(lines).collect()}
-    d = events[("f16", "decision")]
-    assert (d.signal_id, d.score, d.bucket_id, d.thr_eff, d.allow, d.shadow, d.reason) == \
-        ("X", 0.21, "q4_high|trend_long", 0.63, False, True, "shadow")
-    summary = {r.file: r for r in journal.journal_summary(files, lines).collect()}
-    assert (summary["f16"].decisions, summary["f16"].blocks, summary["f16"].mock_score, summary["f16"].final_balance) == \
-        (1, 1, 0.70, 4855.80)
+    assert len(by_file["narrow"]) == len(by_file["wide"]) == 7 and "none" not in by_file
+    assert by_file["narrow"][3] == "4\tfinal balance 99" and by_file["narrow"][6] == by_file["wide"][6] == "\ufffd"
+    events = {(r.file, r.line_no, r.kind): tuple(r)[3:] for r in journal.parse_gate_journal(lines).collect()}
+    none = (None,) * 7
+    assert {k[1:]: v for k, v in events.items() if k[0] == "wide"} == {
+        (1, "decision"): ("NOK-7", 0.125, "q2|chop", 0.55, True, False, "ok", None),
+        (2, "block"): (None, *none), (2, "balance"): (*none, 310.5),
+        (3, "mock"): (None, 0.9, None, 0.8, None, None, None, None), (4, "balance"): (*none, 12.25)}
+    summary = {r.file: tuple(r)[1:] for r in journal.journal_summary(files, lines).collect()}
+    assert summary == {"wide": (1, 1, 1, 0.9, 0.8, 12.25), "narrow": (1, 1, 1, 0.9, 0.8, 99.0), "none": (0, 0, 0, None, None, None)}
+
+
+def test_number_texts(spark):
+    texts = {"1.5": 1.5, " -2 ": -2.0, "+.5e1": 5.0, "7.": 7.0, "1.5d": None, "2f": None, "0x1p3": None, "": None, "abc": None, "1,5": None, "1e400": float("inf"), "Infinity": float("inf")}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", formats.parse_double(F.col("t")).alias("x")).collect()
+    assert {r.t: r.x for r in got} == texts
+    assert spark.createDataFrame([("NaN",)], "t string").select(F.isnan(formats.parse_double(F.col("t")))).first()[0]
 
 
 def test_gate_agreement_against_plain_loop(spark):
@@ -194,7 +204,7 @@ def test_gate_agreement_against_plain_loop(spark):
 def test_payload_parsing(spark):
     # Made-up scoring requests and replies for the test.
     full = {k: 1.0 for k in schemas.NUMERIC_FEATURES} | {k: "False" for k in schemas.FLAG_FEATURES} | \
-        {"symbol": "EURUSD", "tf": "PERIOD_M5", "bar_time": 1772445600, "close1": "abc", "extra": 1}
+        {"symbol": "EURUSD", "tf": "PERIOD_M5", "bar_time": 1772445600, "close1": "1.5d", "extra": 1}
     calls = spark.createDataFrame([
         (1, json.dumps(full), 200, '{"score":0.21,"threshold":0.63,"would_allow":false,"bucket_id":"q4_high|trend_long","risk_multiplier":1.0}'),
         (2, json.dumps({"symbol": "EURUSD"}), 422, '{"detail": "missing"}'),
