@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwise import schemas
 from barwise.operators import dataset as ds
-from barwise.operators import quality
+from barwise.operators import outcomes, quality
 from barwise.plans.common import merged_executions, merged_signals, write_and_read
 from barwise.session import use_utc
 from barwise.sources import merge, tables
@@ -105,6 +105,20 @@ SELECT s.signal_id, s.ts_gmt, s.symbol, s.would_trade,
        e.sl, e.tp, e.ts_gmt AS order_ts_gmt
 FROM merged_signals s LEFT JOIN merged_executions e USING (signal_id)"""
 
+FIRST_TOUCH_CTE = """bars AS (SELECT symbol, tf, bar_time, max(high1) AS high, min(low1) AS low FROM merged_signals GROUP BY ALL),
+first_touch AS (
+  SELECT signal_id, CASE WHEN plus_1r_price IS NULL THEN NULL WHEN b.bar_time IS NULL THEN 'none' WHEN b.plus AND b.minus THEN 'both'
+                         WHEN b.plus THEN 'plus_1r' ELSE 'minus_1r' END AS outcome, b.bar_time AS touch_bar_time
+  FROM dataset d LEFT JOIN LATERAL (
+    SELECT bar_time, plus, minus FROM (
+      SELECT x.bar_time, CASE WHEN upper(trim(d.fill_side)) = 'BUY' THEN x.high >= d.plus_1r_price ELSE x.low <= d.plus_1r_price END AS plus,
+             CASE WHEN upper(trim(d.fill_side)) = 'BUY' THEN x.low <= d.minus_1r_price ELSE x.high >= d.minus_1r_price END AS minus
+      FROM bars x WHERE x.symbol = d.symbol AND x.tf = d.tf AND x.bar_time > d.bar_time)
+    WHERE plus OR minus ORDER BY bar_time LIMIT 1) b ON TRUE
+  WHERE d.y_has_fill)"""
+FIRST_TOUCH_LABELS_SQL = f"""WITH {DATASET_CTE}, {FIRST_TOUCH_CTE}
+SELECT *, CASE outcome WHEN 'plus_1r' THEN 1.0 WHEN 'minus_1r' THEN 0.0 END AS hit_plus_1r_before_minus_1r FROM first_touch"""
+
 
 def merge_signal_loads(spark: SparkSession, root: str) -> DataFrame:
     """Merge all signal loads into the signals table (first eligible row per signal_id wins).
@@ -160,6 +174,13 @@ def r_geometry_labels(spark: SparkSession, root: str) -> DataFrame:
     return ds.r_geometry_labels(labelled_dataset(spark, root))
 
 
+def first_touch_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Whether price reached +1R or -1R first after each filled trade, however long that took."""
+    signals = merged_signals(spark, root)
+    dataset = write_and_read(ds.build_dataset(signals, merged_executions(spark, root)), "dataset")
+    return outcomes.first_touch_labels(dataset, signals)
+
+
 def source_counts(spark: SparkSession, root: str) -> DataFrame:
     return ds.source_counts(merged_signals(spark, root, columns=["signal_id", "would_trade"]),
                             merged_executions(spark, root, keep_lineage=False, columns=["deal_ticket"]))

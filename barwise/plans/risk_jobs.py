@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from barwise.functions.payloads import parse_score_responses
 from barwise.operators import cooldown as cd
-from barwise.operators import gate
-from barwise.operators import risk
+from barwise.operators import gate, outcomes, risk
 from barwise.operators.buckets import resolve_policy as resolve_bucket_policy
 from barwise.operators.signals import without_startup_rows
 from barwise.plans import dataset_jobs
@@ -114,6 +113,29 @@ FROM merged_signals s LEFT JOIN spans p
   ON p.symbol = s.symbol AND p.open_ts < s.ts_gmt AND (p.close_ts IS NULL OR p.close_ts > s.ts_gmt)
 WHERE s.would_trade GROUP BY s.signal_id, s.symbol, s.ts_gmt"""
 
+POSITION_OUTCOMES_CTE = """quotes AS (
+  SELECT symbol, ts, bid, ask, row_number() OVER (PARTITION BY symbol ORDER BY ts, seq, recv_ts, bid, ask) AS place FROM ticks
+  WHERE CAST(bid AS VARCHAR) NOT IN ('nan', '-nan') AND CAST(ask AS VARCHAR) NOT IN ('nan', '-nan') AND bid > 0 AND ask >= bid),
+closed AS (SELECT *, upper(trim(side)) = 'BUY' AS buy FROM position_spans WHERE close_ts >= open_ts AND upper(trim(side)) IN ('BUY', 'SELL')),
+ends AS (
+  SELECT c.*, (SELECT max(place) FROM quotes q WHERE q.symbol = c.symbol AND q.ts <= c.open_ts) AS first,
+         (SELECT max(place) FROM quotes q WHERE q.symbol = c.symbol AND q.ts <= c.close_ts) AS last FROM closed c),
+entries AS (SELECT e.*, CASE WHEN buy THEN q.ask ELSE q.bid END AS entry_price
+            FROM ends e LEFT JOIN quotes q ON q.symbol = e.symbol AND q.place = e.first),
+moves AS (
+  SELECT e.position_id, q.place = e.last AS at_exit, CASE WHEN buy THEN q.bid ELSE q.ask END AS price,
+         CASE WHEN buy THEN q.bid - entry_price ELSE entry_price - q.ask END AS move
+  FROM entries e JOIN quotes q ON q.symbol = e.symbol AND q.place BETWEEN e.first AND e.last),
+summed AS (SELECT position_id, max(price) FILTER (WHERE at_exit) AS exit_price, max(move) FILTER (WHERE at_exit) AS gain,
+                  greatest(max(move), 0) AS best, greatest(max(-move), 0) AS worst FROM moves GROUP BY position_id),
+outcomes AS (
+  SELECT e.position_id, e.account, e.magic, e.close_ts, entry_price, exit_price, CASE WHEN point > 0 THEN gain / point END AS pnl_points,
+         gain * volume * contract_size * quote_to_account AS pnl_money, CASE WHEN point > 0 THEN best / point END AS mfe_points,
+         CASE WHEN point > 0 THEN worst / point END AS mae_points
+  FROM entries e LEFT JOIN summed USING (position_id) LEFT JOIN instruments i ON i.symbol = e.symbol)"""
+POSITION_OUTCOMES_SQL = f"""WITH {POSITION_OUTCOMES_CTE}
+SELECT position_id, entry_price, exit_price, pnl_points, pnl_money, mfe_points, mae_points FROM outcomes"""
+
 EXPOSURE_TIMELINE_SQL = """WITH spans AS (
   SELECT *, upper(trim(side)) AS s_side, coalesce(CAST(volume AS DOUBLE), 0) AS lots FROM position_spans
   WHERE close_ts IS NULL OR close_ts > open_ts),
@@ -219,6 +241,12 @@ def position_caps(spark: SparkSession, root: str, magic: int = risk.DEFAULT_MAGI
                                                                           "passed", "reason")
 
 
+def position_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Profit and largest moves of every closed position, from the quotes while it was open."""
+    use_utc(spark)
+    return outcomes.position_outcomes(tables.read_table(spark, root, "position_spans"), tables.ticks(spark, root), tables.instruments(spark, root))
+
+
 def exposure_by_symbol(spark: SparkSession, root: str, magic: int = risk.DEFAULT_MAGIC,
                        account: str | None = None) -> DataFrame:
     """Open positions and lots per side on each tradeable signal's symbol at its decision time, for the

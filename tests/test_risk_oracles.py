@@ -18,6 +18,7 @@ CASES = [
     ("risk_sizing", rj.risk_sizing, rj.RISK_SIZING_SQL, ["signal_id"]),
     ("position_caps", rj.position_caps, rj.POSITION_CAPS_SQL, ["signal_id"]),
     ("exposure_by_symbol", rj.exposure_by_symbol, rj.EXPOSURE_BY_SYMBOL_SQL, ["signal_id"]),
+    ("position_outcomes", rj.position_outcomes, rj.POSITION_OUTCOMES_SQL, ["position_id"]),
     ("exposure_timeline", rj.exposure_timeline, rj.EXPOSURE_TIMELINE_SQL, ["position_id", "event"]),
 ]
 
