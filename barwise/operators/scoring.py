@@ -6,8 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barwise import schemas
+from barwise.functions.payloads import parse_feature_payloads, parse_score_responses
 from barwise.operators import buckets as bk
-from barwise.operators.models import positive_score
+from barwise.operators.models import TrainedModel, positive_score
 
 
 def score_signals(model: PipelineModel, signals: DataFrame, policy: DataFrame | None = None,
@@ -26,3 +28,25 @@ def score_signals(model: PipelineModel, signals: DataFrame, policy: DataFrame |
                          F.when(F.col("score") >= 0.5, 1).otherwise(0).cast("int").alias("predicted_class"),
                          "bucket_id", "threshold", "risk_multiplier",
                          (F.col("score") >= F.col("threshold")).alias("would_allow"))
+
+
+def replay_requests(model: TrainedModel, calls: DataFrame, policy: DataFrame, policy_version: str) -> DataFrame:
+    """Answer logged scoring requests again with a saved model and policy, and compare with the logged answers.
+
+    A request that is no JSON object or lacks a key gets status 422 and no answer. Missing numbers (NaN too) are filled as in
+    training. The logged HTTP status only decides whether there is a logged answer to compare with.
+    """
+    needed = [c for kind in ("numeric_features", "categorical_features", "flag_features") for c in model.manifest[kind]]
+    unknown = sorted(set(needed) - set(schemas.PAYLOAD_KEYS))
+    if unknown:
+        raise ValueError(f"the saved model needs features that requests do not have: {unknown}")
+    requests = parse_feature_payloads(calls)
+    numbers = {c: F.when(~F.isnan(c), F.col(c)) for c in schemas.NUMERIC_FEATURES if c != "bar_time"}
+    scored = positive_score(model.model, requests.where(~F.col("rejected")).withColumns(numbers))
+    answers = bk.resolve_policy(scored, policy, policy_version).select(
+        "call_id", F.lit(200).alias("status"), "score", "bucket_id", "threshold", "risk_multiplier",
+        F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False)).alias("would_allow"))
+    logged = parse_score_responses(calls).select("call_id", F.col("would_allow").alias("logged_allow"))
+    return (logged.join(answers, "call_id", "left")
+            .select("call_id", F.coalesce("status", F.lit(422)).alias("status"), "score", "bucket_id", "threshold", "risk_multiplier",
+                    "would_allow", "logged_allow", (F.col("would_allow") != F.col("logged_allow")).alias("changed")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,9 @@ from barwise.functions.quantiles import exact_quantiles
 from barwise.operators import features as ft
 from barwise.operators import metrics as mt
 from barwise.operators import models as md
-from barwise.operators.scoring import score_signals
+from barwise.operators.scoring import replay_requests, score_signals
 from barwise.operators.signals import regime_tag
+from barwise.operators.splits import with_row_index
 from barwise.plans import policy_jobs
 from barwise.plans.common import merged_signals, write_and_read
 from barwise.plans.policy_jobs import TRAIN_FRACTION, fraction_split
@@ -187,18 +190,21 @@ def _label_counts(train: DataFrame, label: str = "label") -> dict[float, int]:
     return {float(r[label]): int(r["n"]) for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _train_weighted(train: DataFrame, kind: str, scheme: str) -> md.TrainedModel:
+    train = train.withColumn("weight", ft.weight_column(_label_counts(train), scheme)).persist()
+    try:
+        return md.train_classifier(train, kind, weight_col="weight")
+    finally:
+        train.unpersist()
+
+
 def _fit_fill_model(spark: SparkSession, root: str, kind: str, scheme: str, frac: float = TRAIN_FRACTION):
     """Train a fill model on train rows; returns (model, all rows with split and score)."""
     split = write_and_read(fraction_split(spark, root, frac), "split-dataset")
     if split.where(F.col("split") == "validation").count() < 2:
         raise ValueError("training needs at least 2 validation rows")
     rows = split.withColumn("label", F.col("y_has_fill").cast("double"))
-    train = rows.where(F.col("split") == "train")
-    train = train.withColumn("weight", ft.weight_column(_label_counts(train), scheme)).persist()
-    try:
-        trained = md.train_classifier(train, kind, weight_col="weight")
-    finally:
-        train.unpersist()
+    trained = _train_weighted(rows.where(F.col("split") == "train"), kind, scheme)
     scored = md.positive_score(trained.model, rows).withColumn("y", F.col("label"))
     return trained, scored
 
@@ -221,6 +227,45 @@ def train_forest(spark: SparkSession, root: str, model_dir: str | None = None) -
     return _split_metrics(write_and_read(scored.select("split", "score", "y"), "scored-forest"))
 
 
+def walk_forward_evaluation(spark: SparkSession, root: str, folds: int = 4) -> DataFrame:
+    """Train the default fill model on a growing history and test each model on the period that follows it.
+
+    The time-ordered dataset is cut into ``folds + 1`` equal parts; fold i trains on the first i and is tested on the next.
+    A fold with fewer than two test rows, or with one class only to learn from, has no scores.
+    """
+    from barwise.plans.dataset_jobs import labelled_dataset
+
+    if folds < 1:
+        raise ValueError("folds must be at least 1")
+    rows = write_and_read(with_row_index(labelled_dataset(spark, root)).withColumn("y", F.col("y_has_fill").cast("double")), "numbered-dataset")
+    n = rows.count()
+    ends = [n * i // (folds + 1) for i in range(1, folds + 2)]
+    place = F.col("row_idx")
+    sizes = spark.createDataFrame([(i + 1, ends[i], ends[i + 1] - ends[i]) for i in range(folds)], "fold int, n_train long, n_val long")
+    fold_of = sum(((place > end).cast("int") for end in ends[:-1]), F.lit(0))
+    tested = rows.where(place > ends[0]).withColumn("fold", fold_of)
+    scored = []
+    for fold, (start, end) in enumerate(zip(ends, ends[1:]), 1):
+        train = rows.where(place <= start).withColumn("label", F.col("y"))
+        if end - start >= 2 and len(_label_counts(train)) == 2:
+            model = _train_weighted(train, "forest", "balanced").model
+            scored.append(md.positive_score(model, tested.where(F.col("fold") == fold)).select("fold", "score", "y"))
+    periods = tested.groupBy("fold").agg(F.min("ts_gmt").alias("val_start"), F.avg("y").alias("positive_rate"))
+    out = sizes.join(periods, "fold", "left")
+    if scored:
+        every = write_and_read(functools.reduce(DataFrame.unionByName, scored), "scored-folds")
+        out = out.join(mt.binary_metrics(every, ["fold"]).select("fold", "brier", "log_loss", "pr_auc"), "fold", "left")
+    else:
+        out = out.withColumns({c: F.lit(None).cast("double") for c in ("brier", "log_loss", "pr_auc")})
+    return out.select("fold", "n_train", "n_val", "val_start", "positive_rate", "brier", "log_loss", "pr_auc")
+
+
+def replay_score_requests(spark: SparkSession, root: str, model_dir: str, policy_version: str = "adaptive_a") -> DataFrame:
+    """Answer all logged scoring requests again with the model saved in ``model_dir`` and a stored policy."""
+    return replay_requests(md.TrainedModel.load(model_dir), tables.read_table(spark, root, "gate_calls"),
+                           tables.read_table(spark, root, "bucket_policy"), policy_version)
+
+
 def train_booster(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees with positive-class weights; metrics per split plus calibration, per-symbol and
     per-ATR-quartile reports written beside the saved model."""

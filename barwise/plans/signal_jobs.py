@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barwise import schemas
 from barwise.operators import bars as bars_op
-from barwise.operators import indicators
+from barwise.operators import gaps, indicators
 from barwise.operators import signals as sig
 from barwise.plans import dataset_jobs
 from barwise.plans.common import merged_signals, write_and_read
@@ -47,6 +47,17 @@ SELECT symbol, tf, bar_time, true_range,
        CASE WHEN count(true_range) OVER f = 10 THEN avg(true_range) OVER f END AS atr
 FROM tr WINDOW f AS (PARTITION BY symbol, tf ORDER BY bar_time ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
 
+SIGNAL_LOG_GAPS_SQL = f"""WITH periods AS (
+  SELECT * FROM (VALUES {", ".join(f"('{tf}', {n})" for tf, n in schemas.TIMEFRAME_SECONDS.items())}) p(tf, period)),
+logged AS (SELECT DISTINCT symbol, tf, period, bar_time FROM signal_rows JOIN periods USING (tf) WHERE bar_time > 0),
+series AS (SELECT symbol, tf, period, min(bar_time) AS lo, max(bar_time) AS hi FROM logged GROUP BY ALL),
+expected AS (
+  SELECT DISTINCT s.symbol, s.tf, CAST(floor((epoch(t.ts) // 1 + {gaps.BROKER_OFFSET}) / period) AS BIGINT) * period AS bar_time, lo, hi
+  FROM series s JOIN ticks t ON t.symbol = s.symbol WHERE t.bid > 0 AND CAST(t.bid AS VARCHAR) NOT IN ('nan', '-nan'))
+SELECT symbol, tf, CAST(to_timestamp(e.bar_time // 86400 * 86400) AS DATE) AS day, count(*) AS expected,
+       count(*) FILTER (WHERE l.bar_time IS NULL) AS missing, min(e.bar_time) FILTER (WHERE l.bar_time IS NULL) AS first_missing
+FROM expected e LEFT JOIN logged l USING (symbol, tf, bar_time) WHERE e.bar_time BETWEEN lo AND hi GROUP BY ALL"""
+
 
 def ema_recursion_sql(periods: list[int]) -> str:
     """A recursive CTE ``ema(symbol, tf, bar_time, period, bar_no, ema)`` over ``closed``: the plain loop."""
@@ -200,3 +211,9 @@ def decision_latency(spark: SparkSession, root: str, broker_offset_seconds: int
             .groupBy("symbol", "tf")
             .agg(F.count(F.lit(1)).alias("n"), F.avg("_lat").alias("mean_latency_s"), F.max("_lat").alias("max_latency_s"),
                  F.count_if(F.col("_lat") > late_seconds).alias("late")))
+
+
+def signal_log_gaps(spark: SparkSession, root: str, offset: int = gaps.BROKER_OFFSET) -> DataFrame:
+    """Bars that had ticks but no logged signal row, counted per series and day of the broker's clock."""
+    use_utc(spark)
+    return gaps.signal_log_gaps(tables.ticks(spark, root), tables.signal_rows(spark, root), offset)

@@ -1,15 +1,14 @@
 """Reading raw signal and execution CSV logs held as lines: header checks, row parsing, quarantine.
 
-Input is a DataFrame of ``(file, line_no, line)`` with line 1 the header, as ``read_log_files`` makes it from a
-folder. Lines repeated under one (file, line_no) are copies and
-count once. Each file's header decides its layout; rows then parse with native casts, and every row gets
+Input is a DataFrame of ``(file, line_no, line)`` with line 1 the header, as ``raw_files`` makes it from a
+folder. Lines repeated under one (file, line_no) are copies and count once. Each file's header decides its layout; rows then parse with native casts, and every row gets
 a status: ``ok``, ``wrong_version`` (dropped, not an error), ``bad`` (quarantined with a cause) or
 ``bad_header`` (its file is rejected).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwise import schemas
@@ -20,15 +19,6 @@ from barwise.sources.merge import first_by_key
 BOM = "\ufeff"
 
 
-def read_log_files(spark: SparkSession, folder: str, pattern: str = "*.{csv,csv.gz}") -> DataFrame:
-    """The lines of all log files below ``folder``, compressed ones too, numbered from 1 within their file."""
-    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=pattern)
-    placed = lines.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("_start"),
-                          F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line"))
-    order = Window.partitionBy("file").orderBy("_start", "_at")
-    return placed.select("file", F.row_number().over(order).cast("long").alias("line_no"), "line")
-
-
 def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["file", "line_no"])
 

@@ -17,6 +17,7 @@ CASES = [
     ("regime_tag", sj.regime_tag, sj.REGIME_TAG_SQL, ["signal_id"], 1e-12),
     ("crossovers", sj.crossovers, sj.CROSSOVERS_SQL, ["signal_id"], 1e-12),
     ("signal_flag_audit", sj.signal_flag_audit, sj.SIGNAL_FLAG_AUDIT_SQL, ["signal_id"], 1e-12),
+    ("signal_log_gaps", sj.signal_log_gaps, sj.SIGNAL_LOG_GAPS_SQL, ["symbol", "tf", "day"], 1e-12),
     ("decision_latency", sj.decision_latency, sj.DECISION_LATENCY_SQL, ["symbol", "tf"], 1e-12),
 ]
 
