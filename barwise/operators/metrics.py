@@ -1,9 +1,10 @@
 """Model-score metrics as grouped aggregates: Brier score, log loss, average precision, calibration.
 
 Average precision needs, per group, the running count of positives and rows over scores from high to
-low. Instead of one ordered window over a whole group, scores are cut into fixed ranges: totals per
-range are prefix-summed over at most ``SCORE_BUCKETS`` rows per group, and the ordered window runs
-only inside one range. Scores outside [0, 1] fall into the end ranges, which keeps the order exact.
+low. Instead of one ordered window over a whole group, scores are cut into ranges that hold about equally many
+distinct scores, with borders from a quantile sketch: totals per range are prefix-summed over at most
+``SCORE_RANGES`` rows per group, and the ordered window runs only inside one range. Where the borders lie has no
+influence on the result.
 """
 
 from __future__ import annotations
@@ -14,7 +15,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 EPS = 1e-15
-SCORE_BUCKETS = 1024
+SCORE_RANGES = 128
+
+
+def with_score_range(per_score: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    """Adds ``_b``, the number of the range that holds each row's score; higher scores have higher numbers."""
+    g = list(groups)
+    cuts = [k / SCORE_RANGES for k in range(1, SCORE_RANGES)]
+    borders = per_score.groupBy(*g).agg(F.percentile_approx(score, cuts, 10 * SCORE_RANGES).alias("_borders"))
+    below = F.size(F.filter(F.array_distinct("_borders"), lambda border: border < F.col(score)))
+    return per_score.join(borders, g).withColumn("_b", below).drop("_borders")
 
 
 def average_precision(scored: DataFrame, groups: Sequence[str], score: str = "score", label: str = "y") -> DataFrame:
@@ -24,8 +34,7 @@ def average_precision(scored: DataFrame, groups: Sequence[str], score: str = "sc
     """
     g = list(groups)
     per_score = scored.groupBy(*g, score).agg(F.sum(label).alias("_tp"), F.count(F.lit(1)).alias("_n"))
-    bucket = F.least(F.greatest(F.floor(F.col(score) * SCORE_BUCKETS), F.lit(0)), F.lit(SCORE_BUCKETS)).cast("int")
-    per_score = per_score.withColumn("_b", bucket)
+    per_score = with_score_range(per_score, g, score)
     per_bucket = per_score.groupBy(*g, "_b").agg(F.sum("_tp").alias("_btp"), F.sum("_n").alias("_bn"))
     # Rows and positives in strictly higher buckets (a bounded window: one row per bucket).
     higher = Window.partitionBy(*g).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
