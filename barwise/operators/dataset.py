@@ -163,6 +163,22 @@ def signal_orders(signals: DataFrame, executions: DataFrame, ids: list[str] | No
                     "deal_ticket", "side", "entry_price", "sl", "tp", "order_ts_gmt"))
 
 
+def order_reconciliation(executions: DataFrame, signals: DataFrame) -> DataFrame:
+    """Every order with what is wrong with it: no or no tradeable signal, another order for the same signal, the wrong side,
+    a time before the signal, or a stop or target on the wrong side of the entry (not checked without an entry price)."""
+    orders = executions.groupBy("signal_id").agg(F.count(F.lit(1)).alias("_orders"))
+    known = signals.select("signal_id", "would_trade", "sig_long", F.col("ts_gmt").alias("_signal_ts"))
+    side, entry = F.upper(F.trim("side")), F.col("entry_price")
+    above = F.when(side == "BUY", 1).when(side == "SELL", -1)
+    issues = {
+        "unknown_signal": F.col("_signal_ts").isNull(), "not_tradeable": ~F.col("would_trade"), "several_orders": F.col("_orders") > 1,
+        "wrong_side": F.col("would_trade") & (side != F.when(F.col("sig_long"), "BUY").otherwise("SELL")),
+        "before_signal": F.col("ts_gmt") < F.col("_signal_ts"),
+        "bad_stop": (entry - F.col("sl")) * above <= 0, "bad_target": (F.col("tp") - entry) * above <= 0}
+    return (executions.join(orders, "signal_id").join(known, "signal_id", "left")
+            .select("deal_ticket", "signal_id", F.array_compact(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in issues.items()])).alias("issues")))
+
+
 def r_geometry_labels(dataset: DataFrame) -> DataFrame:
     """The R geometry and proxy label of the filled dataset rows."""
     return (dataset.where(F.col("y_has_fill"))

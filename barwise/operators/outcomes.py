@@ -1,11 +1,14 @@
-"""How trades turned out: first touch of +1R or -1R, and profit and price moves of closed positions."""
+"""How trades turned out: first touch of +1R or -1R, profit and price moves of closed positions, and what follows from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwise.functions.asof import asof_backward
+from barwise.operators.gate import latest_scores
 from barwise.operators.extremes import extremes_between, first_beyond
 from barwise.plans.common import write_and_read
 
@@ -72,3 +75,48 @@ def position_outcomes(positions: DataFrame, ticks: DataFrame, instruments: DataF
                     (gain(F.col("exit_price")) * F.col("volume") * F.col("contract_size") * F.col("quote_to_account")).alias("pnl_money"),
                     points(F.when(gain(best) > 0, gain(best)).when(best.isNotNull(), 0.0)).alias("mfe_points"),
                     points(F.when(gain(worst) < 0, -gain(worst)).when(worst.isNotNull(), 0.0)).alias("mae_points")))
+
+
+def gate_threshold_outcomes(labels: DataFrame, score_log: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+    """Per model and threshold: winning and losing trades that the gate would have allowed and blocked.
+
+    ``labels`` are ``first_touch_labels``; trades with another outcome than +1R or -1R are left out. A missing or NaN
+    score is blocked. ``r_gained`` is what blocking would have brought, in units of R.
+    """
+    trades = labels.where(F.col("outcome").isin("plus_1r", "minus_1r")).select("signal_id", (F.col("outcome") == "plus_1r").alias("won"))
+    scores = latest_scores(score_log.withColumn("score", F.when(~F.isnan("score"), F.col("score"))))
+    rows = (scores.join(trades, "signal_id").withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
+            .withColumn("allowed", F.coalesce(F.col("score") >= F.col("threshold"), F.lit(False))))
+    won, allowed = F.col("won"), F.col("allowed")
+    return (rows.groupBy("model_id", "threshold")
+            .agg(F.count_if(won & allowed).alias("wins_allowed"), F.count_if(~won & allowed).alias("losses_allowed"),
+                 F.count_if(won & ~allowed).alias("wins_blocked"), F.count_if(~won & ~allowed).alias("losses_blocked"))
+            .withColumn("r_gained", F.col("losses_blocked") - F.col("wins_blocked")))
+
+
+def strategy_performance(outcomes: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per account and strategy id: closed positions, wins, losses, net and relative profit, and the worst drawdown.
+
+    Positions without a profit (no quote or instrument) only count as ``unpriced``. The drawdown is the largest fall of the
+    running profit below its highest value, which starts at 0. It is found per day first, and then over one row a
+    day, so no task holds a whole history.
+    """
+    profit = F.when(~F.isnan("pnl_money"), F.col("pnl_money"))
+    rows = (outcomes.select("position_id", profit.alias("profit")).join(positions.select("position_id", "account", "magic", "close_ts"), "position_id")
+            .withColumn("day", F.floor(F.unix_seconds("close_ts") / 86400)))
+    keys = ["account", "magic"]
+    until = Window.partitionBy(*keys, "day").orderBy("close_ts", "position_id").rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.withColumn("sum", F.coalesce(F.sum("profit").over(until), F.lit(0.0)))
+    running = running.withColumn("fall", F.greatest(F.max("sum").over(until), F.lit(0.0)) - F.col("sum"))
+    gain, loss = F.when(F.col("profit") > 0, F.col("profit")), F.when(F.col("profit") < 0, F.col("profit"))
+    days = running.groupBy(*keys, "day").agg(
+        F.count("profit").alias("positions"), F.count_if(F.col("profit").isNull()).alias("unpriced"), F.count(gain).alias("wins"), F.count(loss).alias("losses"),
+        F.coalesce(F.sum("profit"), F.lit(0.0)).alias("net"), F.sum(gain).alias("gained"), F.sum(loss).alias("lost"),
+        F.max("sum").alias("high"), F.min("sum").alias("low"), F.max("fall").alias("fall"))
+    before = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("start", F.coalesce(F.sum("net").over(before), F.lit(0.0)))
+    days = days.withColumn("peak", F.greatest(F.max(F.col("start") + F.col("high")).over(before), F.lit(0.0)))
+    fall = F.greatest("fall", F.col("peak") - F.col("start") - F.col("low"))
+    return days.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("positions", "unpriced", "wins", "losses")], F.sum("net").alias("net_profit"),
+        (F.coalesce(F.sum("gained"), F.lit(0.0)) / -F.sum("lost")).alias("profit_factor"), F.max(fall).alias("max_drawdown"))

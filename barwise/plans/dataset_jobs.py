@@ -5,6 +5,8 @@ Each job takes the session and the folder holding the stored tables and returns
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwise import schemas
@@ -119,6 +121,27 @@ first_touch AS (
 FIRST_TOUCH_LABELS_SQL = f"""WITH {DATASET_CTE}, {FIRST_TOUCH_CTE}
 SELECT *, CASE outcome WHEN 'plus_1r' THEN 1.0 WHEN 'minus_1r' THEN 0.0 END AS hit_plus_1r_before_minus_1r FROM first_touch"""
 
+THRESHOLDS = (0.60, 0.63, 0.65, 0.68, 0.72)
+GATE_THRESHOLD_OUTCOMES_SQL = f"""WITH {DATASET_CTE}, {FIRST_TOUCH_CTE},
+cleaned AS (SELECT model_id, signal_id, scored_at, CASE WHEN CAST(score AS VARCHAR) NOT IN ('nan', '-nan') THEN score END AS score FROM score_log),
+latest AS (SELECT * FROM cleaned QUALIFY row_number() OVER (PARTITION BY model_id, signal_id ORDER BY scored_at DESC, score DESC NULLS LAST) = 1),
+rows AS (SELECT model_id, t.threshold, outcome = 'plus_1r' AS won, coalesce(score >= t.threshold, false) AS allowed
+         FROM latest JOIN first_touch USING (signal_id), (SELECT CAST(unnest({list(THRESHOLDS)}) AS DOUBLE) AS threshold) t
+         WHERE outcome IN ('plus_1r', 'minus_1r'))
+SELECT model_id, threshold, count(*) FILTER (won AND allowed) AS wins_allowed, count(*) FILTER (NOT won AND allowed) AS losses_allowed,
+       count(*) FILTER (won AND NOT allowed) AS wins_blocked, count(*) FILTER (NOT won AND NOT allowed) AS losses_blocked,
+       count(*) FILTER (NOT won AND NOT allowed) - count(*) FILTER (won AND NOT allowed) AS r_gained FROM rows GROUP BY ALL"""
+ORDER_RECONCILIATION_SQL = f"""WITH {MERGED_SIGNALS_CTE}, {MERGED_EXECUTIONS_CTE},
+o AS (SELECT e.*, upper(trim(e.side)) AS way, s.signal_id IS NULL AS unknown, s.would_trade, s.sig_long, s.ts_gmt AS signal_ts,
+             count(*) OVER (PARTITION BY e.signal_id) AS n FROM merged_executions e LEFT JOIN merged_signals s USING (signal_id))
+SELECT deal_ticket, signal_id, list_filter([
+  CASE WHEN unknown THEN 'unknown_signal' END, CASE WHEN NOT would_trade THEN 'not_tradeable' END, CASE WHEN n > 1 THEN 'several_orders' END,
+  CASE WHEN would_trade AND way <> CASE WHEN sig_long THEN 'BUY' ELSE 'SELL' END THEN 'wrong_side' END,
+  CASE WHEN ts_gmt < signal_ts THEN 'before_signal' END,
+  CASE WHEN way = 'BUY' AND sl >= entry_price OR way = 'SELL' AND sl <= entry_price THEN 'bad_stop' END,
+  CASE WHEN way = 'BUY' AND tp <= entry_price OR way = 'SELL' AND tp >= entry_price THEN 'bad_target' END], lambda x: x IS NOT NULL) AS issues
+FROM o"""
+
 
 def merge_signal_loads(spark: SparkSession, root: str) -> DataFrame:
     """Merge all signal loads into the signals table (first eligible row per signal_id wins).
@@ -163,7 +186,7 @@ def has_fill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_order(spark: SparkSession, root: str) -> DataFrame:
-    return ds.latest_order(merged_executions(spark, root))
+    return ds.latest_order(merged_executions(spark, root, columns=["deal_ticket", "signal_id", "ts_gmt", "side", "entry_price", "sl", "tp"]))
 
 
 def forward_close(spark: SparkSession, root: str) -> DataFrame:
@@ -181,6 +204,18 @@ def first_touch_labels(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.first_touch_labels(dataset, signals)
 
 
+def gate_threshold_outcomes(spark: SparkSession, root: str, thresholds: Sequence[float] = THRESHOLDS) -> DataFrame:
+    """Winning and losing trades that the model gate would have let through and blocked at each threshold."""
+    return outcomes.gate_threshold_outcomes(first_touch_labels(spark, root), tables.read_table(spark, root, "score_log"), thresholds)
+
+
+def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What is wrong with each stored order, checked against its signal."""
+    signals = merged_signals(spark, root, columns=["signal_id", "would_trade", "sig_long", "ts_gmt"])
+    orders = merged_executions(spark, root, keep_lineage=False, columns=["deal_ticket", "signal_id", "side", "entry_price", "sl", "tp", "ts_gmt"])
+    return ds.order_reconciliation(orders, signals)
+
+
 def source_counts(spark: SparkSession, root: str) -> DataFrame:
     return ds.source_counts(merged_signals(spark, root, columns=["signal_id", "would_trade"]),
                             merged_executions(spark, root, keep_lineage=False, columns=["deal_ticket"]))

@@ -141,6 +141,24 @@ SELECT signal_id, bucket_id, score, thr_eff, allow, score IS NOT NULL AND allow
 FROM d"""
 
 
+def _filter_decisions_sql(version: str) -> str:
+    """The filter-mode decision on every scored tradeable signal under one policy version."""
+    return f"""(WITH {resolve_policy_cte('scored', version)}
+  SELECT model_id, signal_id, bucket_id, coalesce(score >= CASE WHEN threshold > 0 AND threshold <= 1 THEN threshold ELSE 0.65 END, false) AS allowed,
+         CASE WHEN risk_multiplier > 0 THEN risk_multiplier ELSE 1.0 END AS multiplier FROM resolved)"""
+
+
+POLICY_CHANGE_IMPACT_SQL = f"""WITH {dataset_jobs.MERGED_SIGNALS_CTE},
+scores AS (SELECT model_id, signal_id, score FROM score_log
+           QUALIFY row_number() OVER (PARTITION BY model_id, signal_id ORDER BY scored_at DESC, score DESC NULLS LAST) = 1),
+scored AS (SELECT * FROM merged_signals JOIN scores USING (signal_id) WHERE would_trade)
+SELECT model_id, o.bucket_id AS old_bucket, n.bucket_id AS new_bucket, count(*) AS n, count(*) FILTER (o.allowed) AS allowed_old,
+       count(*) FILTER (n.allowed) AS allowed_new, count(*) FILTER (n.allowed AND NOT o.allowed) AS newly_allowed,
+       count(*) FILTER (o.allowed AND NOT n.allowed) AS newly_blocked, avg(o.multiplier) FILTER (o.allowed AND n.allowed) AS mean_multiplier_old,
+       avg(n.multiplier) FILTER (o.allowed AND n.allowed) AS mean_multiplier_new
+FROM {_filter_decisions_sql('adaptive_a')} o JOIN {_filter_decisions_sql('adaptive_b')} n USING (model_id, signal_id) GROUP BY ALL"""
+
+
 def split_by_index(spark: SparkSession, root: str, train_rows: int = FROZEN_TRAIN_ROWS) -> DataFrame:
     """Time-ordered split of the labelled dataset at a frozen row count."""
     return splits.split_by_index(labelled_dataset(spark, root), train_rows).select("signal_id", "row_idx", "split")
@@ -307,6 +325,29 @@ def gate_decisions(spark: SparkSession, root: str, model_id: str = "rf_2026w11",
     return df.select("signal_id", "bucket_id", "score", "thr_eff", "allow", "proceed", "reason", "risk_multiplier")
 
 
+def policy_change_impact(spark: SparkSession, root: str, old_version: str = "adaptive_a", new_version: str = "adaptive_b") -> DataFrame:
+    """Per model, old and new bucket: which gate decisions would change if one policy version replaced the other.
+
+    Every model's scored tradeable signals are decided under both versions in filter mode. Multipliers are averaged over the
+    signals that both allow. The two decisions stand in one row, so nothing is joined back.
+    """
+    policy = tables.read_table(spark, root, "bucket_policy")
+    scores = gate.latest_scores(tables.read_table(spark, root, "score_log")).select("model_id", "signal_id", "score")
+    columns = ["signal_id", "would_trade", "atr1", *REGIME_COLUMNS]
+    rows = merged_signals(spark, root, columns=columns).where(F.col("would_trade")).join(scores, "signal_id")
+    kept = rows.columns
+    for when, version in (("old", old_version), ("new", new_version)):
+        decided = bk.resolve_policy(rows, policy, version).withColumnRenamed("risk_multiplier", "_policy_rm")
+        decided = gate.score_gate(decided, mode="filter", row_threshold=F.col("threshold"), row_multiplier=F.col("_policy_rm"))
+        kept = [*kept, f"{when}_bucket", f"{when}_ok", f"{when}_multiplier"]
+        rows = decided.withColumnsRenamed({"bucket_id": f"{when}_bucket", "proceed": f"{when}_ok", "risk_multiplier": f"{when}_multiplier"}).select(*kept)
+    old, new = F.col("old_ok"), F.col("new_ok")
+    return rows.groupBy("model_id", "old_bucket", "new_bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(old).alias("allowed_old"), F.count_if(new).alias("allowed_new"),
+        F.count_if(new & ~old).alias("newly_allowed"), F.count_if(old & ~new).alias("newly_blocked"),
+        *[F.avg(F.when(old & new, F.col(f"{when}_multiplier"))).alias(f"mean_multiplier_{when}") for when in ("old", "new")])
+
+
 MONDAY = 4 * 86400  # 1970-01-05, the first Monday of the epoch, in seconds
 
 

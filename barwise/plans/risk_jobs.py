@@ -136,6 +136,17 @@ outcomes AS (
 POSITION_OUTCOMES_SQL = f"""WITH {POSITION_OUTCOMES_CTE}
 SELECT position_id, entry_price, exit_price, pnl_points, pnl_money, mfe_points, mae_points FROM outcomes"""
 
+STRATEGY_PERFORMANCE_SQL = f"""WITH {POSITION_OUTCOMES_CTE},
+priced AS (SELECT *, CASE WHEN CAST(pnl_money AS VARCHAR) NOT IN ('nan', '-nan') THEN pnl_money END AS profit FROM outcomes),
+running AS (SELECT *, coalesce(sum(profit) OVER w, 0) AS total FROM priced
+            WINDOW w AS (PARTITION BY account, magic ORDER BY close_ts, position_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+falls AS (SELECT *, greatest(max(total) OVER w, 0) - total AS fall FROM running
+          WINDOW w AS (PARTITION BY account, magic ORDER BY close_ts, position_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT account, magic, count(profit) AS positions, count(*) - count(profit) AS unpriced, count(*) FILTER (profit > 0) AS wins,
+       count(*) FILTER (profit < 0) AS losses, coalesce(sum(profit), 0) AS net_profit,
+       coalesce(sum(profit) FILTER (profit > 0), 0) / -(sum(profit) FILTER (profit < 0)) AS profit_factor, max(fall) AS max_drawdown
+FROM falls GROUP BY ALL"""
+
 EXPOSURE_TIMELINE_SQL = """WITH spans AS (
   SELECT *, upper(trim(side)) AS s_side, coalesce(CAST(volume AS DOUBLE), 0) AS lots FROM position_spans
   WHERE close_ts IS NULL OR close_ts > open_ts),
@@ -171,7 +182,8 @@ def decision_context(spark: SparkSession, root: str, account: str | None = risk.
 
 def entry_guards(spark: SparkSession, root: str, account: str | None = risk.DEFAULT_ACCOUNT, max_spread: float = 50,
                  min_equity: float = 0, direction: str = "both") -> DataFrame:
-    s = _tradeable(spark, root)
+    columns = ["signal_id", "ts_gmt", "spread_points", "sig_long", "would_trade"]
+    s = merged_signals(spark, root, columns=columns).where(F.col("would_trade"))
     if min_equity > 0:
         s = risk.with_equity(s, tables.read_table(spark, root, "equity_marks"), account)
     else:  # equity is not asked for
@@ -197,7 +209,7 @@ def validate_stops(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_volume(spark: SparkSession, root: str) -> DataFrame:
-    ex = merged_executions(spark, root, keep_lineage=False)
+    ex = merged_executions(spark, root, keep_lineage=False, columns=["deal_ticket", "symbol", "volume"])
     out = risk.normalize_volume(risk.with_spec(ex, tables.instruments(spark, root)), "volume")
     return out.select("deal_ticket", "lots", "rejected")
 
@@ -247,6 +259,11 @@ def position_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return outcomes.position_outcomes(tables.read_table(spark, root, "position_spans"), tables.ticks(spark, root), tables.instruments(spark, root))
 
 
+def strategy_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Profit, wins, profit factor and worst drawdown of each account and strategy id."""
+    return outcomes.strategy_performance(write_and_read(position_outcomes(spark, root), "position-outcomes"), tables.read_table(spark, root, "position_spans"))
+
+
 def exposure_by_symbol(spark: SparkSession, root: str, magic: int = risk.DEFAULT_MAGIC,
                        account: str | None = None) -> DataFrame:
     """Open positions and lots per side on each tradeable signal's symbol at its decision time, for the

@@ -189,7 +189,8 @@ def crossovers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_flag_audit(spark: SparkSession, root: str) -> DataFrame:
-    return sig.signal_flag_audit(sig.without_startup_rows(merged_signals(spark, root)))
+    columns = ["signal_id", "bar_time", "close1", "ema_fast_1", "ema_slow_1", *schemas.FLAG_FEATURES, "would_trade", "skip_reason"]
+    return sig.signal_flag_audit(sig.without_startup_rows(merged_signals(spark, root, columns=columns)))
 
 
 def regime_tag(spark: SparkSession, root: str) -> DataFrame:

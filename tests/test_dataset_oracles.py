@@ -18,6 +18,8 @@ CASES = [
     ("forward_close", dj.forward_close, dj.FORWARD_CLOSE_SQL, ["signal_id"]),
     ("r_geometry_labels", dj.r_geometry_labels, dj.R_GEOMETRY_LABELS_SQL, ["signal_id"]),
     ("first_touch_labels", dj.first_touch_labels, dj.FIRST_TOUCH_LABELS_SQL, ["signal_id"]),
+    ("gate_threshold_outcomes", dj.gate_threshold_outcomes, dj.GATE_THRESHOLD_OUTCOMES_SQL, ["model_id", "threshold"]),
+    ("order_reconciliation", dj.order_reconciliation, dj.ORDER_RECONCILIATION_SQL, ["deal_ticket"]),
     ("source_counts", dj.source_counts, dj.SOURCE_COUNTS_SQL, ["n_signals"]),
     ("latest_signals", dj.latest_signals, dj.LATEST_SIGNALS_SQL, ["rank"]),
     ("signal_orders", dj.signal_orders, dj.SIGNAL_ORDERS_SQL, ["signal_id", "deal_ticket"]),

@@ -24,6 +24,7 @@ CASES = [
     ("policy_summary", pj.policy_summary, pj.POLICY_SUMMARY_SQL, ["policy_version"]),
     ("resolve_policy", pj.resolve_policy, pj.RESOLVE_POLICY_SQL, ["signal_id"]),
     ("score_gate", pj.score_gate, pj.SCORE_GATE_SQL, ["signal_id"]),
+    ("policy_change_impact", pj.policy_change_impact, pj.POLICY_CHANGE_IMPACT_SQL, ["model_id", "old_bucket", "new_bucket"]),
     ("gate_decisions", pj.gate_decisions, pj.GATE_DECISIONS_SQL, ["signal_id"]),
 ]
 

@@ -19,6 +19,7 @@ CASES = [
     ("position_caps", rj.position_caps, rj.POSITION_CAPS_SQL, ["signal_id"]),
     ("exposure_by_symbol", rj.exposure_by_symbol, rj.EXPOSURE_BY_SYMBOL_SQL, ["signal_id"]),
     ("position_outcomes", rj.position_outcomes, rj.POSITION_OUTCOMES_SQL, ["position_id"]),
+    ("strategy_performance", rj.strategy_performance, rj.STRATEGY_PERFORMANCE_SQL, ["account", "magic"]),
     ("exposure_timeline", rj.exposure_timeline, rj.EXPOSURE_TIMELINE_SQL, ["position_id", "event"]),
 ]
 
