@@ -63,6 +63,9 @@ def lines(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     pairs = words.hash * np.uint64(3) + np.append(words.hash[1:], words.hash[:1])
     same = np.zeros(len(words.hash), np.float32)
     same[1:] = words.hash[1:] == words.hash[:-1]
+    begun = words.first[:-1][np.diff(words.first) > 0]  # no word has a neighbour in another text
+    same[begun] = 0
+    pairs[begun - 1] = np.uint64(0)
     length = (words.end - words.start).astype(np.float32)
     columns += [np.log1p(b - a), per_line(length, a, b) / count, per_line((length > 20).astype(np.float32), a, b) / count]
     columns += [per_line(same, a, b) / count, per_line(_seen_before(pairs ^ place), a, b) / count]
