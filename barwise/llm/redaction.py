@@ -29,6 +29,7 @@ PATTERNS = {
 #: A text without this character has no match.
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 WORD = r"\p{L}[\p{L}'-]{2,}+"
+BROADCAST_ROWS = 500_000
 LEAST_SUPPORT = 3
 DISCLOSED_FROM = 0.8
 
@@ -117,29 +118,39 @@ def find(docs: DataFrame) -> DataFrame:
     based = rows.withColumn("base", pattern_spans(F.col("text")))
     terms = F.when(F.size("base") > 0, _terms(F.col("text")))
     stored = write_and_read(based.select("doc_id", "text_key", "base", F.array_distinct(F.transform("base", value)).alias("values"), terms.alias("terms")), "personal-data")
+    copies = write_and_read(stored.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-texts")
+    counted = rows.join(_sent_whole(copies), "text_key", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(_terms(F.col("text"))).alias("term"))
+    revealing = write_and_read(disclosing_terms(stored, counted).select("term").distinct(), "revealing-terms")
     words = rows.select("doc_id", "text_key", F.explode(_terms(F.col("text"))).alias("term"))
-    revealing = write_and_read(disclosing_terms(stored, words).select("term").distinct(), "revealing-terms")
-    told = words.join(revealing, "term").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set("term").alias("told"))
+    told = words.join(_sent_whole(revealing), "term").groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set("term").alias("told"))
+    told = write_and_read(told, "telling-texts")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     places = _located(_prose(F.col("text")), WORD, KINDS.index("term"), lambda w: F.array_contains("told", F.lower(w)))
-    extra = rows.join(told, same).groupBy("id", "key").agg(F.first(places).alias("extra"))
+    extra = rows.join(_sent_whole(told), same).groupBy("id", "key").agg(F.first(places).alias("extra"))
     spans = F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "extra")))
     return stored.join(extra, same, "left").select("doc_id", "text_key", "base", spans.alias("spans"))
 
 
+def _sent_whole(stored: DataFrame) -> DataFrame:
+    """A stored table of short rows, broadcast if it is small; a larger one is joined by shuffling, whatever that costs."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def disclosing_terms(valued: DataFrame, words: DataFrame) -> DataFrame:
     """(value, term) pairs where the term gives away ``DISCLOSED_FROM`` of the value's information content.
 
     ``valued`` has every text's ``text_key`` and ``values``, and the ``terms`` of those with values; ``words``
-    has a row per text and different term. A pair counts from ``LEAST_SUPPORT`` different texts on: in a
-    single text every word of its own would reveal every value.
+    has a row per document and different term, with the document's ``share``: of n copies of a text each counts 1/n.
+    A pair counts from ``LEAST_SUPPORT`` different texts on: in a single text every word of its own would reveal
+    every value.
     """
     texts = F.count_distinct("text_key")
     found = valued.select("text_key", "terms", F.explode("values").alias("value"))
     of_value = write_and_read(found.groupBy("value").agg(texts.alias("n_value")).where(F.col("n_value") >= LEAST_SUPPORT), "repeated-values")
     pairs = found.join(of_value, "value").select("text_key", "value", "n_value", F.explode("terms").alias("term"))
     frequent = write_and_read(pairs.groupBy("value", "n_value", "term").agg(texts.alias("n_pair")).where(F.col("n_pair") >= LEAST_SUPPORT), "frequent-pairs")
-    of_term = words.join(frequent.select("term").distinct(), "term").groupBy("term").agg(texts.alias("n_term"))
+    wanted = write_and_read(frequent.select("term").distinct(), "frequent-terms")
+    of_term = words.join(_sent_whole(wanted), "term").groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
     counted = frequent.join(of_term, "term").join(F.broadcast(valued.agg(texts.alias("n"))))  # one row
     shared = F.log2(F.col("n") * F.col("n_pair") / (F.col("n_value") * F.col("n_term")))
     return counted.where((F.col("n") > F.col("n_value")) & (shared >= DISCLOSED_FROM * F.log2(F.col("n") / F.col("n_value")))).select("value", "term")
