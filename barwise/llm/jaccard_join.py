@@ -29,6 +29,8 @@ from barwise.plans.common import write_and_read
 
 FREQUENT_IN_SLICE = 8
 GROUP_GRAMS = 2_000_000
+TEXT_BYTES = 2 << 20  # read together by one task
+BUCKET_BYTES = 4 << 20  # of text, whose n-grams are counted together
 NO_ID = -(2**63)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("size", "<i8")])
 _COUNTED = np.dtype([("gram", "<u8"), ("df", "<u4")])
@@ -234,11 +236,11 @@ def similar_groups(docs: DataFrame, words: int = 4, percent: int = 85) -> DataFr
     Two documents are linked when their sets of runs of ``words`` words have a Jaccard similarity of at least
     ``percent`` hundredths. A text with fewer words has one run.
     """
-    buckets = packed.bucket_count(docs)
+    buckets = packed.bucket_count(docs, size=BUCKET_BYTES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, raw, starts in slices(batch):
+            for rows, raw, starts in slices(batch, size=TEXT_BYTES):
                 gram, owner, size, signature = gram_sets(raw, starts, words)
                 once = np.zeros(len(size), bool)
                 once[np.unique(signature, return_index=True)[1]] = True

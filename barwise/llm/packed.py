@@ -24,14 +24,14 @@ EMPTY = np.zeros(0, np.uint8)
 
 
 def bucket_count(docs: DataFrame, text: str = "text", size: int = BUCKET_BYTES) -> int:
-    """Buckets for keys taken from all texts: one for about ``size`` bytes of text, at most 65,536."""
+    """Buckets for keys taken from all texts: one for about ``size`` bytes of text."""
     total = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    return int(min(max(total // size, 1), 1 << 16))
+    return int(max(total // size, 1))
 
 
 def split(buckets: int, keys: np.ndarray) -> tuple[np.ndarray, list[int]]:
     """An order of ``keys`` by bucket that keeps their order within it, and where each bucket ends in it."""
-    bucket = ((keys >> np.uint64(44)) % np.uint64(buckets)).astype(np.uint16)
+    bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
     return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=buckets)).tolist()
 
 
