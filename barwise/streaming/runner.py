@@ -7,9 +7,26 @@ stopped job resumes where it left off: file sources skip files already committed
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB, which typed state needs; the session's own choice comes back."""
+    own = spark.conf.get(STATE_PROVIDER, None)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_PROVIDER) if own is None else spark.conf.set(STATE_PROVIDER, own)
+
 
 def run_until_idle(writer: DataStreamWriter, checkpoint: str, timeout_seconds: float | None = None) -> None:
     """Start ``writer`` with an available-now trigger and wait until it has processed everything."""

@@ -4,22 +4,22 @@ State per (symbol, tf), kept without expiry across market closures: the four EMA
 and true ranges of the moving windows, the previous close and snapshot, the bar ordinal, and one bar
 waiting for its decision tick (the first tick of the next bar). When a bar arrives, the waiting bar is
 completed and emitted; the entry rules then run as the same Column expressions as the batch job, so a
-streamed row equals its batch twin.
+streamed row equals its batch twin. The state is typed, one value per purpose, and lives in RocksDB.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from barwise import schemas
 from barwise.operators.signals import SignalParams, entry_rules, signal_id
-from barwise.streaming.runner import run_until_idle
+from barwise.streaming.runner import rocksdb_state, run_until_idle
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("symbol", T.StringType()), T.StructField("tf", T.StringType()),
@@ -30,51 +30,53 @@ SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("decision_micros", T.LongType()), T.StructField("bid", T.DoubleType()),
     T.StructField("ask", T.DoubleType()),
 ])
-STATE_SCHEMA = T.StructType([T.StructField("json", T.StringType())])
+PENDING_SCHEMA = T.StructType(SNAPSHOT_SCHEMA.fields[:-3])
+AVERAGES_SCHEMA = "bars long, fast double, slow double, macd_fast double, macd_slow double, close double"
+WINDOWS_SCHEMA = "mains array<double>, ranges array<double>"
+PREVIOUS_SCHEMA = "ema_fast double, ema_slow double, macd_main double, macd_signal double"
 
 
-def _indicator_step(params: SignalParams):
-    periods = {"fast": params.fast, "slow": params.slow, "mfast": params.macd_fast, "mslow": params.macd_slow}
-    alphas = {k: 2.0 / (p + 1.0) for k, p in periods.items()}
-    warmup = params.warmup_bars
-    cols = [f.name for f in SNAPSHOT_SCHEMA.fields]
+class SeriesIndicators(StatefulProcessor):
+    """One series' indicators from bar to bar; each finished bar is given out when the next one arrives."""
 
-    def step(key, batches, state):
-        st = json.loads(state.get[0]) if state.exists else {
-            "n": 0, "ema": {}, "mains": [], "trs": [], "prev_close": None, "prev": None, "pending": None}
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values("bar_time", kind="mergesort")
+    def __init__(self, params: SignalParams):
+        self.params = params
+        self.alphas = [2.0 / (period + 1.0) for period in (params.fast, params.slow, params.macd_fast, params.macd_slow)]
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.averages = handle.getValueState("averages", AVERAGES_SCHEMA)
+        self.windows = handle.getValueState("windows", WINDOWS_SCHEMA)
+        self.previous = handle.getValueState("previous", PREVIOUS_SCHEMA)
+        self.pending = handle.getValueState("pending", PENDING_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        n, *emas, last_close = tuple(self.averages.get()) if self.averages.exists() else (0, None, None, None, None, None)
+        mains, ranges = (list(w or ()) for w in (self.windows.get() if self.windows.exists() else ((), ())))
+        before = tuple(self.previous.get()) if self.previous.exists() else (None,) * 4
+        waiting = tuple(self.pending.get()) if self.pending.exists() else None
         out = []
-        for r in pdf.itertuples(index=False):
-            p = st["pending"]
-            if p is not None and p["bar_no"] > warmup:
-                out.append({**p, "decision_micros": int(r.first_micros), "bid": r.first_bid,
-                            "ask": None if pd.isna(r.first_ask) else float(r.first_ask)})
-            close = float(r.close)
-            st["n"] += 1
-            for k, a in alphas.items():
-                e = st["ema"].get(k)
-                st["ema"][k] = close if e is None else a * close + (1.0 - a) * e
-            main = st["ema"]["mfast"] - st["ema"]["mslow"]
-            st["mains"] = (st["mains"] + [main])[-params.macd_signal:]
-            sig = sum(st["mains"]) / params.macd_signal if len(st["mains"]) == params.macd_signal else None
-            pc = st["prev_close"]
-            if pc is not None:
-                tr = max(float(r.high), pc) - min(float(r.low), pc)
-                st["trs"] = (st["trs"] + [tr])[-params.atr_period:]
-            atr = sum(st["trs"]) / params.atr_period if len(st["trs"]) == params.atr_period else None
-            prev = st["prev"] or {}
-            st["pending"] = {
-                "symbol": key[0], "tf": key[1], "bar_time": int(r.bar_time), "bar_no": st["n"],
-                "open1": float(r.open), "high1": float(r.high), "low1": float(r.low), "close1": close,
-                "ema_fast_1": st["ema"]["fast"], "ema_slow_1": st["ema"]["slow"], "macd_main1": main,
-                "macd_sig1": sig, "atr1": atr, "ema_fast_2": prev.get("f"), "ema_slow_2": prev.get("s"),
-                "macd_main2": prev.get("m"), "macd_sig2": prev.get("g")}
-            st["prev"] = {"f": st["ema"]["fast"], "s": st["ema"]["slow"], "m": main, "g": sig}
-            st["prev_close"] = close
-        state.update((json.dumps(st),))
-        yield pd.DataFrame(out, columns=cols)
-
-    return step
+        for bar in pd.concat(list(rows), ignore_index=True).sort_values("bar_time", kind="mergesort").itertuples(index=False):
+            if waiting is not None and n > self.params.warmup_bars:
+                out.append((*waiting, int(bar.first_micros), bar.first_bid, None if pd.isna(bar.first_ask) else float(bar.first_ask)))
+            close = float(bar.close)
+            n += 1
+            emas = [close if e is None else a * close + (1.0 - a) * e for a, e in zip(self.alphas, emas)]
+            mains = [*mains, emas[2] - emas[3]][-self.params.macd_signal:]
+            if last_close is not None:
+                ranges = [*ranges, max(float(bar.high), last_close) - min(float(bar.low), last_close)][-self.params.atr_period:]
+            signal = sum(mains) / len(mains) if len(mains) == self.params.macd_signal else None
+            atr = sum(ranges) / len(ranges) if len(ranges) == self.params.atr_period else None
+            now = (emas[0], emas[1], mains[-1], signal)
+            waiting = (key[0], key[1], int(bar.bar_time), n, float(bar.open), float(bar.high), float(bar.low), close, *now, atr, *before)
+            before, last_close = now, close
+        self.averages.update((n, *emas, last_close))
+        self.windows.update((mains, ranges))
+        self.previous.update(before)
+        self.pending.update(waiting)
+        yield pd.DataFrame(out, columns=SNAPSHOT_SCHEMA.names)
+
+    def close(self) -> None:
+        pass
 
 
 def signal_stream(bars: DataFrame, instruments: DataFrame, params: SignalParams | None = None) -> DataFrame:
@@ -82,8 +84,7 @@ def signal_stream(bars: DataFrame, instruments: DataFrame, params: SignalParams
     params = params or SignalParams()
     src = bars.select("symbol", "tf", "bar_time", "open", "high", "low", "close",
                       F.unix_micros("first_ts").alias("first_micros"), "first_bid", "first_ask")
-    snap = src.groupBy("symbol", "tf").applyInPandasWithState(
-        _indicator_step(params), SNAPSHOT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    snap = src.groupBy("symbol", "tf").transformWithStateInPandas(SeriesIndicators(params), SNAPSHOT_SCHEMA, "append", "none")
     snap = snap.withColumn("ts_gmt", F.timestamp_micros("decision_micros")).drop("decision_micros")
     point = F.col("point")
     spread = F.when(point.isNull() | (point <= 0), F.lit(0.0)).otherwise((F.col("ask") - F.col("bid")) / point)
@@ -101,4 +102,5 @@ def run_signal_stream(bars: DataFrame, instruments: DataFrame, sink: str, checkp
     """Append signal rows, partitioned by UTC day, to ``sink`` until the bar stream is drained."""
     writer = (signal_stream(bars, instruments, params).writeStream.format("parquet").option("path", sink)
               .partitionBy("day").outputMode("append"))
-    run_until_idle(writer, checkpoint)
+    with rocksdb_state(bars.sparkSession):
+        run_until_idle(writer, checkpoint)
