@@ -13,8 +13,8 @@ from barwise import schemas
 from barwise.operators import dataset as ds
 from barwise.operators import outcomes, quality
 from barwise.plans.common import merged_executions, merged_signals, write_and_read
-from barwise.session import use_utc
-from barwise.sources import merge, tables
+from barwise.session import use_utc, work_path
+from barwise.sources import dataset_io, merge, tables
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names) stating what the jobs
 # below return. Tests run it and compare.
@@ -164,9 +164,11 @@ def merge_execution_loads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def labelled_dataset(spark: SparkSession, root: str, all_rows: bool = False) -> DataFrame:
-    """The labelled dataset, written as Parquet and read back."""
+    """The labelled dataset, stored and read back."""
     built = ds.build_dataset(merged_signals(spark, root), merged_executions(spark, root), all_rows=all_rows)
-    return write_and_read(built, "dataset-all" if all_rows else "dataset")
+    path = work_path(spark, "dataset-all" if all_rows else "dataset")
+    dataset_io.write_dataset(built, path)
+    return dataset_io.read_dataset(spark, path)
 
 
 def build_labelled_dataset(spark: SparkSession, root: str, all_rows: bool = False) -> DataFrame:

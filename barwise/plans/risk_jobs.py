@@ -335,6 +335,8 @@ def order_intents(spark: SparkSession, root: str, account: str | None = risk.DEF
     s = risk.open_position_counts(s, tables.read_table(spark, root, "position_spans"), magic)
     s = s.join(cool.select("signal_id", F.col("accepted").alias("cool_ok"), F.col("reason").alias("cool_reason")),
                "signal_id", "left")
+    # A start-up row stands for no bar, so no cooldown can hold it back.
+    s = s.withColumn("cool_ok", F.coalesce("cool_ok", F.col("bar_no").isNull()))
     # Guards, caps, stops, validation.
     s = risk.entry_guards(s).withColumnRenamed("passed", "guard_ok").withColumnRenamed("reason", "guard_reason")
     s = s.withColumn("open_buys", F.coalesce("open_buys", F.lit(0))).withColumn("open_sells", F.coalesce("open_sells", F.lit(0)))
@@ -353,14 +355,14 @@ def order_intents(spark: SparkSession, root: str, account: str | None = risk.DEF
         s = risk.apply_risk_multiplier(s.withColumn("lots_before", F.col("lots")), mult_col="gate_mult")
         s = s.withColumn("lots", F.col("lots_after"))
     stage = (F.when(~F.col("gate_ok"), "score_gate")
-             .when(~F.coalesce("cool_ok", F.lit(False)), "cooldown")
+             .when(~F.col("cool_ok"), "cooldown")
              .when(~F.col("guard_ok"), "entry_guards")
              .when(~F.col("caps_ok"), "position_caps")
              .when(F.col("rejected_stops"), "stop_levels")
              .when(~F.col("stops_ok"), "validate_stops")
              .when(~F.col("lots_ok"), "risk_sizing" if risk_mode else "normalize_volume"))
     reason = (F.when(~F.col("gate_ok"), F.col("gate_reason"))
-              .when(~F.coalesce("cool_ok", F.lit(False)), F.coalesce("cool_reason", F.lit("no bar ordinal")))
+              .when(~F.col("cool_ok"), F.col("cool_reason"))
               .when(~F.col("guard_ok"), F.col("guard_reason"))
               .when(~F.col("caps_ok"), F.col("caps_reason"))
               .when(F.col("rejected_stops"), F.lit("no quote, point or ATR for stops"))
