@@ -30,7 +30,7 @@ from barwise.llm.tokens import Encoder, _byte_letters, load_vocabulary
 from barwise.plans.common import write_and_read
 
 PIECE_MODEL = "piece_bpe_32k.model"
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 TEXT_BYTES = 2 << 20  # handled together: about 100 bytes of memory per byte
 ALIGNED = "doc_id long, n_a long, n_b long, groups string"
 STORED = "slice long, doc_id long, n_a long, n_b long, groups_sha256 string, links array<long>"
@@ -50,6 +50,11 @@ class _PlainEncoder(Encoder):
         self.tokenizer.encode_special_tokens = True
         self.added, self.names = {}, None
 
+    def encode(self, raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        return super().encode(raw, starts)
+
 
 def word_starts(data: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Where the texts in ``data``, which start at ``first`` with a space, can be cut without changing their ids: at
