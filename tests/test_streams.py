@@ -38,8 +38,9 @@ def test_best_scores_keep_newer_and_drop_late(spark):
     table_schema = pa.schema([("model_id", pa.string()), ("signal_id", pa.string()), ("score", pa.float64()),
                               ("scored_at", pa.timestamp("us", tz="UTC"))])
     for i, rows in enumerate(batches):
-        pq.write_table(pa.Table.from_pylist([dict(zip(table_schema.names, r)) for r in rows], table_schema),
-                       os.path.join(source, f"{i:02d}.parquet"))
+        path = os.path.join(source, f"{i:02d}.parquet")
+        pq.write_table(pa.Table.from_pylist([dict(zip(table_schema.names, r)) for r in rows], table_schema), path)
+        os.utime(path, (1_772_000_000 + i, 1_772_000_000 + i))  # the stream takes files in the order of these times
     stream = file_stream(spark.readStream, source, spark.createDataFrame([], SCHEMA).schema)
     writer = ingest.best_scores(stream, "m").writeStream.format("parquet").option("path", sink).outputMode("append")
     run_until_idle(writer, ckpt)
