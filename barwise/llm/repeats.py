@@ -35,7 +35,7 @@ GRAM = 24
 BUCKET_BYTES = 32 << 20
 SLICE_BYTES = 2 << 20
 LAST_ID = 2**63 - 1
-_TEXT = np.dtype([("start", "<i8"), ("doc_id", "<i8"), ("text_key", "<i8")])
+_OWNER = np.dtype([("doc_id", "<i8"), ("text_key", "<i8"), ("places", "<u4")])
 _MARK = np.dtype([("place", "<u4"), ("repeated", "u1")])
 
 
@@ -78,17 +78,33 @@ def places(raw: np.ndarray, starts: np.ndarray, strings: _Strings) -> np.ndarray
     return np.flatnonzero((_slide(np.maximum, least[::-1], width)[::-1] == gram) & (gram != none))
 
 
-def _deal(buckets: int, keys: np.ndarray, near: np.ndarray, at: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket: keys; the slice's texts; what refines a key (32 bits) and the steps from place to place."""
+def _columns(owners: np.ndarray) -> bytes:
+    """Owners byte column by byte column: small numbers leave runs of zeros, which the shuffle compresses away."""
+    return owners.view(np.uint8).reshape(-1, _OWNER.itemsize).T.tobytes()
+
+
+def _owners(columns: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(columns, np.uint8).reshape(_OWNER.itemsize, -1).T).view(_OWNER)[:, 0]
+
+
+def _deal(buckets: int, keys: np.ndarray, near: np.ndarray, at: np.ndarray, starts: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket: keys; the texts that have places in it; what refines a key (32 bits) and the place in its text.
+
+    A bucket is told of no other texts, so what is sent stays in proportion to the places, however many buckets there are.
+    """
+    text = np.searchsorted(starts, at, "right") - 1
+    at = at - starts[text]
     order, ends = packed.split(buckets, keys)
     rows: tuple[list, ...] = ([], [], [], [], [])
     start = 0
     for bucket, end in enumerate(ends):
         if end > start:
             own = order[start:end]
-            step = np.diff(at[own], prepend=0)
-            step = step.astype("<u2" if step.max() < 1 << 16 else "<u4")
-            for column, value in zip(rows, (bucket, 0, keys[own].tobytes(), texts.tobytes(), near[own].tobytes() + step.tobytes())):
+            first = np.flatnonzero(np.append(True, text[own][1:] != text[own][:-1]))
+            owners = texts[text[own][first]]
+            owners["places"] = np.diff(np.append(first, len(own)))
+            place = at[own].astype("<u2" if at[own].max() < 1 << 16 else "<u4")
+            for column, value in zip(rows, (bucket, 0, keys[own].tobytes(), _columns(owners), near[own].tobytes() + place.tobytes())):
                 column.append(value)
         start = end
     return packed.rows(rows)
@@ -102,12 +118,11 @@ def _refine(rows: Iterable[dict], whole: bool, buckets: int) -> Iterator[pa.Reco
     parts = []
     for row in rows:
         key = np.frombuffer(row["keys"], "<u8")
-        texts = np.frombuffer(row["owners"], _TEXT)
+        owners = _owners(row["owners"])
         near = np.frombuffer(row["values"], "<u4", len(key))
-        steps = row["values"][4 * len(key) :]
-        at = np.cumsum(np.frombuffer(steps, f"<u{len(steps) // len(key)}").astype(np.int64))
-        text = np.searchsorted(texts["start"], at, "right") - 1
-        parts.append((key, near, texts["doc_id"][text], texts["text_key"][text], at - texts["start"][text]))
+        place = row["values"][4 * len(key) :]
+        at = np.frombuffer(place, f"<u{len(place) // len(key)}").astype("<u4")
+        parts.append((key, near, np.repeat(owners["doc_id"], owners["places"]), np.repeat(owners["text_key"], owners["places"]), at))
     key, near, doc_id, text_key, at = (np.concatenate(x) for x in zip(*parts))
     parts.clear()
     order = np.lexsort((doc_id, near, key))
@@ -166,9 +181,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     buckets = packed.bucket_count(docs, size=BUCKET_BYTES)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("text_key"), "text")
 
-    def table(batch: pa.RecordBatch, starts: np.ndarray) -> np.ndarray:
-        texts = np.empty(batch.num_rows, _TEXT)
-        texts["start"], texts["text_key"] = starts[:-1], batch.column(1).to_numpy()
+    def table(batch: pa.RecordBatch) -> np.ndarray:
+        texts = np.zeros(batch.num_rows, _OWNER)
+        texts["text_key"] = batch.column(1).to_numpy()
         texts["doc_id"] = batch.column(0).fill_null(LAST_ID).to_numpy()
         return texts
 
@@ -181,7 +196,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 low = np.maximum(at - (LENGTH - GRAM), starts[text])
                 high = np.minimum(at + LENGTH, starts[text + 1])
                 around = mix(strings.hash(low, high) + (at - low).astype(np.uint64))
-                yield _deal(buckets, strings.hash(at, at + GRAM), around.astype("<u4"), at, table(texts, starts))
+                yield _deal(buckets, strings.hash(at, at + GRAM), around.astype("<u4"), at, starts, table(texts))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=1).compress
@@ -208,7 +223,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                     wanted.append(starts[k] + np.flatnonzero((np.cumsum(near)[:-1] > 0) & ~_string_starts(marks, size)))
                 at = np.concatenate(wanted)
                 keys = _Strings(raw).hash(at, at + LENGTH)
-                yield _deal(buckets, keys, np.zeros(len(at), "<u4"), at, table(texts, starts))
+                yield _deal(buckets, keys, np.zeros(len(at), "<u4"), at, starts, table(texts))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]

@@ -94,6 +94,17 @@ def test_repeated_strings_are_removed(docs, empty):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_places_sent_do_not_grow_with_the_buckets():
+    rng = np.random.default_rng(5)
+    at = np.flatnonzero(rng.random(1 << 20) < 1 / 14)
+    keys, near = rng.integers(0, 2**63, len(at)).astype(np.uint64), np.zeros(len(at), "<u4")
+    starts = np.arange(0, (1 << 20) + 1, 1 << 11)
+    texts = np.zeros(len(starts) - 1, repeats._OWNER)
+    texts["doc_id"] = texts["text_key"] = np.arange(len(texts))
+    one, many = (repeats._deal(buckets, keys, near, at, starts, texts) for buckets in (1, 2000))
+    assert many.nbytes < 3 * one.nbytes  # a bucket's row names its own texts only
+
+
 def plain_groups(rows: list[tuple], k: int, percent: int) -> dict[int, tuple[int, int]]:
     sets = {}
     for doc_id, text, *_ in rows:
