@@ -61,10 +61,10 @@ def run_log_file_ingest(lines: DataFrame, signals_table: str, executions_table:
     """Parse whole raw log files arriving as (file, line_no, line) batches; quarantine and append."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Parsing is the dear part, and each table takes several passes over the rows.
+        sig = logs.parse_signal_lines(batch).persist()
+        exe = logs.parse_execution_lines(batch).persist()
         try:
-            sig = logs.parse_signal_lines(batch)
-            exe = logs.parse_execution_lines(batch)
             rejected = logs.quarantine(sig).unionByName(logs.quarantine(exe))
             _append_quarantine(rejected, quarantine_table)
             sig_ok = sig.where(F.col("status") == "ok").withColumn("id_day", merge.signal_id_day(F.col("signal_id")))
@@ -73,7 +73,8 @@ def run_log_file_ingest(lines: DataFrame, signals_table: str, executions_table:
             merge.append_new(exe.where(F.col("status") == "ok"), executions_table, "deal_ticket", ["file", "line_no"],
                              list(schemas.EXECUTION_COLUMNS_V2), prune="deal_ticket")
         finally:
-            batch.unpersist()
+            sig.unpersist()
+            exe.unpersist()
 
     run_until_idle(lines.writeStream.foreachBatch(handle), checkpoint)
 
