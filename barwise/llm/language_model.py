@@ -5,6 +5,10 @@ bytes give Krichevsky-Trofimov estimates, and the contexts' own success on the t
 depths into one probability. A context that training never met adds nothing to the shallower ones. Text is
 read with A-Z in lower case, and each text ends with a byte 0.
 
+The tree is never held in one place. What lies below a context of ``SHARED`` bytes depends on the grams with that
+context only, so buckets of contexts are weighed apart, and the few shallower nodes are built from their sums. The
+most frequent grams' probabilities are sent to all tasks; a text's other grams are looked up in their buckets.
+
 Beside it stands a plain word model: each word, and the end of each text, by its share of the training text.
 
 A null text is empty; repeated rows are scored each on its own. Without any training text every byte has
@@ -13,7 +17,8 @@ probability 1/256.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +32,13 @@ from barwise.llm.texts import Words, slices
 from barwise.plans.common import write_and_read
 
 DEPTH = 5
+SHARED = 3
 MODEL_GRAMS = 800_000
+BUCKET_GRAMS = 50_000
 FOLDS = 5
+_TRAINED, _ASKED = 2, 3  # phases of gram rows; those of word rows are 0 and 1
+_SPREAD = 0x9E3779B1
+_GATHER = pow(_SPREAD, -1, 1 << 32)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -70,40 +80,47 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - 2 * half - _log_gamma(zeros + ones + 1.0)
 
 
+Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def _leaves(counted: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The deepest nodes (context, bits of the byte so far) with how often a zero and a one came next."""
+    context, byte = counted & ~np.uint64(255), counted & np.uint64(255)
+    bits = [np.uint64(b) for b in range(8)]
+    every = np.concatenate([context | np.uint64(1) << b | (byte >> np.uint64(8) - b) for b in bits])
+    one = np.concatenate([counts * ((byte >> np.uint64(7) - b) & np.uint64(1)) for b in bits])
+    node, place = np.unique(every, return_inverse=True)
+    ones = np.bincount(place, one, len(node))
+    return node, np.bincount(place, np.tile(counts, 8), len(node)) - ones, ones
+
+
+def _weigh(depth: int, least: int, node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, parts: np.ndarray | None = None) -> tuple[list[Level], tuple]:
+    """The levels from ``depth`` up to ``least``, shallowest first, and the nodes above them: node, zeros, ones and
+    ``parts``, the logarithm of what the deeper contexts make of the same text."""
+    levels: list[Level] = []
+    while depth >= least:
+        total = own = _estimate(zeros, ones)
+        weight = np.ones(len(node))
+        if parts is not None:
+            total = np.logaddexp(own, parts) - np.log(2)
+            weight = 1 / (1 + np.exp(np.clip(parts - own, -700, 700)))
+        levels.insert(0, (node, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), weight.astype(np.float32)))
+        node, place = np.unique(node & np.uint64((1 << 8 * depth) - 1), return_inverse=True)
+        zeros, ones, parts = (np.bincount(place, x, len(node)) for x in (zeros, ones, total))
+        depth -= 1
+    return levels, (node, zeros, ones, parts)
+
+
 class ContextTree:
     """The weighted tree as sorted arrays per depth: node (context, bits of the byte so far), probability of a
-    one, and the weight of the node's own estimate against deeper contexts."""
-
-    def __init__(self, counted: np.ndarray, counts: np.ndarray):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        below = None
-        for depth in range(DEPTH, -1, -1):
-            part = counted & np.uint64((1 << 8 * (depth + 1)) - 1)
-            key, place = np.unique(part, return_inverse=True)
-            n = np.bincount(place, counts, len(key)) if len(key) else np.zeros(0)
-            context, byte = key & ~np.uint64(255), key & np.uint64(255)
-            nodes, zeros, ones = [], [], []
-            for bit in range(8):
-                node = context | np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))
-                one = (byte >> np.uint64(7 - bit)) & np.uint64(1)
-                unique, at = np.unique(node, return_inverse=True)
-                nodes.append(unique)
-                ones.append(np.bincount(at, n * one, len(unique)))
-                zeros.append(np.bincount(at, n, len(unique)) - ones[-1])
-            node, zero, one = map(np.concatenate, (nodes, zeros, ones))
-            order = np.argsort(node)
-            node, zero, one = node[order], zero[order], one[order]
-            own = _estimate(zero, one)
-            weight, total = np.ones(len(node)), own
-            if below is not None and len(node):
-                mask = np.uint64((1 << 8 * (depth + 1)) - 1)
-                parts = np.bincount(np.searchsorted(node, below[0] & mask), below[1], len(node))
-                total = np.logaddexp(own, parts) - np.log(2)
-                weight = 1 / (1 + np.exp(np.clip(parts - own, -700, 700)))
-            self.levels.insert(0, (node, ((one + 0.5) / (zero + one + 1)).astype(np.float32), weight.astype(np.float32)))
-            below = (node, total)
-        self.known = np.unique(counted)
-        self.scores = self.compute(self.known)
+    one, and the weight of the node's own estimate against deeper contexts.
+
+    With ``shared``, the levels above a context of ``SHARED`` bytes, the grams may be those of some such contexts only.
+    """
+
+    def __init__(self, counted: np.ndarray, counts: np.ndarray, shared: list[Level] | None = None):
+        levels, _ = _weigh(DEPTH, 0 if shared is None else SHARED, *_leaves(counted, counts))
+        self.levels = [*(shared or []), *levels]
 
     def compute(self, grams: np.ndarray) -> np.ndarray:
         """log10 probability of each gram's last byte after the others."""
@@ -123,16 +140,37 @@ class ContextTree:
             out += np.log10(np.where(one, chance, 1 - chance))
         return out
 
-    def score(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each text."""
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    """Keys of grams for ``packed``: the upper half, which chooses the bucket, is the context of ``SHARED`` bytes."""
+    context = (grams >> np.uint64(8)) & np.uint64(0xFFFFFF)
+    rest = (grams >> np.uint64(32)) << np.uint64(8) | grams & np.uint64(255)
+    return (context * np.uint64(_SPREAD) & np.uint64(0xFFFFFFFF)) << np.uint64(32) | rest
+
+
+def _grams(keys: np.ndarray) -> np.ndarray:
+    context = (keys >> np.uint64(32)) * np.uint64(_GATHER) & np.uint64(0xFFFFFFFF)
+    rest = keys & np.uint64(0xFFFFFF)
+    return (rest >> np.uint64(8)) << np.uint64(32) | context << np.uint64(8) | rest & np.uint64(255)
+
+
+class Frequent(NamedTuple):
+    """The most frequent grams, ascending, and the log10 probability of each."""
+
+    grams: np.ndarray
+    scores: np.ndarray
+
+    def score(self, raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's log10 probability as far as its grams are frequent; all other grams, and the text of each."""
         found, first = grams(raw, starts)
         coded = pa.array(found.view(np.int64)).dictionary_encode()
-        unique = np.asarray(coded.dictionary).view(np.uint64)
-        at = np.minimum(np.searchsorted(self.known, unique), max(len(self.known) - 1, 0))
-        new = self.known[at] != unique if len(self.known) else np.ones(len(unique), bool)
-        each = self.scores[at] if len(self.known) else np.zeros(len(unique))
-        each[new] = self.compute(unique[new])
-        return np.add.reduceat(each[np.asarray(coded.indices)], first[:-1]) if len(starts) > 1 else np.zeros(0)
+        unique, place = np.asarray(coded.dictionary).view(np.uint64), np.asarray(coded.indices)
+        at = np.minimum(np.searchsorted(self.grams, unique), max(len(self.grams) - 1, 0))
+        known = self.grams[at] == unique if len(self.grams) else np.zeros(len(unique), bool)
+        each = np.where(known, self.scores[at], 0.0) if len(self.grams) else np.zeros(len(unique))
+        rare = np.flatnonzero(~known[place])
+        sums = np.add.reduceat(each[place], first[:-1]) if len(starts) > 1 else np.zeros(0)
+        return sums, found[rare], np.searchsorted(first, rare, "right") - 1
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -148,19 +186,86 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return write_and_read(counted, "byte-grams")
 
 
-def train(docs: DataFrame) -> ContextTree:
-    """The context tree of all texts of ``docs``.
+class Model(NamedTuple):
+    """The context tree of a corpus: its shallow levels, its frequent grams, and all grams' counts in buckets."""
 
-    The tree is sent to all tasks, so it holds the ``MODEL_GRAMS`` most frequent grams with their full depth;
-    the others count in the contexts they share with them, down to a context of the last byte.
-    """
+    shared: list[Level]
+    frequent: Frequent
+    buckets: int
+    counts: DataFrame
+
+
+def _trained(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's grams and their counts."""
+    parts = [(np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["values"], "<i8")) for row in rows]
+    keys, counts = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0, np.uint64), np.zeros(0))
+    return _grams(keys), counts.astype(float)
+
+
+def train(docs: DataFrame) -> Model:
+    """The context tree of all texts of ``docs``, every gram with its full depth."""
+    spark = docs.sparkSession
     counted = count_grams(docs)
-    least = 1
-    while counted.where(F.col("n") >= least).count() > MODEL_GRAMS:
-        least *= 2
-    shallow = F.when(F.col("n") >= least, F.col("gram")).otherwise(F.col("gram").bitwiseAND(0xFFFF))
-    rows = counted.groupBy(shallow.alias("gram")).agg(F.sum("n").alias("n")).toArrow()
-    return ContextTree(rows.column("gram").to_numpy().view(np.uint64), rows.column("n").to_numpy().astype(float))
+    sizes = {r["digits"]: r["count"] for r in counted.groupBy(F.length(F.bin("n")).alias("digits")).count().collect()}
+    buckets = max(sum(sizes.values()) // BUCKET_GRAMS, 1)
+    digits = max(sizes, default=0) + 1
+    while digits > 1 and sum(n for d, n in sizes.items() if d >= digits - 1) <= MODEL_GRAMS:
+        digits -= 1
+    least = 1 << (digits - 1)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= 1 << 20:
+                yield dealt(held)
+                held = []
+        if held:
+            yield dealt(held)
+
+    def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        gram, n = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1))
+        return packed.deal(buckets, _TRAINED, _keys(gram.view(np.uint64)), values=n.astype("<i8"))
+
+    def upper(bucket: int, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        _, (node, *sums) = _weigh(DEPTH, SHARED, *_leaves(*_trained(rows)))
+        yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *map(pa.array, sums)], ["node", "zeros", "ones", "parts"])
+
+    def often(bucket: int, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        gram, n = _trained(rows)
+        chosen = gram[n >= least]
+        scores = ContextTree(gram, n, above.value).compute(chosen)
+        yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64)), pa.array(scores)], ["gram", "score"])
+
+    counts = counted.select("gram", "n").mapInArrow(send, packed.SCHEMA)
+    nodes = packed.per_bucket(counts, upper, "node long, zeros double, ones double, parts double")
+    sums = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "parts")]).orderBy("node").toArrow()
+    shared, _ = _weigh(SHARED - 1, 0, sums["node"].to_numpy().view(np.uint64), *(sums[c].to_numpy() for c in ("zeros", "ones", "parts")))
+    above = spark.sparkContext.broadcast(shared)
+    scored = packed.per_bucket(counts, often, "gram long, score double").toArrow()
+    gram = scored["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(gram)
+    return Model(shared, Frequent(gram[order], scored["score"].to_numpy()[order]), buckets, counts)
+
+
+def _rare_sums(model: Model, asked: DataFrame) -> DataFrame:
+    """Per row the log10 probability of its grams in ``asked``: row and rare."""
+    above = asked.sparkSession.sparkContext.broadcast(model.shared)
+
+    def look_up(bucket: int, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        tree, trained = None, []
+        for part in rows:
+            if part["phase"] == _TRAINED:
+                trained.append(part)
+                continue
+            if tree is None:
+                tree = ContextTree(*_trained(trained), above.value)
+            keys, owners, _ = packed.unpack(part)
+            unique, place = np.unique(keys, return_inverse=True)
+            row, at = np.unique(owners, return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.bincount(at, tree.compute(_grams(unique))[place]))], ["row", "rare"])
+
+    return packed.per_bucket(model.counts.unionByName(asked), look_up, "row long, rare double")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -171,7 +276,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(folds=FOLDS).alias("held_out"), "text")
-    tree = spark.sparkContext.broadcast(train(rows.where(~F.col("held_out"))))
+    model = train(rows.where(~F.col("held_out")))
+    frequent, gram_buckets = spark.sparkContext.broadcast(model.frequent), model.buckets
     buckets = packed.bucket_count(docs)
     schema = packed.SCHEMA + ", row long, doc_id long, held_out boolean, n_words long, score double"
 
@@ -193,8 +299,9 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 yield _padded(packed.deal(buckets, 1, word[first], owner[first] + row, times.astype("<u4")))
                 ids = pa.array(np.arange(len(count)) + row)
                 empty = [pa.nulls(len(count), t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())]
-                scores = pa.array(tree.value.score(raw, starts))
-                yield pa.RecordBatch.from_arrays([*empty, ids, texts.column(0), texts.column(1), pa.array(count), scores], names)
+                scores, rare, text = frequent.value.score(raw, starts)
+                yield _padded(packed.deal(gram_buckets, _ASKED, _keys(rare), text + row))
+                yield pa.RecordBatch.from_arrays([*empty, ids, texts.column(0), texts.column(1), pa.array(count), pa.array(scores)], names)
                 row += len(count)
 
     names = [c.split()[0] for c in schema.split(", ")]
@@ -222,8 +329,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
         table, _ = _summed(parts) if table is None else (table, None)
         yield _sums(np.array([-1]), np.zeros(1), np.array([len(table)]))
 
-    sums = packed.per_bucket(found.where("bucket is not null").select("bucket", "phase", "keys", "owners", "values"), known, "row long, logs double, known long")
-    sums = sums.groupBy("row").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"))
+    dealt = found.select("bucket", "phase", "keys", "owners", "values")
+    sums = packed.per_bucket(dealt.where(F.col("phase") < _TRAINED), known, "row long, logs double, known long")
+    sums = sums.unionByName(_rare_sums(model, dealt.where(F.col("phase") == _ASKED)), allowMissingColumns=True)
+    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("logs", "known", "rare")])
     sums = write_and_read(sums, "word-sums")
     documents = found.where("bucket is null").drop("bucket", "phase", "keys", "owners", "values")
     distinct = (sums.where("row = -1").agg(F.sum("known")).first()[0] or 0)
@@ -236,7 +345,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     joined = documents.join(sums, "row", "left")
     return joined.select(
         "doc_id", "held_out", n_tokens.alias("n_tokens"), (F.coalesce("known", F.lit(0)) + int(trained.texts > 0)).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.coalesce("logs", F.lit(0.0)) + end - n_tokens * scale).alias("base_score"), "score",
+        (F.coalesce("logs", F.lit(0.0)) + end - n_tokens * scale).alias("base_score"),
+        (F.col("score") + F.coalesce("rare", F.lit(0.0))).alias("score"),
     )
 
 

@@ -336,6 +336,21 @@ def test_language_scores(docs, empty):
     assert language_model.score_texts(empty).count() == 0
 
 
+def test_rare_grams_count_at_full_depth(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "MODEL_GRAMS", 50)
+    monkeypatch.setattr(language_model, "BUCKET_GRAMS", 500)
+    rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
+
+    def found(texts):
+        return language_model.grams(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
+
+    known, n = np.unique(found([t for i, t in rows if zlib.crc32(str(i).encode()) % 5 != 1])[0], return_counts=True)
+    grams, first = found([t for _, t in rows])
+    whole = np.add.reduceat(language_model.ContextTree(known, n.astype(float)).compute(grams), first[:-1])
+    expected = {i: score for (i, _), score in zip(rows, whole)}
+    assert {r.doc_id: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(expected, rel=1e-6)
+
+
 def test_context_tree_probabilities_sum_to_one():
     text = np.frombuffer(b"abracadabra abracadabra", np.uint8)
     found, _ = language_model.grams(text, np.array([0, len(text)]))
