@@ -35,6 +35,7 @@ DEPTH = 5
 SHARED = 3
 MODEL_GRAMS = 800_000
 BUCKET_GRAMS = 50_000
+SLICE_BYTES = 1 << 20  # texts scored at once: their words and grams are in memory together
 FOLDS = 5
 _TRAINED, _ASKED = 2, 3  # phases of gram rows; those of word rows are 0 and 1
 _SPREAD = 0x9E3779B1
@@ -50,16 +51,16 @@ def grams(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     gap = DEPTH  # zeros between texts: the first is the end, and none of a text reaches the next
     places = starts + np.arange(n + 1) * gap
     spread = np.zeros(len(raw) + n * gap + gap, np.uint8)
-    text = np.repeat(np.arange(n), np.diff(starts))
-    spread[np.arange(len(raw)) + (text + 1) * gap] = _LOWER[raw]
     keep = np.ones(len(spread), bool)
     for j in range(gap):
         keep[places + j] = False
+    spread[keep] = _LOWER[raw]
     keep[places[1:]] = True
-    wide = spread.astype(np.uint64)
-    out = wide.copy()
+    out = spread.astype(np.uint64)
     for j in range(1, DEPTH + 1):
-        out[j:] |= wide[:-j] << np.uint64(8 * j)
+        earlier = spread[:-j].astype(np.uint64)
+        earlier <<= np.uint64(8 * j)
+        out[j:] |= earlier
     return out[keep], starts + np.arange(n + 1)
 
 
@@ -285,7 +286,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         """Rows for the word counts' buckets, and one row per document (bucket null)."""
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for texts, raw, starts in slices(batch):
+            for texts, raw, starts in slices(batch, size=SLICE_BYTES):
                 words = Words(raw, starts)
                 count = np.diff(words.first)
                 learns = ~np.asarray(texts.column(1).to_numpy(zero_copy_only=False), bool)
