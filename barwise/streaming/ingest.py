@@ -88,39 +88,47 @@ def _append_quarantine(rejected: DataFrame, table: str) -> None:
 BEST_SCORE_SCHEMA = T.StructType([
     T.StructField("model_id", T.StringType()), T.StructField("signal_id", T.StringType()),
     T.StructField("score", T.DoubleType()), T.StructField("scored_at", T.TimestampType())])
-BEST_STATE_SCHEMA = T.StructType([T.StructField("scored_us", T.LongType()), T.StructField("score", T.DoubleType())])
-
-
-def _rank(scored_us: int, score) -> tuple:
-    return (int(scored_us), float("-inf") if score is None or pd.isna(score) else float(score))
+BEST_STATE_SCHEMA = T.StructType([
+    T.StructField("signal_ids", T.ArrayType(T.StringType())), T.StructField("scored_us", T.ArrayType(T.LongType())),
+    T.StructField("scores", T.ArrayType(T.DoubleType()))])
+SCORE_GROUPS = 64
 
 
 def _keep_best(key, batches, state):
-    """Emit a (model, signal) score when it beats the best one seen; the best lives in state until the
-    watermark passes it (a later arrival is then newer anyway, and an older one is dropped as late).
-    Times are epoch microseconds of the UTC session clock."""
-    best = _rank(*state.get) if state.exists else None
-    top = None
-    for pdf in batches:
-        micros = pdf["scored_at"].astype("datetime64[us]").astype("int64")
-        for us, score, ts in zip(micros, pdf["score"], pdf["scored_at"]):
-            r = _rank(us, score)
-            if (best is None or r > best) and (top is None or r > _rank(top[0], top[1])):
-                top = (int(us), score, ts)
-    if state.hasTimedOut and top is None:
+    """Emit a signal's score when it beats the best one seen; the best lives in state until the watermark
+    passes it (a later arrival is then newer anyway, and an older one is dropped as late).
+
+    A call handles one group of a model's signals. Times are epoch microseconds of the UTC session clock."""
+    arrived = [pdf[["signal_id", "score", "scored_at"]] for pdf in batches if len(pdf)]
+    if state.hasTimedOut and not arrived:
         state.remove()
         return
-    if top is not None:
-        state.update((top[0], None if pd.isna(top[1]) else float(top[1])))
-        yield pd.DataFrame({"model_id": [key[0]], "signal_id": [key[1]], "score": [top[1]], "scored_at": [top[2]]})
-    expire_ms = state.get[0] // 1000
-    state.setTimeoutTimestamp(max(expire_ms, state.getCurrentWatermarkMs() + 1))
+    ids, times, scores = state.get if state.exists else ([], [], [])
+    best = pd.DataFrame({"signal_id": pd.Series(ids, dtype=object), "score": pd.Series(scores, dtype="float64"),
+                         "scored_at": pd.to_datetime(pd.Series(times, dtype="int64"), unit="us"), "new": False})
+    rows = pd.concat([x for x in (best, *(a.assign(new=True) for a in arrived)) if len(x)], ignore_index=True)
+    rows["us"] = rows["scored_at"].astype("datetime64[us]").astype("int64")
+    rows["rank"] = rows["score"].astype("float64").fillna(float("-inf"))
+    # Of equal scores the stored one stays, so it sorts behind the new ones.
+    rows = rows.sort_values(["us", "rank", "new"], ascending=[True, True, False], kind="mergesort")
+    top = rows.drop_duplicates("signal_id", keep="last")
+    better = top[top["new"].astype(bool)]
+    if len(better):
+        yield better[["signal_id", "score", "scored_at"]].assign(model_id=key[0])[BEST_SCORE_SCHEMA.names]
+    watermark = state.getCurrentWatermarkMs()
+    kept = top[top["us"] // 1000 >= watermark]
+    state.update((kept["signal_id"].tolist(), kept["us"].tolist(),
+                  [None if pd.isna(x) else float(x) for x in kept["score"]]))
+    state.setTimeoutTimestamp(max(int(top["us"].max()) // 1000, watermark + 1))
 
 
 def best_scores(scores: DataFrame, model_id: str, lateness: str = "1 hour") -> DataFrame:
-    """Per (model_id, signal_id): each score that beats every earlier one, within ``lateness``."""
+    """Per (model_id, signal_id): each score that beats every earlier one, within ``lateness``.
+
+    Signals share ``SCORE_GROUPS`` states, as a state of its own for each would cost far more than its few scores."""
     s = scores.where(F.col("model_id") == model_id).withWatermark("scored_at", lateness)
-    return (s.select("model_id", "signal_id", "score", "scored_at").groupBy("model_id", "signal_id")
+    group = F.pmod(F.xxhash64("signal_id"), F.lit(SCORE_GROUPS)).alias("signals")
+    return (s.select("model_id", "signal_id", "score", "scored_at", group).groupBy("model_id", "signals")
             .applyInPandasWithState(_keep_best, BEST_SCORE_SCHEMA, BEST_STATE_SCHEMA, "append",
                                     GroupStateTimeout.EventTimeTimeout))
 

@@ -44,8 +44,10 @@ def test_best_scores_keep_newer_and_drop_late(spark):
     stream = file_stream(spark.readStream, source, spark.createDataFrame([], SCHEMA).schema)
     writer = ingest.best_scores(stream, "m").writeStream.format("parquet").option("path", sink).outputMode("append")
     run_until_idle(writer, ckpt)
-    got = sorted(((r.signal_id, r.scored_at, r.score) for r in spark.read.parquet(sink).collect()),
-                 key=lambda t: (t[0], t[1]))
+    # Scores of equal time come in the order in which the stream wrote them.
+    written = spark.read.parquet(sink).select("*", "_metadata.file_modification_time")
+    got = [(r.signal_id, r.scored_at, r.score) for r in
+           sorted(written.collect(), key=lambda r: (r.signal_id, r.scored_at, r.file_modification_time))]
     # A: 0.5, then 0.7 (newer; the tie at 10:30 keeps the higher score), then the NULL score at 12:30
     # (newer still); 0.99 at 11:00 is older than the kept 12:30. B keeps 0.4 (the repeat is older).
     # C: 0.85 ties on time and beats 0.8. D (11:59) arrives once the watermark has reached 12:00: Spark
@@ -54,6 +56,23 @@ def test_best_scores_keep_newer_and_drop_late(spark):
     assert names == [("A", 0.5), ("A", 0.7), ("A", None), ("B", 0.4), ("C", 0.8), ("C", 0.85)], names
 
 
+def test_many_signals_share_few_states_and_keep_their_own_best(spark, tmp_path):
+    source, sink, ckpt = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
+    minutes = 20
+    for i in range(2):  # made-up scores: of the second batch, those of even signals are newer
+        spark.range(1000).selectExpr(
+            "'m' AS model_id", "concat('S', id) AS signal_id", f"{i} + id / 1000.0D AS score",
+            f"timestamp'2026-03-02 10:00:00' + make_interval(0, 0, 0, 0, 0, {i} * if(id % 2 = 0, {minutes}, -{minutes})) AS scored_at",
+        ).coalesce(1).write.mode("append").parquet(source)
+        stream = file_stream(spark.readStream, source, spark.createDataFrame([], SCHEMA).schema)
+        query = (ingest.best_scores(stream, "m").writeStream.format("parquet").option("path", sink).outputMode("append")
+                 .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= ingest.SCORE_GROUPS
+    got = sorted((r.signal_id, r.score) for r in spark.read.parquet(sink).collect())
+    assert got == sorted((f"S{i}", b + i / 1000) for b in range(2) for i in range(1000) if b == 0 or i % 2 == 0)
+
+
 def test_arriving_signals_are_scored_as_in_a_batch(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     model, source, scores, ckpt = (str(tmp_path / x) for x in ("model", "in", "scores", "ckpt"))
