@@ -13,7 +13,7 @@ from barwise.plans import model_jobs
 from barwise.plans.common import merged_signals
 from barwise.sources import tables
 from barwise.streaming import ingest, scoring
-from barwise.streaming.runner import file_stream, run_until_idle
+from barwise.streaming.runner import PARTITIONS, file_stream, run_until_idle
 
 UTC = dt.timezone.utc
 SCHEMA = "model_id string, signal_id string, score double, scored_at timestamp"
@@ -73,6 +73,23 @@ def test_many_signals_share_few_states_and_keep_their_own_best(spark, tmp_path):
     assert got == sorted((f"S{i}", b + i / 1000) for b in range(2) for i in range(1000) if b == 0 or i % 2 == 0)
 
 
+def test_streams_hold_no_more_states_than_the_cluster_has_cores(spark, tmp_path):
+    source, sink, ckpt = (str(tmp_path / x) for x in ("in", "out", "ckpt"))
+    spark.range(100).write.parquet(source)
+    own = spark.conf.get(PARTITIONS)
+    spark.conf.set(PARTITIONS, "64")
+    try:
+        counts = file_stream(spark.readStream, source, "id long", files_per_batch=100).groupBy("id").count()
+        run_until_idle(counts.writeStream.outputMode("update").foreachBatch(
+            lambda batch, _: batch.write.mode("append").parquet(sink)), ckpt)
+        assert spark.conf.get(PARTITIONS) == "64"
+    finally:
+        spark.conf.set(PARTITIONS, own)
+    assert spark.read.parquet(sink).count() == 100
+    states = [x for x in os.listdir(os.path.join(ckpt, "state", "0")) if x.isdigit()]
+    assert len(states) <= max(8, spark.sparkContext.defaultParallelism)
+
+
 def test_arriving_signals_are_scored_as_in_a_batch(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     model, source, scores, ckpt = (str(tmp_path / x) for x in ("model", "in", "scores", "ckpt"))
