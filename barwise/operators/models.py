@@ -103,7 +103,8 @@ def train_classifier(train: DataFrame, kind: str, weight_col: str | None = "weig
                      classes: list[str] | None = None) -> TrainedModel:
     """Fit preprocessing and one classifier on ``train`` (which holds the label and optional weight).
 
-    The manifest names what the label means and, with ``classes``, the name of each predicted index.
+    The manifest names what the label means and, with ``classes``, the name of each predicted index. Forests remember
+    the node that each row has reached in each tree, so that a deeper level does not walk every row down from the root.
     """
     stages, manifest = _assemble(train, flags)
     wc = {"weightCol": weight_col} if weight_col else {}
@@ -112,12 +113,14 @@ def train_classifier(train: DataFrame, kind: str, weight_col: str | None = "weig
         clf = LogisticRegression(labelCol=label, featuresCol="features", maxIter=2000, regParam=1.0 / n,
                                  elasticNetParam=0.0, standardization=False, **wc)
     elif kind == "forest":
-        clf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=200, maxDepth=6, seed=seed, **wc)
+        clf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=200, maxDepth=6, seed=seed, cacheNodeIds=True,
+                                     **wc)
     elif kind == "booster":
         clf = GBTClassifier(labelCol=label, featuresCol="features", maxIter=400, maxDepth=4, stepSize=0.06,
                             subsamplingRate=0.85, featureSubsetStrategy="0.85", seed=seed, **wc)
     elif kind == "regime_forest":
-        clf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=300, maxDepth=8, seed=seed, **wc)
+        clf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=300, maxDepth=8, seed=seed, cacheNodeIds=True,
+                                     **wc)
     else:
         raise ValueError(f"unknown model kind {kind!r}")
     model = Pipeline(stages=stages + [clf]).fit(train)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barwise import schemas
 from barwise.operators import models as md
 from barwise.operators.signals import LONG_REASONS, SHORT_REASONS, SignalParams
 from barwise.plans import signal_jobs
@@ -106,6 +107,22 @@ def test_models_learn_a_planted_rule_and_reload(spark):
         assert again.manifest["numeric_features"][0] == "bar_time"
 
 
+def test_forests_remember_reached_nodes_and_grow_the_same_trees(spark, monkeypatch):
+    def value(i, n):
+        return F.pmod(F.hash("id", F.lit(i)), F.lit(n)).cast("double")
+
+    numbers = [value(i, 97).alias(c) for i, c in enumerate(schemas.NUMERIC_FEATURES)]
+    rows = spark.range(400, numPartitions=2).select(*numbers, F.lit("A").alias("symbol"), F.lit("PERIOD_M5").alias("tf"),
+                                                    value(50, 3).alias("label"), F.lit(1.0).alias("weight"))
+    forest = md.train_classifier(rows, "regime_forest", flags=False).model.stages[-1]
+    assert forest.getCacheNodeIds()
+    plain = md.RandomForestClassifier
+    monkeypatch.setattr(md, "RandomForestClassifier", lambda **settings: plain(**settings | {"cacheNodeIds": False}))
+    other = md.train_classifier(rows, "regime_forest", flags=False).model.stages[-1]
+    # The first line names the model.
+    assert forest.toDebugString.split("\n", 1)[1] == other.toDebugString.split("\n", 1)[1]
+
+
 def test_signal_rows_equal_across_row_chunk_sizes(spark, data_dir):
     # Small row chunks put many chunk borders (and their halos) inside every series.
     from barwise.operators import bars as bars_op
