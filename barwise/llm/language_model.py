@@ -36,6 +36,7 @@ SHARED = 3
 MODEL_GRAMS = 800_000
 BUCKET_GRAMS = 50_000
 SLICE_BYTES = 1 << 20  # texts scored at once: their words and grams are in memory together
+BATCH_BYTES = 4 << 20  # texts handed to a task at once: Spark and the task each hold a copy or two
 FOLDS = 5
 _TRAINED, _ASKED = 2, 3  # phases of gram rows; those of word rows are 0 and 1
 _SPREAD = 0x9E3779B1
@@ -179,10 +180,11 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, raw, starts in slices(batch):
-                found = pa.array(grams(raw, starts)[0].view(np.int64)).value_counts()
-                yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["gram", "n"])
+            parts = [pa.array(grams(raw, starts)[0].view(np.int64)) for _, raw, starts in slices(batch, size=SLICE_BYTES)]
+            found = pa.chunked_array(parts, pa.int64()).value_counts()
+            yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["gram", "n"])
 
+    packed.limit_batches(docs.sparkSession, BATCH_BYTES)
     counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     return write_and_read(counted, "byte-grams")
 
@@ -259,12 +261,19 @@ def _rare_sums(model: Model, asked: DataFrame) -> DataFrame:
             if part["phase"] == _TRAINED:
                 trained.append(part)
                 continue
-            if tree is None:
-                tree = ContextTree(*_trained(trained), above.value)
+            if tree is None:  # grams of the training text are asked for again and again: each is weighed once
+                met, counts = _trained(trained)
+                tree = ContextTree(met, counts, above.value)
+                table = np.sort(_keys(met))
+                scores = tree.compute(_grams(table))
             keys, owners, _ = packed.unpack(part)
-            unique, place = np.unique(keys, return_inverse=True)
+            place = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
+            new = np.flatnonzero(table[place] != keys) if len(table) else np.arange(len(keys))
+            each = scores[place] if len(table) else np.zeros(len(keys))
+            unique, back = np.unique(keys[new], return_inverse=True)
+            each[new] = tree.compute(_grams(unique))[back]
             row, at = np.unique(owners, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.bincount(at, tree.compute(_grams(unique))[place]))], ["row", "rare"])
+            yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(np.bincount(at, each))], ["row", "rare"])
 
     return packed.per_bucket(model.counts.unionByName(asked), look_up, "row long, rare double")
 
@@ -311,6 +320,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         nulls = [pa.nulls(batch.num_rows, t) for t in (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.float64())]
         return pa.RecordBatch.from_arrays([*batch.columns, *nulls], names)
 
+    packed.limit_batches(spark, BATCH_BYTES)
     found = write_and_read(rows.mapInArrow(read, schema), "scored-words")
 
     def known(bucket: int, own) -> Iterator[pa.RecordBatch]:

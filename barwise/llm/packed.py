@@ -14,7 +14,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKET_BYTES = 8 << 20
@@ -67,6 +67,11 @@ def unpack(row: dict, value_type: str = "u1") -> tuple[np.ndarray, np.ndarray, n
     return np.frombuffer(row["keys"], np.uint64), np.repeat(runs[:, 0], runs[:, 1]), np.frombuffer(row["values"], value_type)
 
 
+def limit_batches(spark: SparkSession, size: int) -> None:
+    """From now on Spark hands rows to tasks in batches of about ``size`` bytes (at least one row)."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def per_bucket(dealt: DataFrame, reduce: Callable[[int, Iterable[dict]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply ``reduce`` to each bucket's rows, ordered by phase."""
 
@@ -79,5 +84,5 @@ def per_bucket(dealt: DataFrame, reduce: Callable[[int, Iterable[dict]], Iterato
         for bucket, own in groupby(each(batches), key=lambda r: r["bucket"]):
             yield from reduce(bucket, own)
 
-    dealt.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(32 << 20))
+    limit_batches(dealt.sparkSession, 32 << 20)
     return dealt.repartition("bucket").sortWithinPartitions("bucket", "phase").mapInArrow(run, schema)
