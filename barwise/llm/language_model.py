@@ -9,7 +9,8 @@ The tree is never held in one place. What lies below a context of ``SHARED`` byt
 context only, so buckets of contexts are weighed apart, and the few shallower nodes are built from their sums. The
 most frequent grams' probabilities are sent to all tasks; a text's other grams are looked up in their buckets.
 
-Beside it stands a plain word model: each word, and the end of each text, by its share of the training text.
+Beside it stands a plain word model: each word, and the end of each text, by its share of the training text. The most
+frequent words' counts are sent to all tasks too; only the others are looked up in buckets.
 
 A null text is empty; repeated rows are scored each on its own. Without any training text every byte has
 probability 1/256.
@@ -17,7 +18,7 @@ probability 1/256.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ from barwise.plans.common import write_and_read
 
 DEPTH = 5
 SHARED = 3
-MODEL_GRAMS = 800_000
+MODEL_GRAMS = 800_000  # grams, and words, that every task knows
 BUCKET_GRAMS = 50_000
 SLICE_BYTES = 1 << 20  # texts scored at once: their words and grams are in memory together
 BATCH_BYTES = 4 << 20  # texts handed to a task at once: Spark and the task each hold a copy or two
@@ -175,18 +176,47 @@ class Frequent(NamedTuple):
         return sums, found[rare], np.searchsorted(first, rare, "right") - 1
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n`` over all texts of ``docs``, written to the shared folder."""
+def _count(docs: DataFrame, find: Callable[[np.ndarray, np.ndarray], np.ndarray], name: str) -> DataFrame:
+    """``key`` and ``n``: how often ``find`` gives each key over all texts of ``docs``, written to the shared folder."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [pa.array(grams(raw, starts)[0].view(np.int64)) for _, raw, starts in slices(batch, size=SLICE_BYTES)]
+            parts = [pa.array(find(raw, starts).view(np.int64)) for _, raw, starts in slices(batch, size=SLICE_BYTES)]
             found = pa.chunked_array(parts, pa.int64()).value_counts()
-            yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["gram", "n"])
+            yield pa.RecordBatch.from_arrays([found.field(0), found.field(1)], ["key", "n"])
 
     packed.limit_batches(docs.sparkSession, BATCH_BYTES)
-    counted = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return write_and_read(counted, "byte-grams")
+    counted = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return write_and_read(counted, name)
+
+
+def _frequent_from(counted: DataFrame) -> tuple[int, int]:
+    """The least count, a power of two, that no more than ``MODEL_GRAMS`` keys reach; and how many keys there are."""
+    sizes = {r["digits"]: r["count"] for r in counted.groupBy(F.length(F.bin("n")).alias("digits")).count().collect()}
+    digits = max(sizes, default=0) + 1
+    while digits > 1 and sum(n for d, n in sizes.items() if d >= digits - 1) <= MODEL_GRAMS:
+        digits -= 1
+    return 1 << (digits - 1), sum(sizes.values())
+
+
+def _deal_counts(counted: DataFrame, buckets: int, phase: int, keys: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The counted keys, as ``keys`` turns them, in rows of ``packed.SCHEMA`` with their counts as values."""
+
+    def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        key, n = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1))
+        return packed.deal(buckets, phase, keys(key.view(np.uint64)), values=n.astype("<i8"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= 1 << 20:
+                yield dealt(held)
+                held = []
+        if held:
+            yield dealt(held)
+
+    return counted.select("key", "n").mapInArrow(send, packed.SCHEMA)
 
 
 class Model(NamedTuple):
@@ -208,27 +238,9 @@ def _trained(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
 def train(docs: DataFrame) -> Model:
     """The context tree of all texts of ``docs``, every gram with its full depth."""
     spark = docs.sparkSession
-    counted = count_grams(docs)
-    sizes = {r["digits"]: r["count"] for r in counted.groupBy(F.length(F.bin("n")).alias("digits")).count().collect()}
-    buckets = max(sum(sizes.values()) // BUCKET_GRAMS, 1)
-    digits = max(sizes, default=0) + 1
-    while digits > 1 and sum(n for d, n in sizes.items() if d >= digits - 1) <= MODEL_GRAMS:
-        digits -= 1
-    least = 1 << (digits - 1)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(b.num_rows for b in held) >= 1 << 20:
-                yield dealt(held)
-                held = []
-        if held:
-            yield dealt(held)
-
-    def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
-        gram, n = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in (0, 1))
-        return packed.deal(buckets, _TRAINED, _keys(gram.view(np.uint64)), values=n.astype("<i8"))
+    counted = _count(docs, lambda raw, starts: grams(raw, starts)[0], "byte-grams")
+    least, distinct = _frequent_from(counted)
+    buckets = max(distinct // BUCKET_GRAMS, 1)
 
     def upper(bucket: int, rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
         _, (node, *sums) = _weigh(DEPTH, SHARED, *_leaves(*_trained(rows)))
@@ -240,7 +252,7 @@ def train(docs: DataFrame) -> Model:
         scores = ContextTree(gram, n, above.value).compute(chosen)
         yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64)), pa.array(scores)], ["gram", "score"])
 
-    counts = counted.select("gram", "n").mapInArrow(send, packed.SCHEMA)
+    counts = _deal_counts(counted, buckets, _TRAINED, _keys)
     nodes = packed.per_bucket(counts, upper, "node long, zeros double, ones double, parts double")
     sums = nodes.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("zeros", "ones", "parts")]).orderBy("node").toArrow()
     shared, _ = _weigh(SHARED - 1, 0, sums["node"].to_numpy().view(np.uint64), *(sums[c].to_numpy() for c in ("zeros", "ones", "parts")))
@@ -286,10 +298,15 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), held_out(folds=FOLDS).alias("held_out"), "text")
-    model = train(rows.where(~F.col("held_out")))
+    learnt = rows.where(~F.col("held_out"))
+    model = train(learnt)
+    counted = _count(learnt, lambda raw, starts: Words(raw, starts).hash, "word-counts")
+    least, distinct = _frequent_from(counted)
+    often = counted.where(F.col("n") >= least).orderBy("key").toArrow()
+    common = spark.sparkContext.broadcast((often["key"].to_numpy(), often["n"].to_numpy()))
     frequent, gram_buckets = spark.sparkContext.broadcast(model.frequent), model.buckets
     buckets = packed.bucket_count(docs)
-    schema = packed.SCHEMA + ", row long, doc_id long, held_out boolean, n_words long, score double"
+    schema = packed.SCHEMA + ", row long, doc_id long, held_out boolean, n_words long, score double, logs double, known long"
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows for the word counts' buckets, and one row per document (bucket null)."""
@@ -298,76 +315,74 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for texts, raw, starts in slices(batch, size=SLICE_BYTES):
                 words = Words(raw, starts)
                 count = np.diff(words.first)
-                learns = ~np.asarray(texts.column(1).to_numpy(zero_copy_only=False), bool)
-                trained, n = np.unique(words.hash[np.repeat(learns, count)], return_counts=True)
-                yield _padded(packed.deal(buckets, 0, trained, values=n.astype("<u4")))
                 owner = np.repeat(np.arange(len(count)), count)
-                order = np.lexsort((words.hash, owner))
-                owner, word = owner[order], words.hash[order]
-                first = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (owner[1:] != owner[:-1]))) if len(word) else np.zeros(0, int)
-                times = np.diff(np.append(first, len(word)))
-                yield _padded(packed.deal(buckets, 1, word[first], owner[first] + row, times.astype("<u4")))
+                times, met = _look_up(*common.value, words.hash.view(np.int64))
+                logs = np.bincount(owner[met], np.log10(times[met] + 0.5), len(count))
+                known = np.bincount(owner[met], minlength=len(count))
+                yield _padded(packed.deal(buckets, 1, words.hash[~met], owner[~met] + row))
                 ids = pa.array(np.arange(len(count)) + row)
                 empty = [pa.nulls(len(count), t) for t in (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())]
                 scores, rare, text = frequent.value.score(raw, starts)
                 yield _padded(packed.deal(gram_buckets, _ASKED, _keys(rare), text + row))
-                yield pa.RecordBatch.from_arrays([*empty, ids, texts.column(0), texts.column(1), pa.array(count), pa.array(scores)], names)
+                yield pa.RecordBatch.from_arrays([*empty, ids, texts.column(0), texts.column(1), pa.array(count), pa.array(scores), pa.array(logs), pa.array(known)], names)
                 row += len(count)
 
     names = [c.split()[0] for c in schema.split(", ")]
 
     def _padded(batch: pa.RecordBatch) -> pa.RecordBatch:
-        nulls = [pa.nulls(batch.num_rows, t) for t in (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.float64())]
+        nulls = [pa.nulls(batch.num_rows, t) for t in (pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.float64(), pa.float64(), pa.int64())]
         return pa.RecordBatch.from_arrays([*batch.columns, *nulls], names)
 
     packed.limit_batches(spark, BATCH_BYTES)
     found = write_and_read(rows.mapInArrow(read, schema), "scored-words")
 
-    def known(bucket: int, own) -> Iterator[pa.RecordBatch]:
-        """Per document its words' sum of log10(count + 0.5) and how many were trained on; the bucket's distinct words."""
+    def look_up(bucket: int, own: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+        """Per document its rarer words' sum of log10(count + 0.5) and how many were trained on."""
         table, total, parts = None, None, []
         for part in own:
-            keys, owners, values = packed.unpack(part, "<u4")
+            keys, owners, values = packed.unpack(part, "<i8")
             if part["phase"] == 0:
                 parts.append((keys, values))
                 continue
             if table is None:
                 table, total = _summed(parts)
-            at = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-            count = np.where(table[at] == keys, total[at], 0) if len(table) else np.zeros(len(keys))
+            count, _ = _look_up(table, total, keys)
             row, place = np.unique(owners, return_inverse=True)
-            yield _sums(row, np.bincount(place, values * np.log10(count + 0.5)), np.bincount(place, values * (count > 0)))
-        table, _ = _summed(parts) if table is None else (table, None)
-        yield _sums(np.array([-1]), np.zeros(1), np.array([len(table)]))
+            columns = row, np.bincount(place, np.log10(count + 0.5)), np.bincount(place, count > 0).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "logs", "known"])
 
     dealt = found.select("bucket", "phase", "keys", "owners", "values")
-    sums = packed.per_bucket(dealt.where(F.col("phase") < _TRAINED), known, "row long, logs double, known long")
+    rarer = _deal_counts(counted.where(F.col("n") < least), buckets, 0, lambda words: words)
+    sums = packed.per_bucket(rarer.unionByName(dealt.where(F.col("phase") == 1)), look_up, "row long, logs double, known long")
     sums = sums.unionByName(_rare_sums(model, dealt.where(F.col("phase") == _ASKED)), allowMissingColumns=True)
-    sums = sums.groupBy("row").agg(*[F.sum(c).alias(c) for c in ("logs", "known", "rare")])
-    sums = write_and_read(sums, "word-sums")
+    sums = sums.groupBy("row").agg(F.sum("logs").alias("rarer_logs"), F.sum("known").alias("rarer_known"), F.sum("rare").alias("rare"))
     documents = found.where("bucket is null").drop("bucket", "phase", "keys", "owners", "values")
-    distinct = (sums.where("row = -1").agg(F.sum("known")).first()[0] or 0)
     trained = documents.where(~F.col("held_out")).agg(F.count("*").alias("texts"), F.sum("n_words").alias("words")).first()
     tokens = trained.texts + (trained.words or 0)
     distinct += trained.texts > 0  # the end of a text is a token too
     scale = float(np.log10(tokens + 0.5 * (distinct + 1)))
     end = float(np.log10(trained.texts + 0.5))
     n_tokens = F.col("n_words") + 1
-    joined = documents.join(sums, "row", "left")
-    return joined.select(
-        "doc_id", "held_out", n_tokens.alias("n_tokens"), (F.coalesce("known", F.lit(0)) + int(trained.texts > 0)).cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.coalesce("logs", F.lit(0.0)) + end - n_tokens * scale).alias("base_score"),
+    n_known = F.col("known") + F.coalesce("rarer_known", F.lit(0)) + int(trained.texts > 0)
+    return documents.join(sums, "row", "left").select(
+        "doc_id", "held_out", n_tokens.alias("n_tokens"), n_known.cast("long").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.coalesce("rarer_logs", F.lit(0.0)) + end - n_tokens * scale).alias("base_score"),
         (F.col("score") + F.coalesce("rare", F.lit(0.0))).alias("score"),
     )
 
 
+def _look_up(table: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's count in the ascending ``table``, 0 if it has none; and whether it has one."""
+    if not len(table):
+        return np.zeros(len(keys)), np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    met = table[at] == keys
+    return np.where(met, counts[at], 0), met
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and their summed values."""
     if not parts:
         return np.zeros(0, np.uint64), np.zeros(0)
     keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
     return keys, np.bincount(place, np.concatenate([v for _, v in parts]))
-
-
-def _sums(row: np.ndarray, logs: np.ndarray, known: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(logs, pa.float64()), pa.array(known.astype(np.int64))], ["row", "logs", "known"])

@@ -13,13 +13,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 pytest.importorskip("barwise.llm")
 
 from tokenizers import Tokenizer
 
-from barwise.llm import decontamination, jaccard_join, language_model, neighbours, packing, quality, redaction, repeats, simple8b, token_files, tokens, toxicity
+from barwise.llm import decontamination, jaccard_join, language_model, neighbours, packed, packing, quality, redaction, repeats, simple8b, token_files, tokens, toxicity
 from barwise.llm.components import components
 from barwise.llm.labelled import Logistic
 from barwise.llm.texts import Words
@@ -351,6 +352,22 @@ def test_rare_grams_count_at_full_depth(docs, monkeypatch):
     assert {r.doc_id: r.score for r in language_model.score_texts(docs).collect()} == pytest.approx(expected, rel=1e-6)
 
 
+def test_rare_words_count_as_frequent_ones_do(docs, monkeypatch):
+    def found():
+        return {r.doc_id: (r.n_tokens, r.n_known, r.train_tokens, pytest.approx(r.base_score)) for r in language_model.score_texts(docs).collect()}
+
+    expected = found()
+    monkeypatch.setattr(language_model, "MODEL_GRAMS", 20)
+    assert found() == expected
+
+
+def test_texts_reach_tasks_in_small_batches(spark):
+    texts = spark.range(0, 40, 1, 1).selectExpr("repeat('ab ', 300000) AS text")
+    packed.limit_batches(spark, language_model.BATCH_BYTES)
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    assert max(r.n for r in sizes.collect()) < 2 * language_model.BATCH_BYTES
+
+
 def test_context_tree_probabilities_sum_to_one():
     text = np.frombuffer(b"abracadabra abracadabra", np.uint8)
     found, _ = language_model.grams(text, np.array([0, len(text)]))
