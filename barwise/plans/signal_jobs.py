atr_series: aggregate the ticks once, with only the columns needed

Symptom: atr_series shuffled several times as much as it reads, and its cost was mostly repeated work.
Evidence: On 5.0 million ticks the shuffled ticks were read and cleared of repeats three times, because numbering the bars reads them again, and the atr job numbered closed bars a second time. Each pass also carried the decision tick, which no true range uses.
Fix: closed_bars stores the bars before numbering them, aggregates only the columns its caller names, and hands on its bar numbers, which atr_series uses. ema_series and macd_series name their columns too.
Effect: at 1 GB of input CPU 847 -> 398 s, shuffle 6.61 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 3649 -> 1607 s, shuffle 50.38 -> 19.71 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 4.70 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 830 -> 457 s, shuffle 6.61 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.78 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -130,8 +130,8 @@ def ema_series(spark: SparkSession, root: str, periods: Sequence[int] = (21, 55)
     """EMAs of bar closes per series for several periods in one scan; one row per bar and period."""
     use_utc(spark)
     periods = [int(p) for p in periods]
-    bars = write_and_read(bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "close"),
-                          "bars")
+    closes = ("symbol", "tf", "bar_time", "close")
+    bars = write_and_read(bars_op.closed_bars(tables.ticks(spark, root), tf=tf, columns=closes).select(*closes), "bars")
     e = indicators.with_ema(bars, periods, name="ema_{p}")
     stacked = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.col(f"ema_{p}").alias("ema")) for p in periods]))
     return (e.select("symbol", "tf", "bar_time", "bar_no", stacked.alias("_e"))
@@ -143,8 +143,8 @@ def macd_series(spark: SparkSession, root: str, fast: int = 8, slow: int = 17, s
                 tf: str = "PERIOD_M5") -> DataFrame:
     """MACD main (fast EMA minus slow EMA) and its simple-mean signal line per series."""
     use_utc(spark)
-    bars = write_and_read(bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "close"),
-                          "bars")
+    closes = ("symbol", "tf", "bar_time", "close")
+    bars = write_and_read(bars_op.closed_bars(tables.ticks(spark, root), tf=tf, columns=closes).select(*closes), "bars")
     e = indicators.with_ema(bars, [fast, slow], name="_ema_{p}")
     e = e.withColumn("macd_main", F.col(f"_ema_{fast}") - F.col(f"_ema_{slow}"))
     e = indicators.with_row_chunks(e, back=signal)
@@ -155,8 +155,8 @@ def macd_series(spark: SparkSession, root: str, fast: int = 8, slow: int = 17, s
 def atr_series(spark: SparkSession, root: str, period: int = 10, tf: str = "PERIOD_M5") -> DataFrame:
     """True range and its simple mean over ``period`` bars per series."""
     use_utc(spark)
-    bars = bars_op.closed_bars(tables.ticks(spark, root), tf=tf).select("symbol", "tf", "bar_time", "high", "low", "close")
-    e = indicators.with_row_chunks(indicators.with_ordinal(bars), back=period + 1)
+    bars = bars_op.closed_bars(tables.ticks(spark, root), tf=tf, columns=("symbol", "tf", "bar_time", "high", "low", "close"))
+    e = indicators.with_row_chunks(bars, back=period + 1)
     keys = indicators.CHUNKED_SERIES
     e = indicators.with_sma(indicators.with_true_range(e, keys=keys), "true_range", period, "atr", keys=keys)
     return e.where(F.col("_halo") == 0).select("symbol", "tf", "bar_time", "true_range", "atr")

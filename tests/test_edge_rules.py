@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from barwise import schemas
 from barwise.functions import formats, journal
 from barwise.operators import bars, features, models, risk
-from barwise.plans import io_jobs, model_jobs, policy_jobs, risk_jobs
+from barwise.plans import io_jobs, model_jobs, policy_jobs, risk_jobs, signal_jobs
+from barwise.plans.common import write_and_read
 from barwise.sources import dataset_io
 from barwise.streaming.bars import closed_bar_stream
 
@@ -75,6 +76,22 @@ def test_bars_order_ticks_of_one_instant_by_seq(spark):
     assert (bar.open, bar.close, bar.high, bar.n_ticks, bar.first_tick.bid, bar.first_tick.ask) == (1.0, 3.0, 3.0, 3, 1.0, None)
 
 
+def test_true_ranges_aggregate_the_ticks_once_and_without_unused_columns(spark, tmp_path, monkeypatch):
+    at = [T0 + dt.timedelta(minutes=m) for m in (0, 1, 5, 11, 12)]
+    rows = [(1, "E", at[0], 3.0, None, at[0]), (2, "E", at[1], 1.0, 1.1, at[1]), (3, "E", at[2], 4.0, 4.1, at[2]), (4, "E", at[3], 2.0, 2.1, at[3]),
+            (2, "E", at[4], 9.0, 9.1, at[4]),  # an id seen before: the first delivery counts
+            (5, "ONE", at[0], 1.0, 1.1, at[0]), (6, None, at[0], 1.0, 1.1, at[0]), (7, None, at[2], 1.0, 1.1, at[2])]
+    spark.createDataFrame(rows, "seq long, symbol string, ts timestamp, bid double, ask double, recv_ts timestamp").write.parquet(str(tmp_path / "ticks.parquet"))
+    stored = []
+    monkeypatch.setattr(bars, "write_and_read", lambda df, name: stored.append(df) or write_and_read(df, name))
+    ranges = signal_jobs.atr_series(spark, str(tmp_path), period=1)
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (*stored, ranges)]
+    assert "".join(plans).count("RepartitionByExpression") == 1
+    assert "ask" not in plans[0].split("Relation")[0]
+    start = int(T0.timestamp()) // 300 * 300
+    assert [tuple(r) for r in ranges.orderBy("bar_time").collect()] == [("E", "PERIOD_M5", start, None, None), ("E", "PERIOD_M5", start + 300, 3.0, 3.0)]
+
+
 @pytest.mark.parametrize("base, multiplier, after, applied", [(0.10, 0.85, 0.08, True), (0.10, 2.0, 0.15, True), (0.01, 0.5, 0.01, False), (0.10, 1.0, 0.10, False)])
 def test_risk_multiplier_cases(spark, base, multiplier, after, applied):
     row = spark.createDataFrame([(base, multiplier, 0.01, 0.01, 100.0)], "lots_before double, risk_multiplier double, volume_step double, volume_min double, volume_max double")
